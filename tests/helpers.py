@@ -9,12 +9,14 @@ from pathlib import Path
 
 import duckdb
 
+from lagscope.plans.reference_sql import reference_sql
+
 PLANS = Path(__file__).resolve().parent.parent / "lagscope" / "plans"
 TABLES = ["binance_ticks", "kucoin_ticks", "cadence_limits"]
 
 
 def load_sql(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    return reference_sql(name)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
