@@ -61,11 +61,12 @@ class AnalysisConfig:
     persistent_min_length: int = 3
     freshness_factor: int = 10
     stall_threshold_us: int = 100_000
-    # Width of the sub-ranges that split one ordered window partition (a
-    # stream-minute, or a market-chunk for pairing) across tasks.  Hot
-    # streams are cut into slices of this many microseconds of their ordering
-    # clock; state crossing a slice edge is carried by a small summary.
-    split_us: int = MICROS_PER_SECOND
+    # Ordered window partitions (a stream-minute, or a market-chunk when
+    # pairing) are cut into slices of their ordering clock holding about this
+    # many rows each, so a busy stream is spread over many tasks; state that
+    # crosses a slice edge is carried by a summary of one row per slice.
+    # None disables slicing.
+    slice_target_rows: int | None = 1_000_000
     left_venue: str = LEFT_VENUE
     right_venue: str = RIGHT_VENUE
 

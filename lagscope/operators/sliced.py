@@ -2,16 +2,18 @@
 
 A window partitioned by a stream key sends every row of a stream to one
 task, and one stream may hold a third of all rows.  These operators cut each
-partition into slices of a clock that is non-decreasing in the window order
-(for instance one second of reception time), run the window inside each
-slice, and carry the state that crosses a slice edge through a small
-summary with one row per slice.  The big rows are shuffled once, on
-(partition keys, slice); only the summary is shuffled by partition key.
-
-With slice=None the plain window over the partition is used.
-
-Ordering columns are ascending with NULLs first, the window default, and the
-summaries compare rows with the same order through struct comparison.
+partition into slices of a clock that is non-decreasing in the window order,
+run the window inside each slice, and carry the state that crosses a slice
+edge through a summary with one row per slice (the slice's last row).  The
+rows are shuffled once, on (partition keys, slice); only the summary is
+shuffled by partition key.
+
+Slice widths adapt to each stream's density (add_density_slices): a quiet
+stream keeps one slice per partition, a busy one is cut into slices of
+about `target_rows` rows.  With slice_col=None the plain window over the
+partition is used.
+
+Ordering columns are ascending with NULLs first, the window default.
 """
 
 from __future__ import annotations
@@ -23,10 +25,42 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 _UNBOUNDED = Window.unboundedPreceding
+_RUNNING = (Window.unboundedPreceding, Window.currentRow)
+
 
+def add_density_slices(
+    df: DataFrame,
+    stream_cols: Sequence[str],
+    clock: str,
+    target_rows: int,
+    max_width_us: int,
+) -> DataFrame:
+    """Add SLICE = clock floored to a width chosen per stream from its density.
 
-def _order_struct(order_cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order_cols])
+    width = span x target_rows / rows, between 1 us and max_width_us, so a
+    slice of a stream holds about target_rows rows at its average rate.
+    The per-stream statistics are one row per stream; adaptive execution
+    broadcasts them when they are small and shuffles them otherwise.
+    Rows with a NULL clock get a NULL slice.
+    """
+    c = F.col(clock)
+    stats = df.where(c.isNotNull()).groupBy(*stream_cols).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        (F.max(c) - F.min(c) + F.lit(1)).alias("_span"),
+    )
+    width = F.least(
+        F.lit(max_width_us).cast("long"),
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.floor(F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_rows")).cast("long"),
+        ),
+    )
+    widths = stats.select(*stream_cols, width.alias("_width"))
+    return (
+        df.join(widths, on=list(stream_cols), how="left")
+        .withColumn(SLICE, c - F.pmod(c, F.coalesce(F.col("_width"), F.lit(max_width_us).cast("long"))))
+        .drop("_width")
+    )
 
 
 def previous_row(
@@ -34,7 +68,7 @@ def previous_row(
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
     payload: Mapping[str, Column],
-    slice_expr: Column | None,
+    slice_col: str | None,
     out: str = "_prev",
 ) -> DataFrame:
     """Add struct column `out`: the payload of the previous row in order.
@@ -43,23 +77,26 @@ def previous_row(
     never NULL, so a NULL `out` means that there is no previous row.
     """
     record = F.struct(*[c.alias(n) for n, c in payload.items()])
-    if slice_expr is None:
+    if slice_col is None:
         w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
         return df.withColumn(out, F.lag(record).over(w))
 
-    keys = list(partition_cols) + [SLICE]
-    w_slice = Window.partitionBy(*keys).orderBy(*order_cols)
-    local = df.withColumn(SLICE, slice_expr).withColumn(out, F.lag(record).over(w_slice))
-
-    # Last row of every slice, then the last row of the slice before it.
-    last = local.groupBy(*keys).agg(F.max_by(record, _order_struct(order_cols)).alias("_last"))
-    w_slices = Window.partitionBy(*partition_cols).orderBy(SLICE)
-    carry = last.select(*keys, F.lag("_last").over(w_slices).alias("_carry"))
-
+    keys = list(partition_cols) + [slice_col]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    local = (
+        df.withColumn("_record", record)
+        .withColumn(out, F.lag("_record").over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+    )
+    # The last row of each slice, handed to the slice after it.
+    w_slices = Window.partitionBy(*partition_cols).orderBy(slice_col)
+    carry = local.where("_is_last").select(
+        *keys, F.lag("_record").over(w_slices).alias("_carry")
+    )
     return (
         local.join(carry, on=keys, how="left")
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-        .drop("_carry", SLICE)
+        .drop("_carry", "_record", "_is_last")
     )
 
 
@@ -68,7 +105,7 @@ def number_runs(
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
     state: str,
-    slice_expr: Column | None,
+    slice_col: str | None,
     run_start: str = "run_start",
     run_id: str = "run_id",
 ) -> DataFrame:
@@ -84,63 +121,58 @@ def number_runs(
     def starts(prev: Column) -> Column:
         return F.when((s != 0) & (F.coalesce(prev, F.lit(0)) != s), F.lit(1)).otherwise(F.lit(0))
 
-    if slice_expr is None:
+    if slice_col is None:
         w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
         return df.withColumn(run_start, starts(F.lag(s).over(w))).withColumn(
-            run_id, F.sum(run_start).over(w.rowsBetween(_UNBOUNDED, Window.currentRow)).cast("long")
+            run_id, F.sum(run_start).over(w.rowsBetween(*_RUNNING)).cast("long")
         )
 
-    keys = list(partition_cols) + [SLICE]
+    keys = list(partition_cols) + [slice_col]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
+    running = w.rowsBetween(*_RUNNING)
     local = (
-        df.withColumn(SLICE, slice_expr)
-        .withColumn("_rn", F.row_number().over(w))
+        df.withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull())
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
         .withColumn("_start_local", starts(F.lag(s).over(w)))
-        .withColumn(
-            "_cum_local",
-            F.sum("_start_local").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)),
-        )
+        .withColumn("_cum_local", F.sum("_start_local").over(running))
+        .withColumn("_first_state", F.first(s).over(running))
     )
-    order = _order_struct(order_cols)
-    summary = local.groupBy(*keys).agg(
-        F.max(F.when(F.col("_rn") == 1, s)).alias("_first_state"),
-        F.max_by(s, order).alias("_last_state"),
-        F.sum("_start_local").alias("_local_starts"),
-    )
-    w_slices = Window.partitionBy(*partition_cols).orderBy(SLICE)
+    # Per slice (from its last row): first and last state, starts counted as
+    # if the slice began the partition; then fix the first row's start with
+    # the previous slice's last state and sum the starts of earlier slices.
+    w_slices = Window.partitionBy(*partition_cols).orderBy(slice_col)
     first = F.col("_first_state")
     first_local = F.when(first != 0, F.lit(1)).otherwise(F.lit(0))
     first_fixed = F.when(
-        (first != 0) & (F.coalesce(F.lag("_last_state").over(w_slices), F.lit(0)) != first), F.lit(1)
+        (first != 0) & (F.coalesce(F.lag(s).over(w_slices), F.lit(0)) != first), F.lit(1)
     ).otherwise(F.lit(0))
     carry = (
-        summary.withColumn("_first_local", first_local)
+        local.where("_is_last")
+        .select(*keys, s, "_first_state", "_cum_local")
+        .withColumn("_first_local", first_local)
         .withColumn("_first_fixed", first_fixed)
-        .withColumn("_slice_starts", F.col("_local_starts") - F.col("_first_local") + F.col("_first_fixed"))
+        .withColumn("_slice_starts", F.col("_cum_local") - F.col("_first_local") + F.col("_first_fixed"))
         .withColumn(
             "_carry_starts",
-            F.coalesce(
-                F.sum("_slice_starts").over(w_slices.rowsBetween(_UNBOUNDED, -1)), F.lit(0)
-            ),
+            F.coalesce(F.sum("_slice_starts").over(w_slices.rowsBetween(_UNBOUNDED, -1)), F.lit(0)),
         )
         .select(*keys, "_first_local", "_first_fixed", "_carry_starts")
     )
-    joined = local.join(carry, on=keys, how="left")
+    joined = local.drop("_first_state").join(carry, on=keys, how="left")
     return (
         joined.withColumn(
             run_start,
-            F.when(F.col("_rn") == 1, F.col("_first_fixed")).otherwise(F.col("_start_local")),
+            F.when(F.col("_is_first"), F.col("_first_fixed")).otherwise(F.col("_start_local")),
         )
         .withColumn(
             run_id,
-            (
-                F.col("_carry_starts")
-                + F.col("_cum_local")
-                - F.col("_first_local")
-                + F.col("_first_fixed")
-            ).cast("long"),
+            (F.col("_carry_starts") + F.col("_cum_local") - F.col("_first_local") + F.col("_first_fixed")).cast(
+                "long"
+            ),
+        )
+        .drop(
+            "_is_first", "_is_last", "_start_local", "_cum_local", "_first_local", "_first_fixed", "_carry_starts"
         )
-        .drop("_rn", "_start_local", "_cum_local", "_first_local", "_first_fixed", "_carry_starts", SLICE)
     )
 
 
@@ -149,7 +181,7 @@ def last_non_null(
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
     value: Column,
-    slice_expr: Column | None,
+    slice_col: str | None,
     out: str,
 ) -> DataFrame:
     """Add `out`: the last non-null `value` at or before each row in order.
@@ -157,27 +189,22 @@ def last_non_null(
     This is the running state behind an as-of match: rows of the other side
     carry a value, the rows looking for a match carry NULL.
     """
-    if slice_expr is None:
-        w = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(
-            _UNBOUNDED, Window.currentRow
-        )
+    if slice_col is None:
+        w = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(*_RUNNING)
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
 
-    keys = list(partition_cols) + [SLICE]
-    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(_UNBOUNDED, Window.currentRow)
+    keys = list(partition_cols) + [slice_col]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
     local = (
-        df.withColumn(SLICE, slice_expr)
-        .withColumn("_value", value)
-        .withColumn(out, F.last("_value", ignorenulls=True).over(w))
+        df.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(*_RUNNING)))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     )
-    order = F.when(F.col("_value").isNotNull(), _order_struct(order_cols))
-    last = local.groupBy(*keys).agg(F.max_by("_value", order).alias("_last"))
-    w_slices = (
-        Window.partitionBy(*partition_cols).orderBy(SLICE).rowsBetween(_UNBOUNDED, -1)
+    w_slices = Window.partitionBy(*partition_cols).orderBy(slice_col).rowsBetween(_UNBOUNDED, -1)
+    carry = local.where("_is_last").select(
+        *keys, F.last(out, ignorenulls=True).over(w_slices).alias("_carry")
     )
-    carry = last.select(*keys, F.last("_last", ignorenulls=True).over(w_slices).alias("_carry"))
     return (
         local.join(carry, on=keys, how="left")
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-        .drop("_carry", "_value", SLICE)
+        .drop("_carry", "_is_last")
     )

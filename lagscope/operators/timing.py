@@ -25,7 +25,7 @@ from lagscope.functions.columns import (
     micros_of,
     transition_status,
 )
-from lagscope.operators.sliced import previous_row
+from lagscope.operators.sliced import SLICE, add_density_slices, previous_row
 from lagscope.sources.ticks import in_time_range
 
 STREAM_KEYS = ["exchange", "symbol", "metric"]
@@ -83,13 +83,18 @@ def classify_transitions(
     ext = F.col("extraction_time_micro")
     seq = F.col("sequence")
     keyed = with_minute(rows, config)
-    slice_expr = None if config.split_us is None else floor_micros(rec, config.split_us)
+    slice_col = None
+    if config.slice_target_rows is not None:
+        keyed = add_density_slices(
+            keyed, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
+        )
+        slice_col = SLICE
     with_prev = previous_row(
         keyed,
         STREAM_KEYS + [MINUTE_US],
         TIMING_ORDER + TIE_BREAK,
         {"rec": rec, "ext": ext, "seq": seq},
-        slice_expr,
+        slice_col,
     )
     prev = F.col("_prev")
     status = transition_status("is_first_update_after_resume", seq, prev.isNotNull(), prev["seq"])

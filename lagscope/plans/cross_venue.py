@@ -1,163 +1,60 @@
-"""Cross-venue jobs: clock comparison, relative timing, deciles, dislocation.
-
-CrossVenueTables builds the chain of derived tables from the raw tables and
-stores each one the first time it is needed, so a table with several
-readers (the comparison feeds relative timing, deciles, dislocation and the
-episode view) is computed once, and each later job restarts from stored
-data rather than from the raw ticks.
-"""
+"""Cross-venue jobs: clock comparison, relative timing, deciles, dislocation."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lagscope.config import DEFAULT_CONFIG, AnalysisConfig
 from lagscope.operators import compare
-from lagscope.operators import episodes as ep
-from lagscope.operators.asof import EXTRACTION, PAIR_CLUSTER, RECEPTION, pairs
-from lagscope.operators.timing import TIMING_CLUSTER, stream_timing
-from lagscope.plans.inputs import cadence_limits, left_ticks, right_ticks, store_for
+from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
 
 
-class CrossVenueTables:
-    """Derived cross-venue tables of one data folder, stored on first use."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        config: AnalysisConfig = DEFAULT_CONFIG,
-        store: TableStore | None = None,
-    ):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.config = config
-        self.store = store_for(spark, store, "cross_venue")
-
-    @cached_property
-    def left_ticks(self) -> DataFrame:
-        return left_ticks(self.spark, self.data_dir)
-
-    @cached_property
-    def right_ticks(self) -> DataFrame:
-        return right_ticks(self.spark, self.data_dir)
-
-    @cached_property
-    def left_timing(self) -> DataFrame:
-        df = stream_timing(self.left_ticks, self.config)
-        return self.store.save(df, "left_stream_timing", TIMING_CLUSTER)
-
-    @cached_property
-    def right_timing(self) -> DataFrame:
-        df = stream_timing(self.right_ticks, self.config)
-        return self.store.save(df, "right_stream_timing", TIMING_CLUSTER)
-
-    @cached_property
-    def pairs_re(self) -> DataFrame:
-        df = pairs(self.left_ticks, self.right_ticks, RECEPTION, self.config)
-        return self.store.save(df, "pairs_by_reception", PAIR_CLUSTER)
-
-    @cached_property
-    def pairs_ext(self) -> DataFrame:
-        df = pairs(self.left_ticks, self.right_ticks, EXTRACTION, self.config)
-        return self.store.save(df, "pairs_by_extraction", PAIR_CLUSTER)
-
-    @cached_property
-    def comparison(self) -> DataFrame:
-        df = compare.clock_comparison(self.pairs_re, self.pairs_ext)
-        return self.store.save(df, "clock_comparison", compare.COMPARISON_CLUSTER)
-
-    @cached_property
-    def relative(self) -> DataFrame:
-        df = compare.relative_timing(self.comparison, self.left_timing, self.right_timing)
-        return self.store.save(df, "relative_timing", compare.RELATIVE_CLUSTER)
-
-    @cached_property
-    def deciles(self) -> DataFrame:
-        df = compare.relative_deciles(self.relative, self.comparison, self.config)
-        return self.store.save(df, "relative_deciles", compare.DECILE_CLUSTER)
-
-    @cached_property
-    def cadence(self) -> DataFrame:
-        return cadence_limits(self.spark, self.data_dir)
-
-    @cached_property
-    def dislocation(self) -> DataFrame:
-        df = compare.dislocation(self.comparison, self.relative, self.cadence, self.config)
-        return self.store.save(df, "dislocation", compare.DISLOCATION_CLUSTER)
-
-    @cached_property
-    def episode_messages(self) -> DataFrame:
-        df = ep.episode_messages(self.right_timing, self.config)
-        return self.store.save(df, "episode_messages", ep.EPISODE_MESSAGE_CLUSTER)
-
-    @cached_property
-    def episodes(self) -> DataFrame:
-        df = ep.collapse_runs(self.episode_messages)
-        return self.store.save(df, "lag_episodes", ep.EPISODE_CLUSTER)
-
-    @cached_property
-    def mismatch_by_episode(self) -> DataFrame:
-        df = compare.mismatch_by_episode(self.comparison, self.episode_messages, self.episodes)
-        return self.store.save(df, "mismatch_by_episode", compare.DISLOCATION_CLUSTER)
-
-    def build(self, *tables: str) -> None:
-        """Store the named tables (and what they depend on) now."""
-        for table in tables:
-            getattr(self, table)
-
-    def measured_cadence(self) -> DataFrame:
-        return compare.stream_cadence(stream_timing(self.right_ticks, self.config, keep_gaps=True))
-
-
 def clock_comparison(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Both pairings of each left mid price side by side, stored."""
-    return CrossVenueTables(spark, data_dir, config, store).comparison
+    return AnalysisTables(spark, data_dir, config, store).comparison
 
 
 def relative_timing(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Lag and lag change of each compared left message and its right match, stored."""
-    return CrossVenueTables(spark, data_dir, config, store).relative
+    return AnalysisTables(spark, data_dir, config, store).relative
 
 
 def relative_deciles(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Hourly deciles of the cross-venue lag differences, stored."""
-    return CrossVenueTables(spark, data_dir, config, store).deciles
+    return AnalysisTables(spark, data_dir, config, store).deciles
 
 
 def dislocation(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Fresh compared pairs with price gaps and flags, stored."""
-    return CrossVenueTables(spark, data_dir, config, store).dislocation
+    return AnalysisTables(spark, data_dir, config, store).dislocation
 
 
 def mismatch_by_episode(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Compared pairs whose right match lies in a lag run, with the run, stored."""
-    return CrossVenueTables(spark, data_dir, config, store).mismatch_by_episode
+    return AnalysisTables(spark, data_dir, config, store).mismatch_by_episode
 
 
 def stream_cadence(spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measured median message gaps per right-venue stream and regime."""
-    return compare.stream_cadence(stream_timing(right_ticks(spark, data_dir), config, keep_gaps=True))
+    return AnalysisTables(spark, data_dir, config).measured_cadence()
 
 
 def dislocation_derived_cadence(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Dislocation with freshness limits from cadence measured in the right ticks."""
-    tables = CrossVenueTables(spark, data_dir, config, store)
+    tables = AnalysisTables(spark, data_dir, config, store)
     return compare.dislocation(tables.comparison, tables.relative, tables.measured_cadence(), config)
 
 
@@ -170,7 +67,7 @@ def cross_venue_run(
     timing, hourly deciles, dislocation and mismatch by episode.  Stored
     hours are replaced, so a rerun leaves the same rows.
     """
-    tables = CrossVenueTables(spark, data_dir, config, store)
+    tables = AnalysisTables(spark, data_dir, config, store)
     tables.build(
         "left_timing",
         "right_timing",
@@ -182,3 +79,34 @@ def cross_venue_run(
         "mismatch_by_episode",
     )
     return tables.dislocation
+
+
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
+) -> DataFrame:
+    """Run all thirteen analysis jobs in dependency order, storing each table once.
+
+    Returns one row per stored table with its name and row count, read from
+    the stored tables.
+    """
+    tables = AnalysisTables(spark, data_dir, config, store)
+    stored = {
+        "right_stream_timing": tables.right_timing,
+        "left_stream_timing": tables.left_timing,
+        "episode_messages": tables.right_messages,
+        "lag_episodes": tables.right_episodes,
+        "stream_metrics": tables.right_metrics,
+        "persistent_run_quantiles": tables.run_quantiles,
+        "pairs_by_reception": tables.pairs_re,
+        "pairs_by_extraction": tables.pairs_ext,
+        "clock_comparison": tables.comparison,
+        "relative_timing": tables.relative,
+        "relative_deciles": tables.deciles,
+        "dislocation": tables.dislocation,
+        "mismatch_by_episode": tables.mismatch_by_episode,
+    }
+    counts = None
+    for name, df in stored.items():
+        one = df.groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS rows")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts

@@ -6,134 +6,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagscope.config import DEFAULT_CONFIG, AnalysisConfig
 from lagscope.operators import episodes as ep
-from lagscope.operators.timing import TIMING_CLUSTER, stream_timing
-from lagscope.plans.inputs import left_ticks, right_ticks, store_for
+from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
 
 
-def _right_timing(spark: SparkSession, data_dir: str, config: AnalysisConfig) -> DataFrame:
-    return stream_timing(right_ticks(spark, data_dir), config)
-
-
-def _left_timing(spark: SparkSession, data_dir: str, config: AnalysisConfig) -> DataFrame:
-    return stream_timing(left_ticks(spark, data_dir), config)
-
-
 def episode_messages(
-    spark: SparkSession,
-    data_dir: str,
-    config: AnalysisConfig = DEFAULT_CONFIG,
-    store: TableStore | None = None,
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Non-zero valid right-venue lag changes with run number, stored."""
-    messages = ep.episode_messages(_right_timing(spark, data_dir, config), config)
-    return store_for(spark, store, "episode_messages").save(
-        messages, "episode_messages", ep.EPISODE_MESSAGE_CLUSTER
-    )
+    return AnalysisTables(spark, data_dir, config, store).right_messages
 
 
 def lag_episodes(
-    spark: SparkSession,
-    data_dir: str,
-    config: AnalysisConfig = DEFAULT_CONFIG,
-    store: TableStore | None = None,
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """One row per right-venue lag run, stored."""
-    runs = ep.collapse_runs(ep.episode_messages(_right_timing(spark, data_dir, config), config))
-    return store_for(spark, store, "lag_episodes").save(runs, "lag_episodes", ep.EPISODE_CLUSTER)
+    return AnalysisTables(spark, data_dir, config, store).right_episodes
 
 
 def left_lag_episodes(
-    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Lag runs of the left venue, by the right venue's definition."""
-    return ep.collapse_runs(ep.episode_messages(_left_timing(spark, data_dir, config), config))
-
-
-def _metrics(timing: DataFrame, config: AnalysisConfig, exact: bool) -> DataFrame:
-    runs = ep.collapse_runs(ep.episode_messages(timing, config), exact)
-    return ep.stream_metrics(timing, runs, config, exact)
+    return AnalysisTables(spark, data_dir, config, store).left_episodes
 
 
 def stream_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    config: AnalysisConfig = DEFAULT_CONFIG,
-    store: TableStore | None = None,
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Right-venue lag and run statistics per stream, regime and direction, stored."""
-    metrics = _metrics(_right_timing(spark, data_dir, config), config, exact=True)
-    return store_for(spark, store, "stream_metrics").save(
-        metrics, "stream_metrics", ep.STREAM_METRICS_CLUSTER
-    )
+    return AnalysisTables(spark, data_dir, config, store).right_metrics
 
 
 def left_stream_metrics(
-    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Stream metrics of the left venue."""
-    return _metrics(_left_timing(spark, data_dir, config), config, exact=True)
+    return AnalysisTables(spark, data_dir, config, store).left_metrics
 
 
 def stream_metrics_approx(
-    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Right-venue stream metrics with bounded-error quantiles.
 
     Quantile columns come from percentile_approx summaries (rank error well
     inside 1% of the group); counts, sums, means and deviations are exact.
     """
-    return _metrics(_right_timing(spark, data_dir, config), config, exact=False)
+    tables = AnalysisTables(spark, data_dir, config, store)
+    runs = ep.collapse_runs(tables.right_messages, exact=False)
+    return ep.stream_metrics(tables.right_timing, runs, config, exact=False)
 
 
 def lag_summary(
-    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Message count, rate and lag quantiles per stream and regime, both venues."""
-    timing = _left_timing(spark, data_dir, config).unionByName(_right_timing(spark, data_dir, config))
-    return ep.lag_summary(timing, config)
+    tables = AnalysisTables(spark, data_dir, config, store)
+    return ep.lag_summary(tables.left_timing.unionByName(tables.right_timing), config)
 
 
 def persistent_run_quantiles(
-    spark: SparkSession,
-    data_dir: str,
-    config: AnalysisConfig = DEFAULT_CONFIG,
-    store: TableStore | None = None,
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Spread of persistent right-venue run lengths across streams, stored."""
-    runs = ep.collapse_runs(ep.episode_messages(_right_timing(spark, data_dir, config), config))
-    result = ep.persistent_run_quantiles(runs, config)
-    return store_for(spark, store, "persistent_run_quantiles").save(
-        result, "persistent_run_quantiles", ep.RUN_QUANTILE_CLUSTER
-    )
+    return AnalysisTables(spark, data_dir, config, store).run_quantiles
 
 
 def persistent_run_quantiles_approx(
-    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Persistent run-length spread with approximate quantiles at both levels."""
-    runs = ep.collapse_runs(ep.episode_messages(_right_timing(spark, data_dir, config), config))
+    runs = AnalysisTables(spark, data_dir, config, store).right_episodes
     return ep.persistent_run_quantiles(runs, config, exact=False)
 
 
 def metric_extraction_run(
-    spark: SparkSession,
-    data_dir: str,
-    config: AnalysisConfig = DEFAULT_CONFIG,
-    store: TableStore | None = None,
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Build and store every per-stream table of the right venue for the hour.
 
     Stores right_stream_timing, episode_messages, lag_episodes,
-    stream_metrics and persistent_run_quantiles; each later table is derived
-    from the stored earlier one, so a failure restarts from stored data.
-    Stored hours are replaced, so rerunning an hour leaves no duplicates.
-    Returns the stream metrics.
+    stream_metrics and persistent_run_quantiles; each table is derived from
+    the stored table before it.  Stored hours are replaced, so rerunning an
+    hour leaves no duplicates.  Returns the stream metrics.
     """
-    store = store_for(spark, store, "metric_extraction_run")
-    timing = store.save(stream_timing(right_ticks(spark, data_dir), config), "right_stream_timing", TIMING_CLUSTER)
-    messages = store.save(ep.episode_messages(timing, config), "episode_messages", ep.EPISODE_MESSAGE_CLUSTER)
-    runs = store.save(ep.collapse_runs(messages), "lag_episodes", ep.EPISODE_CLUSTER)
-    metrics = store.save(ep.stream_metrics(timing, runs, config), "stream_metrics", ep.STREAM_METRICS_CLUSTER)
-    store.save(ep.persistent_run_quantiles(runs, config), "persistent_run_quantiles", ep.RUN_QUANTILE_CLUSTER)
-    return metrics
+    tables = AnalysisTables(spark, data_dir, config, store)
+    tables.build("right_timing", "right_messages", "right_episodes", "right_metrics", "run_quantiles")
+    return tables.right_metrics

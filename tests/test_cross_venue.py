@@ -8,7 +8,7 @@ import pytest
 
 from lagscope.operators.compare import RELATIVE_SCHEMA
 from lagscope.plans import cross_venue
-from lagscope.plans.cross_venue import CrossVenueTables
+from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
 from tests.helpers import assert_same_rows, duck, load_sql
 
@@ -23,12 +23,12 @@ TABLES = {
 
 @pytest.fixture(scope="module")
 def tables(spark, sf001):
-    return CrossVenueTables(spark, sf001, store=TableStore.fresh(spark, "test-cross-venue"))
+    return AnalysisTables(spark, sf001, store=TableStore.fresh(spark, "test-cross-venue"))
 
 
 @pytest.fixture(scope="module")
 def odd_tables(spark, odd_dir):
-    return CrossVenueTables(spark, odd_dir, store=TableStore.fresh(spark, "test-cross-venue-odd"))
+    return AnalysisTables(spark, odd_dir, store=TableStore.fresh(spark, "test-cross-venue-odd"))
 
 
 @pytest.mark.parametrize("job", sorted(TABLES))

@@ -38,8 +38,8 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job):
 
 def test_slicing_does_not_change_runs(spark, odd_dir):
     ticks = right_ticks(spark, odd_dir)
-    fine = replace(DEFAULT_CONFIG, split_us=2000)
-    plain = replace(DEFAULT_CONFIG, split_us=None)
+    fine = replace(DEFAULT_CONFIG, slice_target_rows=3)
+    plain = replace(DEFAULT_CONFIG, slice_target_rows=None)
     a = ep.episode_messages(stream_timing(ticks, fine), fine)
     b = ep.episode_messages(stream_timing(ticks, plain), plain)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -30,8 +30,8 @@ def test_pairing_matches_sql_on_odd_rows(spark, odd_dir, job):
 
 def test_slicing_does_not_change_pairs(spark, odd_dir):
     left, right = left_ticks(spark, odd_dir), right_ticks(spark, odd_dir)
-    a = pairs(left, right, RECEPTION, replace(DEFAULT_CONFIG, split_us=1000))
-    b = pairs(left, right, RECEPTION, replace(DEFAULT_CONFIG, split_us=None))
+    a = pairs(left, right, RECEPTION, replace(DEFAULT_CONFIG, slice_target_rows=3))
+    b = pairs(left, right, RECEPTION, replace(DEFAULT_CONFIG, slice_target_rows=None))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 

@@ -26,7 +26,7 @@ def test_timing_odd_rows(spark, odd_dir):
 
 def test_slicing_does_not_change_timing(spark, odd_dir):
     ticks = right_ticks(spark, odd_dir)
-    sliced = stream_timing(ticks, replace(DEFAULT_CONFIG, split_us=1000))
-    plain = stream_timing(ticks, replace(DEFAULT_CONFIG, split_us=None))
+    sliced = stream_timing(ticks, replace(DEFAULT_CONFIG, slice_target_rows=3))
+    plain = stream_timing(ticks, replace(DEFAULT_CONFIG, slice_target_rows=None))
     assert sliced.exceptAll(plain).count() == 0
     assert plain.exceptAll(sliced).count() == 0
