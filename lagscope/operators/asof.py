@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.functions.columns import floor_micros, label_regime, micros_of, strip_dashes
-from lagscope.operators.sliced import SLICE, add_density_slices, last_non_null
+from lagscope.operators.sliced import last_non_null, plan_slices
 from lagscope.sources.ticks import in_time_range
 
 RECEPTION = "reception"
@@ -131,12 +131,9 @@ def asof_pairs(
     merged = lefts.unionByName(rights)
     partition = ["normalized_symbol", _VIEW] if chunked else ["normalized_symbol"]
     order = [_CLOCK, _SIDE, "_r_seq", "_r_other", "_r_value"]
-    slice_col = None
-    if config.slice_target_rows is not None:
-        merged = add_density_slices(
-            merged, ["normalized_symbol"], _CLOCK, config.slice_target_rows, config.chunk_us
-        )
-        slice_col = SLICE
+    merged, slice_col = plan_slices(
+        merged, partition, ["normalized_symbol"], _CLOCK, config.slice_target_rows, config.chunk_us
+    )
     carried = last_non_null(merged, partition, order, F.col("_payload"), slice_col, _MATCH)
     paired = carried.where(F.col(_SIDE) == 1).withColumn(
         _MATCH, F.when(F.col(_CLOCK).isNotNull(), F.col(_MATCH))

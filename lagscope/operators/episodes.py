@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lagscope.config import DEFAULT_CONFIG, VALID, AnalysisConfig
 from lagscope.functions.columns import run_type, sign_of, ts_literal
 from lagscope.functions.quantiles import quantile, quantiles
-from lagscope.operators.sliced import SLICE, add_density_slices, number_runs
+from lagscope.operators.sliced import number_runs, plan_slices
 from lagscope.operators.timing import MINUTE_US, STREAM_KEYS, TIMING_ORDER, with_minute
 
 RUN_KEYS = STREAM_KEYS + ["minute_bucket", "run_id"]
@@ -112,12 +112,14 @@ def episode_messages(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG)
         with_minute(timing.where(F.col("d_status") == VALID).where(F.col("d_micro").isNotNull()), config)
         .withColumn("run_sign", sign_of("d_micro"))
     )
-    slice_col = None
-    if config.slice_target_rows is not None:
-        valid = add_density_slices(
-            valid, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
-        )
-        slice_col = SLICE
+    valid, slice_col = plan_slices(
+        valid,
+        STREAM_KEYS + [MINUTE_US],
+        STREAM_KEYS,
+        "reception_time_micro",
+        config.slice_target_rows,
+        config.bucket_us,
+    )
     numbered = number_runs(
         valid,
         STREAM_KEYS + [MINUTE_US],

@@ -25,7 +25,7 @@ from lagscope.functions.columns import (
     micros_of,
     transition_status,
 )
-from lagscope.operators.sliced import SLICE, add_density_slices, previous_row
+from lagscope.operators.sliced import plan_slices, previous_row
 from lagscope.sources.ticks import in_time_range
 
 STREAM_KEYS = ["exchange", "symbol", "metric"]
@@ -83,12 +83,14 @@ def classify_transitions(
     ext = F.col("extraction_time_micro")
     seq = F.col("sequence")
     keyed = with_minute(rows, config)
-    slice_col = None
-    if config.slice_target_rows is not None:
-        keyed = add_density_slices(
-            keyed, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
-        )
-        slice_col = SLICE
+    keyed, slice_col = plan_slices(
+        keyed,
+        STREAM_KEYS + [MINUTE_US],
+        STREAM_KEYS,
+        "reception_time_micro",
+        config.slice_target_rows,
+        config.bucket_us,
+    )
     with_prev = previous_row(
         keyed,
         STREAM_KEYS + [MINUTE_US],
