@@ -8,6 +8,7 @@ reference_sql inlines those (and theirs) as common table expressions.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _DIR = Path(__file__).resolve().parent
@@ -25,7 +26,8 @@ VARIANTS: dict[str, tuple[str, dict[str, str]]] = {
 }
 
 
-def _parse(name: str) -> tuple[list[str], str, dict[str, str]]:
+def _parse(name: str) -> tuple[list[str], str]:
+    """Dependencies and body of a job's SQL, with a variant's inputs renamed."""
     base, swaps = VARIANTS.get(name, (name, {}))
     text = (_DIR / f"{base}.sql").read_text()
     deps: list[str] = []
@@ -35,7 +37,10 @@ def _parse(name: str) -> tuple[list[str], str, dict[str, str]]:
             deps += [d.strip() for d in line[len(_HEADER):].split(",") if d.strip()]
         else:
             body.append(line)
-    return deps, "\n".join(body).strip().rstrip(";"), swaps
+    sql = "\n".join(body).strip().rstrip(";")
+    for old, new in swaps.items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return [swaps.get(d, d) for d in deps], sql
 
 
 def available() -> list[str]:
@@ -48,18 +53,18 @@ def reference_sql(name: str) -> str:
     ordered: list[tuple[str, str]] = []
     seen: set[str] = set()
 
-    def visit(alias: str, source: str) -> None:
-        if alias in seen:
+    def visit(job: str) -> None:
+        if job in seen:
             return
-        deps, body, swaps = _parse(source)
+        deps, body = _parse(job)
         for dep in deps:
-            visit(dep, swaps.get(dep, dep))
-        seen.add(alias)
-        ordered.append((alias, body))
+            visit(dep)
+        seen.add(job)
+        ordered.append((job, body))
 
-    deps, body, swaps = _parse(name)
+    deps, body = _parse(name)
     for dep in deps:
-        visit(dep, swaps.get(dep, dep))
+        visit(dep)
     if not ordered:
         return body
     ctes = ",\n".join(f"{alias} AS (\n{sql}\n)" for alias, sql in ordered)
