@@ -65,6 +65,7 @@ def write_hourly_clustered(
     cluster_by: Sequence[str],
     mode: str = REPLACE,
     time_col: str = "event_time",
+    sub_partitions: Sequence[str] = (),
 ) -> None:
     """Write `df` partitioned by the UTC hour of `time_col`, sorted by keys.
 
@@ -72,25 +73,36 @@ def write_hourly_clustered(
     groups, and adaptive execution splits a hot key group over several
     tasks instead of sending it to one.  Files are sorted by the keys.
 
-    mode 'append' adds rows; mode 'replace' overwrites only the hours present
-    in `df` and leaves other stored hours untouched.
+    mode 'append' adds rows; mode 'replace' overwrites only the partitions
+    present in `df` and leaves the others untouched.  sub_partitions are
+    existing columns that partition each hour further (for instance a
+    minute or a pairing chunk), so that replace can target part of an hour.
     """
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"unknown write mode {mode!r}")
-    keys = [F.col(HOUR_COLUMN)] + [F.col(c) for c in cluster_by]
+    parts = [HOUR_COLUMN] + list(sub_partitions)
+    keys = [F.col(c) for c in parts] + [F.col(c) for c in cluster_by]
     out = (
         df.withColumn(HOUR_COLUMN, hour_label(time_col))
         .hint("rebalance", *keys)
         .sortWithinPartitions(*keys)
     )
-    writer = out.write.partitionBy(HOUR_COLUMN).option("partitionOverwriteMode", "dynamic")
+    writer = out.write.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
     writer.mode("append" if mode == APPEND else "overwrite").parquet(path)
 
 
-def read_hourly(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by write_hourly_clustered with its own schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(HOUR_COLUMN, T.StringType())])
-    return spark.read.schema(full).parquet(path).drop(HOUR_COLUMN)
+def read_hourly(
+    spark: SparkSession, path: str, schema: T.StructType, sub_partitions: Sequence[str] = ()
+) -> DataFrame:
+    """Read a table written by write_hourly_clustered with its own schema.
+
+    sub_partitions must be columns of `schema`; they are read back from the
+    folder names.
+    """
+    fields = [f for f in schema.fields if f.name not in sub_partitions]
+    parts = [f for f in schema.fields if f.name in sub_partitions]
+    full = T.StructType(fields + [T.StructField(HOUR_COLUMN, T.StringType())] + parts)
+    return spark.read.schema(full).parquet(path).drop(HOUR_COLUMN).select(*schema.fieldNames())
 
 
 class TableStore:
@@ -118,10 +130,11 @@ class TableStore:
         cluster_by: Sequence[str],
         mode: str = REPLACE,
         time_col: str = "event_time",
+        sub_partitions: Sequence[str] = (),
     ) -> DataFrame:
         schema = df.schema
-        write_hourly_clustered(df, self.path(name), cluster_by, mode, time_col)
-        return self.load(name, schema)
+        write_hourly_clustered(df, self.path(name), cluster_by, mode, time_col, sub_partitions)
+        return self.load(name, schema, sub_partitions)
 
-    def load(self, name: str, schema: T.StructType) -> DataFrame:
-        return read_hourly(self.spark, self.path(name), schema)
+    def load(self, name: str, schema: T.StructType, sub_partitions: Sequence[str] = ()) -> DataFrame:
+        return read_hourly(self.spark, self.path(name), schema, sub_partitions)
