@@ -69,9 +69,10 @@ def write_hourly_clustered(
 ) -> None:
     """Write `df` partitioned by the UTC hour of `time_col`, sorted by keys.
 
-    Rows are rebalanced on (hour, keys): each output task holds whole key
-    groups, and adaptive execution splits a hot key group over several
-    tasks instead of sending it to one.  Files are sorted by the keys.
+    Rows are written from the partitioning the producing job already has
+    (no extra shuffle of the whole table: the jobs spread hot keys over many
+    tasks themselves), each task's rows sorted by hour and keys, so every
+    file is one sorted run of the keys.
 
     mode 'append' adds rows; mode 'replace' overwrites only the partitions
     present in `df` and leaves the others untouched.  sub_partitions are
@@ -82,11 +83,7 @@ def write_hourly_clustered(
         raise ValueError(f"unknown write mode {mode!r}")
     parts = [HOUR_COLUMN] + list(sub_partitions)
     keys = [F.col(c) for c in parts] + [F.col(c) for c in cluster_by]
-    out = (
-        df.withColumn(HOUR_COLUMN, hour_label(time_col))
-        .hint("rebalance", *keys)
-        .sortWithinPartitions(*keys)
-    )
+    out = df.withColumn(HOUR_COLUMN, hour_label(time_col)).sortWithinPartitions(*keys)
     writer = out.write.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
     writer.mode("append" if mode == APPEND else "overwrite").parquet(path)
 
