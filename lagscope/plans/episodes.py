@@ -63,6 +63,7 @@ def lag_summary(
 ) -> DataFrame:
     """Message count, rate and lag quantiles per stream and regime, both venues."""
     tables = AnalysisTables(spark, data_dir, config, store)
+    tables.build("left_timing", "right_timing")
     return ep.lag_summary(tables.left_timing.unionByName(tables.right_timing), config)
 
 

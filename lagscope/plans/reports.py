@@ -14,15 +14,18 @@ from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
 
 
-def _tables(spark, data_dir, config, store) -> AnalysisTables:
-    return AnalysisTables(spark, data_dir, config, store)
+def _tables(spark, data_dir, config, store, *needed: str) -> AnalysisTables:
+    tables = AnalysisTables(spark, data_dir, config, store)
+    if needed:
+        tables.build(*needed)
+    return tables
 
 
 def pairing_coverage(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Left messages present and matched on each clock, per symbol and regime."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "pairs_re", "pairs_ext")
     return rp.pairing_coverage(t.pairs_re, t.pairs_ext)
 
 
@@ -48,7 +51,7 @@ def pair_age_quantiles(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Staleness of the matched right quote on each clock."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "pairs_re", "pairs_ext")
     return rp.pair_age_quantiles(t.pairs_re, t.pairs_ext)
 
 
@@ -84,7 +87,7 @@ def freshness_pass_rate(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Share of compared pairs that meet the cadence freshness limits."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "relative")
     return rp.freshness_pass_rate(t.comparison, t.relative, t.cadence, config)
 
 
@@ -107,7 +110,7 @@ def minute_lag_profile(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Per stream and minute on both venues: counts, lag quantiles, statuses."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
     return rp.minute_lag_profile(t.left_timing.unionByName(t.right_timing))
 
 
@@ -134,7 +137,7 @@ def extraction_stalls(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Periods where a stream's lag stays at or above the stall threshold."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
     return rp.extraction_stalls(t.left_timing.unionByName(t.right_timing), config)
 
 
@@ -142,7 +145,7 @@ def run_length_histogram(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Distribution of lag-run lengths per venue, regime and direction."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "left_episodes", "right_episodes")
     return rp.run_length_histogram(t.left_episodes.unionByName(t.right_episodes))
 
 
@@ -150,7 +153,7 @@ def regime_lag_contrast(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """How lag and message rate change from the calm to the high half-hour."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
     return rp.regime_lag_contrast(summarize_lags(t.left_timing.unionByName(t.right_timing), config))
 
 
@@ -158,7 +161,7 @@ def venue_lag_comparison(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Both venues' counts and median lags per market, metric and regime."""
-    t = _tables(spark, data_dir, config, store)
+    t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
     return rp.venue_lag_comparison(t.left_timing, t.right_timing)
 
 

@@ -17,6 +17,7 @@ def lag_quantile_sketch_rollup(
 ) -> DataFrame:
     """Stream-regime lag quantiles rolled up from stored per-minute sketches, both venues."""
     t = AnalysisTables(spark, data_dir, config, store)
+    t.build("left_timing", "right_timing")
     minutes = sk.lag_sketches_by_minute(t.left_timing.unionByName(t.right_timing))
     stored = t.store.save(minutes, "lag_sketches_by_minute", STREAM_KEYS + ["regime"])
     return sk.rollup_lag_sketches(stored)

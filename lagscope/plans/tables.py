@@ -9,11 +9,16 @@ partitioned by event hour, and hands out the stored table.  A table with
 several readers is therefore computed once, every later stage starts from
 stored data (a lost executor only redoes work since the last stored table),
 and each stage's plan stays one level deep instead of repeating the whole
-lineage of the tables below it.
+lineage of the tables below it.  Tables that do not depend on each other
+(the two venues' timing, the two pairings) are built by concurrent Spark
+jobs, so one job's narrow stages overlap with another's.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +32,21 @@ from lagscope.plans.inputs import cadence_limits, left_ticks, right_ticks, store
 from lagscope.sources.store import TableStore
 
 
+def stage(build: Callable[["AnalysisTables"], DataFrame]) -> property:
+    """A stored table, built once even when several threads ask for it."""
+    name = build.__name__
+
+    def get(self: "AnalysisTables") -> DataFrame:
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._built:
+                self._built[name] = build(self)
+            return self._built[name]
+
+    return property(get, doc=build.__doc__)
+
+
 class AnalysisTables:
     """Derived tables of one data folder, stored on first use."""
 
@@ -41,11 +61,18 @@ class AnalysisTables:
         self.data_dir = data_dir
         self.config = config
         self.store = store_for(spark, store, "analysis")
+        self._guard = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
+        self._built: dict[str, DataFrame] = {}
 
     def build(self, *tables: str) -> None:
-        """Store the named tables (and what they depend on) now."""
-        for table in tables:
-            getattr(self, table)
+        """Store the named tables (and what they depend on) now, concurrently."""
+        if len(tables) == 1:
+            getattr(self, tables[0])
+            return
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for future in [pool.submit(getattr, self, t) for t in tables]:
+                future.result()
 
     # Raw inputs.
 
@@ -63,85 +90,89 @@ class AnalysisTables:
 
     # Per venue.
 
-    @cached_property
+    @stage
     def left_timing(self) -> DataFrame:
         df = stream_timing(self.left_ticks, self.config)
         return self.store.save(df, "left_stream_timing", TIMING_CLUSTER)
 
-    @cached_property
+    @stage
     def right_timing(self) -> DataFrame:
         df = stream_timing(self.right_ticks, self.config)
         return self.store.save(df, "right_stream_timing", TIMING_CLUSTER)
 
-    @cached_property
+    @stage
     def right_messages(self) -> DataFrame:
         df = ep.episode_messages(self.right_timing, self.config)
         return self.store.save(df, "episode_messages", ep.EPISODE_MESSAGE_CLUSTER)
 
-    @cached_property
+    @stage
     def left_messages(self) -> DataFrame:
         df = ep.episode_messages(self.left_timing, self.config)
         return self.store.save(df, "left_episode_messages", ep.EPISODE_MESSAGE_CLUSTER)
 
-    @cached_property
+    @stage
     def right_episodes(self) -> DataFrame:
         df = ep.collapse_runs(self.right_messages)
         return self.store.save(df, "lag_episodes", ep.EPISODE_CLUSTER)
 
-    @cached_property
+    @stage
     def left_episodes(self) -> DataFrame:
         df = ep.collapse_runs(self.left_messages)
         return self.store.save(df, "left_lag_episodes", ep.EPISODE_CLUSTER)
 
-    @cached_property
+    @stage
     def right_metrics(self) -> DataFrame:
+        self.build("right_episodes")
         df = ep.stream_metrics(self.right_timing, self.right_episodes, self.config)
         return self.store.save(df, "stream_metrics", ep.STREAM_METRICS_CLUSTER)
 
-    @cached_property
+    @stage
     def left_metrics(self) -> DataFrame:
         df = ep.stream_metrics(self.left_timing, self.left_episodes, self.config)
         return self.store.save(df, "left_stream_metrics", ep.STREAM_METRICS_CLUSTER)
 
-    @cached_property
+    @stage
     def run_quantiles(self) -> DataFrame:
         df = ep.persistent_run_quantiles(self.right_episodes, self.config)
         return self.store.save(df, "persistent_run_quantiles", ep.RUN_QUANTILE_CLUSTER)
 
     # Across venues.
 
-    @cached_property
+    @stage
     def pairs_re(self) -> DataFrame:
         df = pairs(self.left_ticks, self.right_ticks, RECEPTION, self.config)
         return self.store.save(df, "pairs_by_reception", PAIR_CLUSTER)
 
-    @cached_property
+    @stage
     def pairs_ext(self) -> DataFrame:
         df = pairs(self.left_ticks, self.right_ticks, EXTRACTION, self.config)
         return self.store.save(df, "pairs_by_extraction", PAIR_CLUSTER)
 
-    @cached_property
+    @stage
     def comparison(self) -> DataFrame:
+        self.build("pairs_re", "pairs_ext")
         df = compare.clock_comparison(self.pairs_re, self.pairs_ext)
         return self.store.save(df, "clock_comparison", compare.COMPARISON_CLUSTER)
 
-    @cached_property
+    @stage
     def relative(self) -> DataFrame:
+        self.build("comparison", "left_timing", "right_timing")
         df = compare.relative_timing(self.comparison, self.left_timing, self.right_timing)
         return self.store.save(df, "relative_timing", compare.RELATIVE_CLUSTER)
 
-    @cached_property
+    @stage
     def deciles(self) -> DataFrame:
         df = compare.relative_deciles(self.relative, self.comparison, self.config)
         return self.store.save(df, "relative_deciles", compare.DECILE_CLUSTER)
 
-    @cached_property
+    @stage
     def dislocation(self) -> DataFrame:
         df = compare.dislocation(self.comparison, self.relative, self.cadence, self.config)
         return self.store.save(df, "dislocation", compare.DISLOCATION_CLUSTER)
 
-    @cached_property
+    @stage
     def mismatch_by_episode(self) -> DataFrame:
+        self.build("comparison", "right_episodes")
         df = compare.mismatch_by_episode(self.comparison, self.right_messages, self.right_episodes)
         return self.store.save(df, "mismatch_by_episode", compare.DISLOCATION_CLUSTER)
 
