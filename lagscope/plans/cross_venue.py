@@ -81,9 +81,8 @@ def full_analysis_run(
     the stored tables.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
-    tables.build(
-        "right_metrics", "run_quantiles", "deciles", "dislocation", "mismatch_by_episode"
-    )
+    tables.build("right_messages", "relative")
+    tables.build("right_metrics", "run_quantiles", "deciles", "dislocation", "mismatch_by_episode")
     stored = {
         "right_stream_timing": tables.right_timing,
         "left_stream_timing": tables.left_timing,

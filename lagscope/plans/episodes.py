@@ -54,7 +54,7 @@ def stream_metrics_approx(
     inside 1% of the group); counts, sums, means and deviations are exact.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
-    runs = ep.collapse_runs(tables.right_messages, exact=False)
+    runs = ep.collapse_runs(tables.messages_of("right"), exact=False)
     return ep.stream_metrics(tables.right_timing, runs, config, exact=False)
 
 
@@ -93,5 +93,6 @@ def metric_extraction_run(
     hour leaves no duplicates.  Returns the stream metrics.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
-    tables.build("right_timing", "right_messages", "right_episodes", "right_metrics", "run_quantiles")
+    tables.build("right_messages")
+    tables.build("right_metrics", "run_quantiles")
     return tables.right_metrics

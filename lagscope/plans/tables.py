@@ -90,6 +90,19 @@ class AnalysisTables:
 
     # Per venue.
 
+    def messages_of(self, venue: str) -> DataFrame:
+        """Stored episode messages when they were built, else derived from stored timing.
+
+        Messages are only stored for jobs that read them twice; runs alone
+        are computed from the timing table in one plan.
+        """
+        with self._guard:
+            stored = self._built.get(f"{venue}_messages")
+        if stored is not None:
+            return stored
+        timing = self.right_timing if venue == "right" else self.left_timing
+        return ep.episode_messages(timing, self.config)
+
     @stage
     def left_timing(self) -> DataFrame:
         df = stream_timing(self.left_ticks, self.config)
@@ -112,12 +125,12 @@ class AnalysisTables:
 
     @stage
     def right_episodes(self) -> DataFrame:
-        df = ep.collapse_runs(self.right_messages)
+        df = ep.collapse_runs(self.messages_of("right"))
         return self.store.save(df, "lag_episodes", ep.EPISODE_CLUSTER)
 
     @stage
     def left_episodes(self) -> DataFrame:
-        df = ep.collapse_runs(self.left_messages)
+        df = ep.collapse_runs(self.messages_of("left"))
         return self.store.save(df, "left_lag_episodes", ep.EPISODE_CLUSTER)
 
     @stage
@@ -172,7 +185,7 @@ class AnalysisTables:
 
     @stage
     def mismatch_by_episode(self) -> DataFrame:
-        self.build("comparison", "right_episodes")
+        self.build("comparison", "right_messages")
         df = compare.mismatch_by_episode(self.comparison, self.right_messages, self.right_episodes)
         return self.store.save(df, "mismatch_by_episode", compare.DISLOCATION_CLUSTER)
 
