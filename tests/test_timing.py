@@ -30,3 +30,10 @@ def test_slicing_does_not_change_timing(spark, odd_dir):
     plain = stream_timing(ticks, replace(DEFAULT_CONFIG, slice_target_rows=None))
     assert sliced.exceptAll(plain).count() == 0
     assert plain.exceptAll(sliced).count() == 0
+
+
+@pytest.mark.parametrize("job", ["scan_time_range", "scan_both_venues_mid_prices"])
+def test_scans_match_sql(spark, odd_dir, job):
+    df = getattr(timing, job)(spark, odd_dir)
+    sql = "scan_time_range" if job == "scan_time_range" else "scan_both_venues"
+    assert_same_rows(df, duck(odd_dir), load_sql(sql))
