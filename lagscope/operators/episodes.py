@@ -114,7 +114,6 @@ def episode_messages(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG)
     )
     valid, slice_col = plan_slices(
         valid,
-        STREAM_KEYS + [MINUTE_US],
         STREAM_KEYS,
         "reception_time_micro",
         config.slice_target_rows,

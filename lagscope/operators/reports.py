@@ -449,7 +449,7 @@ def extraction_stalls(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
         "_state", F.when(F.col("lag_micro") >= config.stall_threshold_us, F.lit(1)).otherwise(F.lit(0))
     )
     rows, slice_col = plan_slices(
-        rows, STREAM_KEYS, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
+        rows, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
     )
     numbered = number_runs(rows, STREAM_KEYS, STALL_ORDER, "_state", slice_col, run_id="_stall")
     return (

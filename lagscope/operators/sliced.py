@@ -65,7 +65,6 @@ def add_density_slices(
 
 def plan_slices(
     df: DataFrame,
-    partition_cols: Sequence[str],
     stream_cols: Sequence[str],
     clock: str,
     target_rows: int | None,
@@ -74,9 +73,9 @@ def plan_slices(
     """Slice the window partitions by density, or not at all when target_rows is None.
 
     Returns the frame (with SLICE added when slicing) and the slice column
-    to pass to the operators, or None for the plain window over
-    partition_cols.  A stream whose partitions all hold fewer than
-    target_rows rows keeps a single slice per partition.
+    to pass to the operators, or None for the plain window over the
+    partition.  A stream whose partitions all hold fewer than target_rows
+    rows keeps a single slice per partition.
     """
     if target_rows is None:
         return df, None

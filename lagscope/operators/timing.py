@@ -85,7 +85,6 @@ def classify_transitions(
     keyed = with_minute(rows, config)
     keyed, slice_col = plan_slices(
         keyed,
-        STREAM_KEYS + [MINUTE_US],
         STREAM_KEYS,
         "reception_time_micro",
         config.slice_target_rows,
