@@ -19,10 +19,10 @@ from lagscope.config import (
     VALID,
     AnalysisConfig,
 )
-from lagscope.functions.columns import label_regime, log10_ratio, minute_bucket, strip_dashes
+from lagscope.functions.columns import label_regime, log10_ratio, micros_of, minute_bucket, strip_dashes
 from lagscope.functions.quantiles import DECILES, exact_quantile, exact_quantiles
 from lagscope.operators.compare import COMPARISON_KEY, cadence_candidates, is_fresh
-from lagscope.operators.sliced import number_runs, plan_slices
+from lagscope.operators.sliced import number_runs, plan_slices, previous_row
 from lagscope.operators.timing import STREAM_KEYS, timing_input
 from lagscope.sources.ticks import TICK_COLUMNS, in_time_range
 
@@ -583,3 +583,57 @@ def resent_messages(tagged: DataFrame) -> DataFrame:
         )
         .where(F.col("distinct_receptions") > 1)
     )
+
+
+def lag_stall_summary(stalls: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per stream and regime (of the stall's first message): stall count and durations."""
+    regime = F.when(F.col("stall_start_micro") < config.regime_split_us, F.lit(CALM)).otherwise(F.lit(HIGH))
+    duration = F.col("stall_end_micro") - F.col("stall_start_micro")
+    return stalls.groupBy(*STREAM_KEYS, regime.alias("regime")).agg(
+        F.count(F.lit(1)).alias("stalls"),
+        F.sum("rows").cast("long").alias("stalled_messages"),
+        F.sum(duration).cast("long").alias("total_stall_micro"),
+        F.max(duration).alias("longest_stall_micro"),
+        F.max("max_lag_micro").alias("max_lag_micro"),
+    )
+
+
+CHURN_ORDER = [
+    "left_reception_time_micro",
+    "left_sequence",
+    "left_extraction_time_micro",
+    "event_time",
+    "right_sequence_re",
+    "right_sequence_ext",
+]
+
+
+def pair_match_churn(comparison: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How often consecutive left messages switch to a different right match, per market and minute.
+
+    Within each (left symbol, minute), compared rows are ordered by left
+    reception, sequence, extraction and event time (then by the matched
+    sequences, which orders the rows one left message has when it was
+    repeated); a switch on a clock is a row whose matched right sequence
+    differs (NULL-safe) from the previous row's.  The ordered scan is sliced like the timing window.
+    """
+    rows = comparison.withColumn("_minute", micros_of("event_time") - F.pmod(micros_of("event_time"), F.lit(60_000_000)))
+    rows, slice_col = plan_slices(
+        rows, ["left_symbol"], "left_reception_time_micro", config.slice_target_rows, config.bucket_us
+    )
+    prev = previous_row(
+        rows,
+        ["left_symbol", "_minute"],
+        CHURN_ORDER,
+        {"re": F.col("right_sequence_re"), "ext": F.col("right_sequence_ext")},
+        slice_col,
+    )
+    has_prev = F.col("_prev").isNotNull()
+    switched_re = has_prev & ~F.col("right_sequence_re").eqNullSafe(F.col("_prev")["re"])
+    switched_ext = has_prev & ~F.col("right_sequence_ext").eqNullSafe(F.col("_prev")["ext"])
+    return prev.groupBy("left_symbol", F.timestamp_micros("_minute").alias("minute")).agg(
+        F.count(F.lit(1)).alias("left_messages"),
+        _count_if(switched_re).alias("switches_re"),
+        _count_if(switched_ext).alias("switches_ext"),
+        _count_if(switched_re & switched_ext).alias("switches_both"),
+    )

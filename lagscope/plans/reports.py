@@ -197,3 +197,18 @@ def resent_messages(
 ) -> DataFrame:
     """Messages received more than once at different times."""
     return rp.resent_messages(_tagged(_tables(spark, data_dir, config, store)))
+
+
+def lag_stall_summary(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
+) -> DataFrame:
+    """Number, length and depth of extraction stalls per stream and regime, both venues."""
+    t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
+    return rp.lag_stall_summary(rp.extraction_stalls(t.left_timing.unionByName(t.right_timing), config), config)
+
+
+def pair_match_churn(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
+) -> DataFrame:
+    """How often consecutive left messages change right match on each clock, per market and minute."""
+    return rp.pair_match_churn(_tables(spark, data_dir, config, store).comparison, config)

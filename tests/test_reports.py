@@ -53,6 +53,8 @@ REPORTS = {
     "stream_inventory": lambda t: rp.stream_inventory(t.left_ticks.unionByName(t.right_ticks)),
     "duplicate_ticks": lambda t: rp.duplicate_ticks(_tagged(t)),
     "resent_messages": lambda t: rp.resent_messages(_tagged(t)),
+    "lag_stall_summary": lambda t: rp.lag_stall_summary(rp.extraction_stalls(_both_timing(t))),
+    "pair_match_churn": lambda t: rp.pair_match_churn(t.comparison),
 }
 
 
@@ -87,3 +89,11 @@ def test_coverage_law(tables):
     df = rp.pairing_coverage(tables.pairs_re, tables.pairs_ext)
     bad = df.where(F.col("both_sides") + F.col("reception_only") + F.col("extraction_only") != F.col("keys"))
     assert bad.count() == 0
+
+
+def test_churn_slicing_does_not_change_result(tables):
+    from dataclasses import replace
+
+    a = rp.pair_match_churn(tables.comparison, replace(DEFAULT_CONFIG, slice_target_rows=3))
+    b = rp.pair_match_churn(tables.comparison, replace(DEFAULT_CONFIG, slice_target_rows=None))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
