@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from lagscope.operators.merge import merge_timing
 from lagscope.operators.timing import TIMING_CLUSTER, stream_timing
 from lagscope.operators.validation import ingest_report, tag_rows
 from lagscope.plans.inputs import LEFT_TABLE, RIGHT_TABLE, left_ticks, right_ticks, store_for
-from lagscope.sources.store import APPEND, REPLACE, TableStore
+from lagscope.sources.store import REPLACE, TableStore
 from lagscope.sources.ticks import in_time_range, read_ticks, table_path
 
 
@@ -146,31 +148,37 @@ def resume_pairing(
     config: AnalysisConfig = DEFAULT_CONFIG,
     store: TableStore | None = None,
     max_slices: int | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Store the reception pairs chunk by chunk, skipping chunks already recorded.
 
     Each chunk is replaced in the stored table and then appended to the
     slice log.  A run stopped at any point (max_slices stops it on purpose)
-    restarts with the first unrecorded chunk; a chunk whose write was
-    interrupted is unrecorded and is written again, replacing any rows it
-    left, so every pair is stored once.  Returns the stored pairs.
+    restarts with the unrecorded chunks; a chunk whose write was interrupted
+    is unrecorded and is written again, replacing any rows it left, so every
+    pair is stored once.  Up to `parallel` chunks are written by concurrent
+    jobs: they replace disjoint partitions and each job stages its own
+    files.  Returns the stored pairs.
     """
     store = store_for(spark, store, "resume_pairing")
     left, right = left_ticks(spark, data_dir), right_ticks(spark, data_dir)
     done = _recorded_slices(store)
     n_chunks = (config.pairing_end_us - config.start_us) // config.chunk_us
-    written = 0
-    for chunk in range(n_chunks):
-        if chunk in done:
-            continue
-        if max_slices is not None and written >= max_slices:
-            break
+    pending = [chunk for chunk in range(n_chunks) if chunk not in done]
+    if max_slices is not None:
+        pending = pending[:max_slices]
+
+    def write(chunk: int) -> None:
         start = config.start_us + chunk * config.chunk_us
         store_pairs_slice(store, left, right, start, start + config.chunk_us, config)
-        spark.createDataFrame([(chunk, start)], f"{SLICE_COLUMN} int, start_micro long").write.mode(
-            APPEND
-        ).parquet(store.path(SLICE_LOG))
-        written += 1
+        # One folder per recorded chunk: concurrent jobs never share an output folder.
+        spark.createDataFrame([(start,)], "start_micro long").write.mode("overwrite").parquet(
+            f"{store.path(SLICE_LOG)}/{SLICE_COLUMN}={chunk}"
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, chunk) for chunk in pending]:
+            future.result()
     return load_pairs(store)
 
 
