@@ -48,9 +48,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def with_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids, and the text decoded from them."""
-    vocabulary = byte_bpe.load_vocabulary(spark)
-    ids = docs.withColumn("token_ids", byte_bpe.token_ids(vocabulary)("text"))
-    return ids.withColumn("text", byte_bpe.decoded(vocabulary)("token_ids").cast("string"))
+    tokens = byte_bpe.encoded(docs, byte_bpe.load_vocabulary(spark))
+    return tokens.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 
 
 STAGES = [

@@ -16,16 +16,20 @@ and have no tokens.  Special tokens are never produced.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
-from functools import cached_property
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lagscope.llm.common import read_table
 
@@ -33,7 +37,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries kept in each lookup of a worker; full lookups start afresh.
-MEMO_SIZE = 300_000
+MEMO_SIZE = 150_000
+# Texts turned into one output batch.
+ROWS_AT_ONCE = 500
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -42,32 +48,28 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """Tokens by repeatedly joining the neighbours of lowest rank; for short data."""
+def merged(data: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
+    """Short data after joining neighbours, lowest rank first, as long as ranks are `below`."""
     parts = [data[k : k + 1] for k in range(len(data))]
-    none = len(ranks)
     while len(parts) > 1:
-        rank, k = min((ranks.get(a + b, none), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == none:
+        rank, k = min((ranks.get(a + b, below), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank >= below:
             break
         parts[k : k + 2] = [parts[k] + parts[k + 1]]
     return parts
 
 
 class Vocabulary:
-    """A rank file's tokens, and those of them that merging can produce.
+    """A rank file's tokens, and the two parts each of them is merged from.
 
-    Sent to the executors once; each Python worker builds one encoder from it
-    and keeps that over all its tasks.
+    Tokens that merging their own bytes does not give have no parts; they
+    only stand for a whole piece.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.reachable = [t for t in ranks if len(merge(t, ranks)) == 1]
-
-    @cached_property
-    def bpe(self) -> ByteBpe:
-        return ByteBpe(self)
+        split = ((token, merged(token, ranks, rank)) for token, rank in ranks.items() if len(token) > 1)
+        self.parts = {token: tuple(parts) for token, parts in split if len(parts) == 2}
 
 
 class ByteBpe:
@@ -75,70 +77,108 @@ class ByteBpe:
 
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks
+        self.parts = vocabulary.parts
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.reach = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT)
         self.longest = ahocorasick.Automaton()
-        self.suits: dict[tuple[bytes, bytes], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        for token in vocabulary.reachable:
-            self.longest.add_word(token.decode("latin-1"), len(token))
-        self.longest.make_automaton()
-
-    def suited(self, left: bytes, right: bytes) -> bool:
-        found = self.suits.get((left, right))
-        if found is None:
-            if len(self.suits) >= MEMO_SIZE:
-                self.suits.clear()
-            found = self.suits[left, right] = merge(left + right, self.ranks) == [left, right]
-        return found
-
-    def backtrack(self, data: bytes) -> list[bytes]:
-        text = data.decode("latin-1")
-        longest, known = self.longest, self.longest.exists
-        chosen: list[bytes] = []
-        starts: list[int] = []
+        self.ids: dict[str, int] = {}
+        self.edges: tuple[dict, dict] = {}, {}
+        self.suits: dict[int, bool] = {}
+        self.pieces: dict[str, array[int]] = {}
+        for token, rank in self.ranks.items():
+            if len(token) == 1 or token in self.parts:
+                text = token.decode("latin-1")
+                self.longest.add_word(text, rank)
+                self.ids[text] = rank
+
+    def edge(self, rank: int, side: int) -> list[tuple[bytes, int, int]]:
+        """What stands at one end of a token while it is being merged.
+
+        side 0 is the first part, 1 the last.  Each entry has the rank that
+        made it and the rank that makes it part of something larger.
+        """
+        known = self.edges[side].get(rank)
+        if known:
+            return known
+        out = []
+        token, until = self.tokens[rank], len(self.ranks)
+        while token in self.parts:
+            out.append((token, self.ranks[token], until))
+            until = self.ranks[token]
+            token = self.parts[token][side]
+        out.append((token, -1, until))
+        self.edges[side][rank] = out
+        return out
+
+    def suited(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both tokens gives just these tokens.
+
+        It does not if, at some time, the last part of the left one and the
+        first of the right one would rather merge with each other.  Among
+        equal merges the leftmost comes first.
+        """
+        ranks, starts = self.ranks, self.edge(right, 0)
+        for last, made, until in self.edge(left, 1):
+            for first, made_too, until_too in starts:
+                if made < until_too and made_too < until:
+                    rank = ranks.get(last + first)
+                    if rank is not None and rank < until and rank <= until_too:
+                        return False
+        return True
+
+    def backtrack(self, text: str) -> array[int]:
+        """Token ids of a piece whose bytes are written as Latin-1 characters."""
+        longest, ids, suits = self.longest.longest_prefix, self.ids, self.suits
+        chosen, starts = array("i"), [0]
         dead = set()  # positions from which no suitable sequence leads on
         at, size = 0, None
-        while at < len(data):
+        while at < len(text):
             if size is None:
-                size = next(longest.iter_long(text[at : at + self.reach]))[1]
-            while size and (
-                at + size in dead
-                or not known(text[at : at + size])
-                or (chosen and not self.suited(chosen[-1], data[at : at + size]))
-            ):
+                size = longest(text[at : at + self.reach])
+            while size:
+                token = ids.get(text[at : at + size])
+                if token is not None and at + size not in dead:
+                    if not chosen:
+                        break
+                    pair = chosen[-1] << 32 | token
+                    fits = suits.get(pair)
+                    if fits is None:
+                        if len(suits) >= MEMO_SIZE:
+                            suits.clear()
+                        fits = suits[pair] = self.suited(chosen[-1], token)
+                    if fits:
+                        break
                 size -= 1
             if size:
-                chosen.append(data[at : at + size])
-                starts.append(at)
+                chosen.append(token)
                 at, size = at + size, None
+                starts.append(at)
             else:
                 dead.add(at)
-                at = starts.pop()
-                size = len(chosen.pop()) - 1
+                starts.pop()
+                size = at - starts[-1] - 1
+                at = starts[-1]
+                chosen.pop()
         return chosen
 
-    def encode_piece(self, piece: str) -> list[int]:
-        data = piece.encode()
-        rank = self.ranks.get(data)
-        return [rank] if rank is not None else [self.ranks[t] for t in self.backtrack(data)]
-
-    def encode(self, text: str | None) -> list[int]:
-        ids: list[int] = []
+    def encode(self, text: str | None) -> array[int]:
+        ids = array("i")
         pieces = self.pieces
         for piece in self.split.findall(text or ""):
             found = pieces.get(piece)
             if found is None:
                 if len(pieces) >= MEMO_SIZE:
                     pieces.clear()
-                found = self.encode_piece(piece)
+                data = piece.encode()
+                whole = self.ranks.get(data)
+                found = self.backtrack(data.decode("latin-1")) if whole is None else array("i", [whole])
                 if len(piece) < 64:
                     pieces[piece] = found
-            ids += found
+            ids.extend(found)
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
@@ -151,42 +191,47 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
     return spark.sparkContext.broadcast(Vocabulary(ranks))
 
 
-def token_ids(vocabulary: Broadcast):
-    """Spark function giving the token ids of a text column."""
+def encoded(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """`docs` with token_ids of `text`, and `decoded`, the bytes these ids stand for.
+
+    Columns of these names are replaced; all others pass unchanged.
+    """
+    docs = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")])
 
-    def encode(texts: pd.Series) -> pd.Series:
-        bpe = vocabulary.value.bpe
-        return pd.Series([bpe.encode(t) for t in texts], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBpe(vocabulary.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [bpe.encode(text) for text in part.column("text").to_pylist()]
+                sizes = pa.array([0, *accumulate(map(len, ids))], pa.int32())
+                flat = pa.array(np.concatenate([np.array(i) for i in ids]), pa.int32())
+                columns = [pa.ListArray.from_arrays(sizes, flat), pa.array(map(bpe.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *columns], names=[*part.schema.names, "token_ids", "decoded"]
+                )
 
-    return F.pandas_udf(encode, "array<int>")
+    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
 def decoded(vocabulary: Broadcast):
-    """Spark function giving the bytes of a column of token ids."""
+    """Spark function giving the bytes of a stored column of token ids."""
 
-    def decode(rows: pd.Series) -> pd.Series:
-        bpe = vocabulary.value.bpe
-        return pd.Series([bpe.decode(ids) for ids in rows], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = {rank: token for token, rank in vocabulary.value.ranks.items()}
+        for rows in batches:
+            yield pd.Series([b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows], dtype=object)
 
     return F.pandas_udf(decode, "binary")
 
 
-def token_digests(vocabulary: Broadcast):
-    """Spark function: number of ids, SHA-256 of the ids, and of what they decode to."""
-
-    def digest(rows: pd.Series) -> pd.DataFrame:
-        bpe = vocabulary.value.bpe
-        out = []
-        for ids in rows:
-            listed = ",".join(map(str, ids)).encode()
-            out.append((len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
-        return pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-
-
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text decoded from them."""
-    vocabulary = load_vocabulary(spark)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", token_ids(vocabulary)("text").alias("token_ids"))
-    return ids.select("doc_id", token_digests(vocabulary)("token_ids").alias("of")).select("doc_id", "of.*")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encoded(docs, load_vocabulary(spark)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -35,3 +35,17 @@ def fresh_name(df: DataFrame, base: str) -> str:
 def id_remainder(modulus: int, column: str = "doc_id") -> Column:
     """crc32 of the id as text, modulo `modulus`: a stable split of the rows."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % modulus
+
+
+def with_new_text(df: DataFrame, text: Column) -> DataFrame:
+    """`df` with `text` replaced where the new one is not null.
+
+    n_chars, where present, becomes the length of a replaced text.
+    """
+    name = fresh_name(df, "new_text")
+    df = df.withColumn(name, text)
+    replaced = F.col(name).isNotNull()
+    if "n_chars" in df.columns:
+        length = F.length(name).cast(df.schema["n_chars"].dataType)
+        df = df.withColumn("n_chars", F.when(replaced, length).otherwise(F.col("n_chars")))
+    return df.withColumn("text", F.coalesce(name, "text")).drop(name)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagscope.llm.common import fresh_name, read_table, stored
+from lagscope.llm.common import fresh_name, read_table, stored, with_new_text
 
 WINDOW = 10
 # Documents with a larger share of leaked words are dropped whole.
@@ -28,7 +28,7 @@ MAX_COVERAGE = 0.5
 # matched in several passes over the documents.
 BLOCK_BYTES = 1_000_000
 
-HITS = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>>"
+HITS = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>,rest:string>"
 
 # Words are runs of a-z, 0-9 and non-ASCII characters after lower-casing A-Z.
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -165,8 +165,9 @@ def _find_in_block(items: list[tuple[str, str]], window: int):
                 if old_spans is not None and len(old_spans):
                     spans = merged(spans + [[s["first"], s["last"]] for s in old_spans])
                     found = found.union(old_items)
-                rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(found)))
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+                rest = cut(text, spans) if spans else None
+                rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(found), rest))
+            yield pd.DataFrame(rows, columns=["n_words", "spans", "items", "rest"])
 
     return F.pandas_udf(find, HITS)
 
@@ -184,7 +185,11 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tu
 def with_hits(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """`docs` with a column `name` of leaks: n_words, spans of words, items."""
+    """`docs` with a column `name` of leaks.
+
+    Its fields: n_words; spans of leaked words (first, last); items; and rest,
+    the text without the spans, null where there are none.
+    """
     out = docs.withColumn(name, F.lit(None).cast(HITS))
     for number, items in enumerate(benchmark_blocks(benchmark, block_bytes)):
         if number:  # one automaton at a time in each worker's memory
@@ -211,7 +216,7 @@ def leaked_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cut(text: str, spans: list[tuple[int, int]]) -> str:
+def cut(text: str, spans: list[list[int]]) -> str:
     """The text without the given spans of words."""
     data = text.encode()
     places = [m.span() for m in _WORD.finditer(data.lower())]
@@ -231,17 +236,6 @@ def remove_passages(
     All columns stay; n_chars, where present, is that of the new text.
     """
     name = fresh_name(docs, "hits")
-
-    def shortened(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        pairs = zip(texts, spans)
-        return pd.Series([cut(t, [(s["first"], s["last"]) for s in found]) for t, found in pairs], dtype=object)
-
     found = with_hits(docs, benchmark, name, window)
     found = found.where(n_hit(name) <= max_coverage * F.col(f"{name}.n_words"))
-    # Only leaking documents pass through Python a second time.
-    leaking = F.size(f"{name}.spans") > 0
-    clean = found.where(~leaking).drop(name)
-    changed = found.where(leaking).withColumn("text", F.pandas_udf(shortened, "string")("text", f"{name}.spans"))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.union(changed.drop(name))
+    return with_new_text(found, F.col(f"{name}.rest")).select(docs.columns)

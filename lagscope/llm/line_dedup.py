@@ -16,10 +16,10 @@ doc_id count as one document; rows without a doc_id are never shortened.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagscope.llm.common import fresh_name, read_table, stored
+from lagscope.llm.common import fresh_name, read_table, stored, with_new_text
 
 MIN_SITES = 3
 MIN_WORDS = 3
@@ -74,8 +74,10 @@ def repeated_positions(docs: DataFrame, min_sites: int, min_words: int) -> DataF
 def _without_lines(texts: pd.Series, positions: pd.Series) -> pd.Series:
     out = []
     for text, drop in zip(texts, positions):
-        unwanted = set(drop.tolist())
-        out.append("\n".join(line for k, line in enumerate(text.split("\n")) if k not in unwanted))
+        if text is not None:
+            unwanted = set(drop.tolist())
+            text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in unwanted)
+        out.append(text)
     return pd.Series(out, dtype=object)
 
 
@@ -90,19 +92,12 @@ def remove_widespread_lines(
     name = fresh_name(docs, "positions")
     places = repeated_positions(docs, min_sites, min_words).withColumnRenamed("positions", name)
     marked = docs.join(places, "doc_id", "left")
-
-    def finished(df: DataFrame, text: Column | None) -> DataFrame:
-        if removed:
-            df = df.withColumn(removed, F.when(F.col(name).isNull(), 0).otherwise(F.size(name)))
-        if text is not None:
-            df = df.withColumn("text", text)
-            if "n_chars" in docs.columns:
-                df = df.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        return df.select(*docs.columns, *([removed] if removed else []))
-
-    shorter = F.pandas_udf(_without_lines, "string")("text", name)
-    touched = F.col(name).isNotNull()
-    return finished(marked.where(~touched), None).union(finished(marked.where(touched), shorter))
+    if removed:
+        marked = marked.withColumn(removed, F.when(F.col(name).isNull(), 0).otherwise(F.size(name)))
+    # Only texts that lose lines are sent to Python.
+    affected = F.when(F.col(name).isNotNull(), F.col("text"))
+    shorter = F.pandas_udf(_without_lines, "string")(affected, name)
+    return with_new_text(marked, shorter).select(*docs.columns, *([removed] if removed else []))
 
 
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
