@@ -163,8 +163,8 @@ def fit_lexicon(statistics: DataFrame) -> tuple[dict[str, float], dict[str, floa
     A word joins when its log-likelihood ratio would be surprising even as
     the best of all words tested, and it is at least four times as common in
     toxic texts as in clean ones.  Words one error away from a term count as
-    evidence only as far as such words keep to toxic texts: a term with many
-    innocent neighbours gives its misspellings no weight.
+    evidence as far as such words do not turn up in clean texts: a term with
+    many innocent neighbours gives its misspellings no weight.
     """
     total = statistics.agg(F.sum("t"), F.sum("c"), F.count(F.when(F.col("t") >= 3, 1))).first()
     toxic, clean, tested = (total[0] or 0) + 1, (total[1] or 0) + 1, total[2]
@@ -191,8 +191,8 @@ def fit_lexicon(statistics: DataFrame) -> tuple[dict[str, float], dict[str, floa
     misspelt = {}
     for term, weight in terms.items():
         t_near, c_near = seen.get(term, (0, 0))
-        estimate = math.log((t_near + 1) / toxic) - math.log((c_near + 1) / clean)
-        misspelt[term] = min(weight, max(0.0, estimate))
+        innocent = c_near * toxic / clean / (1 + t_near)
+        misspelt[term] = weight * max(0.0, 1 - innocent)
     return terms, misspelt
 
 
