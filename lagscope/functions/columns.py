@@ -115,7 +115,8 @@ def run_type(run_sign: str | Column) -> Column:
 def log10_ratio(a: str | Column, b: str | Column) -> Column:
     """log10(a / b), NULL unless the ratio is a positive number."""
     ratio = F.try_divide(col(a), col(b))
-    return F.when(ratio > 0, F.log10(ratio))
+    # NaN compares as larger than any number.
+    return F.when((ratio > 0) & ~F.isnan(ratio), F.log10(ratio))
 
 
 def dislocation_bps(a: str | Column, b: str | Column) -> Column:

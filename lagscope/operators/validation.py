@@ -30,9 +30,13 @@ def tag_rows(ticks: DataFrame, source_table: str, venue: str) -> DataFrame:
     )
 
 
-def ingest_report(tagged: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def ingest_report(
+    tagged: DataFrame, source_tables: list[str], config: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Per source table: rows read, quarantined, and what the timing jobs will drop.
 
+    Every table of `source_tables` has a row, also an empty one.
+
     rows_repeated is rows minus distinct rows over the nine tick columns
     among usable rows (NULL equal to NULL), counted through one grouping
     with partial aggregation rather than a global distinct.
@@ -55,8 +59,10 @@ def ingest_report(tagged: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) ->
         .cast("long")
         .alias("rows_null_extraction"),
     )
+    names = tagged.sparkSession.createDataFrame([(name,) for name in source_tables], "source_table string")
     return (
-        counts.join(copies, on="source_table", how="left")
-        .fillna(0, subset=["rows_repeated"])
+        names.join(counts, on="source_table", how="left")
+        .join(copies, on="source_table", how="left")
+        .fillna(0)
         .select("source_table", "rows_read", "rows_quarantined", "rows_in_hour", "rows_null_extraction", "rows_repeated")
     )

@@ -54,7 +54,8 @@ def stream_metrics_approx(
     inside 1% of the group); counts, sums, means and deviations are exact.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
-    runs = ep.collapse_runs(tables.messages_of("right"), exact=False)
+    # A run is a small group; exact medians keep the deviations exact.
+    runs = ep.collapse_runs(tables.messages_of("right"), exact=True)
     return ep.stream_metrics(tables.right_timing, runs, config, exact=False)
 
 

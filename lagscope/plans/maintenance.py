@@ -57,7 +57,7 @@ def tick_ingest_validation(
     ).unionByName(tag_rows(read_ticks(spark, table_path(data_dir, RIGHT_TABLE)), RIGHT_TABLE, config.right_venue))
     quarantined = tagged.where(F.col("quarantine_reason").isNotNull())
     quarantined.write.mode("overwrite").partitionBy("source_table").parquet(store.path("quarantined_ticks"))
-    return ingest_report(tagged, config)
+    return ingest_report(tagged, [LEFT_TABLE, RIGHT_TABLE], config)
 
 
 # Slice-by-slice pairing.
@@ -82,9 +82,14 @@ def _slice_pairs(
     )
 
 
+def chunk_count(config: AnalysisConfig) -> int:
+    """Chunks of the pairing range; the last one may be shorter."""
+    return -(-(config.pairing_end_us - config.start_us) // config.chunk_us)
+
+
 def _check_slice(start_us: int, end_us: int, config: AnalysisConfig) -> None:
     for edge in (start_us, end_us):
-        if (edge - config.start_us) % config.chunk_us:
+        if (edge - config.start_us) % config.chunk_us and edge != config.pairing_end_us:
             raise ValueError("slice edges must be whole chunks after the pairing start")
     if not config.start_us <= start_us < end_us <= config.pairing_end_us:
         raise ValueError("slice must lie inside the pairing range")
@@ -101,17 +106,27 @@ def store_pairs_slice(
     """Compute one slice of the reception pairs and replace it in the stored table.
 
     The table is partitioned by hour and pairing chunk, so replacing a
-    slice leaves every other chunk as it was.  The replacement commits as
-    one job: a failed write leaves the slice's earlier rows, never a part.
+    slice leaves every other chunk as it was.  Each chunk also gets a marker
+    row without a symbol: a write replaces only partitions that receive rows,
+    and a chunk that has no pairs any more must lose its old ones.  The
+    replacement commits as one job: a failed write leaves the slice's earlier
+    rows, never a part.
     """
     _check_slice(start_us, end_us, config)
     rows = _slice_pairs(left, right, start_us, end_us, config)
+    first, last = ((us - config.start_us) // config.chunk_us for us in (start_us, end_us - 1))
+    chunk = F.col("id").cast("int")
+    markers = store.spark.range(first, last + 1).select(
+        F.timestamp_micros(F.lit(config.start_us) + F.col("id") * config.chunk_us).alias("event_time"),
+        chunk.alias(SLICE_COLUMN),
+    )
+    rows = rows.unionByName(markers, allowMissingColumns=True)
     store.save(rows, PAIRS_TABLE, PAIR_CLUSTER, mode=REPLACE, sub_partitions=[SLICE_COLUMN])
 
 
 def load_pairs(store: TableStore) -> DataFrame:
     schema = T.StructType(pair_schema(RECEPTION).fields + [T.StructField(SLICE_COLUMN, T.IntegerType())])
-    return store.load(PAIRS_TABLE, schema, [SLICE_COLUMN]).drop(SLICE_COLUMN)
+    return store.load(PAIRS_TABLE, schema, [SLICE_COLUMN]).drop(SLICE_COLUMN).where("left_symbol IS NOT NULL")
 
 
 def backfill_pairs_slice(
@@ -163,14 +178,15 @@ def resume_pairing(
     store = store_for(spark, store, "resume_pairing")
     left, right = left_ticks(spark, data_dir), right_ticks(spark, data_dir)
     done = _recorded_slices(store)
-    n_chunks = (config.pairing_end_us - config.start_us) // config.chunk_us
+    n_chunks = chunk_count(config)
     pending = [chunk for chunk in range(n_chunks) if chunk not in done]
     if max_slices is not None:
         pending = pending[:max_slices]
 
     def write(chunk: int) -> None:
         start = config.start_us + chunk * config.chunk_us
-        store_pairs_slice(store, left, right, start, start + config.chunk_us, config)
+        end = min(start + config.chunk_us, config.pairing_end_us)
+        store_pairs_slice(store, left, right, start, end, config)
         # One folder per recorded chunk: concurrent jobs never share an output folder.
         spark.createDataFrame([(start,)], "start_micro long").write.mode("overwrite").parquet(
             f"{store.path(SLICE_LOG)}/{SLICE_COLUMN}={chunk}"

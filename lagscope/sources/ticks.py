@@ -9,6 +9,8 @@ into the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +55,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Raise SchemaMismatchError unless the files at `path` declare `schema`.
+    """Raise SchemaMismatchError unless every file at `path` declares `schema`.
 
     Only Parquet footers are read, so the check costs no data scan.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        _check_fields(path, table.schema, schema)
+        return
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            _check_fields(file, found, schema)
+
+
+def _check_fields(path: str, declared: T.StructType, schema: T.StructType) -> None:
+    found = {f.name: f.dataType for f in declared.fields}
     problems = []
     for field in schema.fields:
         if field.name not in found:

@@ -257,7 +257,7 @@ def live_pairs(
     seen = SeenRows(store, "seen_mid_prices", schema)
     out_schema = _with_partition(pair_schema(RECEPTION), PAIR_CHUNK)
     output = MaintainedTable(store, "pairs_by_reception", out_schema, ["normalized_symbol", PAIR_CHUNK], PAIR_CHUNK, PAIR_CLUSTER)
-    last_chunk = (config.pairing_end_us - config.start_us) // config.chunk_us - 1
+    last_chunk = (config.pairing_end_us - 1 - config.start_us) // config.chunk_us
 
     def keep(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("metric") == MID_PRICE).where(in_time_range(config.start_us, config.pairing_end_us))
@@ -276,9 +276,11 @@ def live_pairs(
         )
 
     def minutes_of(groups: DataFrame) -> DataFrame:
-        this = minute_bucket("event_time")
-        before = minute_bucket(F.col("event_time") - F.expr(f"INTERVAL {config.chunk_us // 1_000_000} SECONDS"))
-        return groups.select(F.explode(F.array(this, before)).alias("event_time"))
+        # Every minute from the start of the chunk before to the end of this one.
+        start = F.unix_micros("event_time")
+        first = minute_bucket(F.timestamp_micros(start - config.chunk_us))
+        last = minute_bucket(F.timestamp_micros(start + config.chunk_us - 1))
+        return groups.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("event_time"))
 
     def recompute(source: DataFrame, groups: DataFrame) -> DataFrame:
         chunk = chunk_of(config).cast("int")

@@ -12,7 +12,8 @@ from lagscope.config import DEFAULT_CONFIG, to_micros
 from lagscope.operators.asof import RECEPTION, pairs
 from lagscope.operators.merge import load_timing_for_merge, merge_timing, save_timing_for_merge
 from lagscope.operators.timing import TIMING_CLUSTER, stream_timing
-from lagscope.plans import maintenance
+from lagscope.functions.columns import dislocation_bps
+from lagscope.plans import maintenance, pairing
 from lagscope.plans.inputs import left_ticks, right_ticks
 from lagscope.sources.store import APPEND, REPLACE, TableStore
 from lagscope.sources.ticks import TICK_SCHEMA, SchemaMismatchError, read_ticks
@@ -108,3 +109,43 @@ def test_merge_brings_stored_timing_up_to_date(spark, odd_dir):
     assert after == before
     again = merge_timing(store, "timing", ticks).drop("minute_of_hour")
     assert rows(again) == rows(merged)
+
+
+def test_short_last_chunk_is_stored(spark, sf0001):
+    config = replace(DEFAULT_CONFIG, pairing_end_us=DEFAULT_CONFIG.start_us + 45_000_000)
+    stored = maintenance.resume_pairing(spark, sf0001, config)
+    assert rows(stored) == rows(pairing.pairs_by_reception(spark, sf0001, config).select(stored.columns))
+
+
+def test_recomputed_slice_without_pairs_is_emptied(spark, sf0001):
+    store = TableStore.fresh(spark, "test-emptied")
+    left, right = left_ticks(spark, sf0001), right_ticks(spark, sf0001)
+    middle = SHORT.start_us + 2 * SHORT.chunk_us
+    maintenance.store_pairs_slice(store, left, right, SHORT.start_us, middle + SHORT.chunk_us, SHORT)
+    before = maintenance.load_pairs(store)
+    later = rows(before.where(F.unix_micros("event_time") >= middle))
+    assert later and before.count() > sum(later.values())
+    maintenance.store_pairs_slice(store, left.where("false"), right, SHORT.start_us, middle, SHORT)
+    assert rows(maintenance.load_pairs(store)) == later
+
+
+def test_every_file_of_a_folder_is_checked(spark, sf0001, tmp_path):
+    ticks = right_ticks(spark, sf0001).limit(20)
+    path = str(tmp_path / "ticks.parquet")
+    ticks.coalesce(1).write.parquet(path)
+    assert read_ticks(spark, path).count() == 20
+    ticks.drop("extraction_time_micro").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_ticks(spark, path)
+
+
+def test_empty_tables_are_reported(spark, sf0001, tmp_path):
+    for name in ("binance_ticks", "kucoin_ticks"):
+        right_ticks(spark, sf0001).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    report = maintenance.tick_ingest_validation(spark, str(tmp_path)).collect()
+    assert len(report) == 2 and all(r.rows_read == r.rows_repeated == 0 for r in report)
+
+
+def test_nan_prices_give_no_dislocation(spark):
+    row = spark.sql("SELECT double('NaN') AS a, 2.0D AS b").select(dislocation_bps("a", "b").alias("d")).first()
+    assert row.d is None
