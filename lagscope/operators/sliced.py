@@ -5,8 +5,8 @@ task, and one stream may hold a third of all rows.  These operators cut each
 partition into slices of a clock that is non-decreasing in the window order,
 run the window inside each slice, and carry the state that crosses a slice
 edge through a summary with one row per slice (the slice's last row).  The
-rows are shuffled once, on (partition keys, slice); only the summary is
-shuffled by partition key.
+rows are shuffled on (partition keys, slice); only the summary is shuffled by
+partition key.
 
 Slice widths adapt to each stream's density (add_density_slices): a quiet
 stream keeps one slice per partition, a busy one is cut into slices of
