@@ -1,8 +1,8 @@
 """Cross-venue comparison of the two pairings and of the venues' timing.
 
 Every join here is an equi-join on message-level keys (a left message's
-sequence or clock), so no key holds more than the repeats of one message
-and a busy market spreads over all tasks.  Only the per-stream cadence
+sequence or clock), so a busy market spreads over all tasks.  Left messages
+without a right match get keys of their own instead of sharing NULL.  Only the per-stream cadence
 table is broadcast, behind a row-count check.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lagscope.config import DEFAULT_CONFIG, VALID, AnalysisConfig
+from lagscope.config import DEFAULT_CONFIG, MID_PRICE, VALID, AnalysisConfig
 from lagscope.functions.columns import (
     dislocation_bps,
     floor_time,
@@ -163,25 +163,28 @@ def clock_comparison(by_reception: DataFrame, by_extraction: DataFrame) -> DataF
 def relative_timing(comparison: DataFrame, left_timing: DataFrame, right_timing: DataFrame) -> DataFrame:
     """Lag and lag change of each compared left message and its reception match.
 
-    The right side always attaches through the reception-clock match.
+    The right side always attaches through the reception-clock match.  Only
+    mid prices are compared, so other metrics stay out of the joins.
     """
-    left = left_timing.select(
+    left = left_timing.where(F.col("metric") == MID_PRICE).select(
         "metric",
         F.col("symbol").alias("left_symbol"),
         F.col("reception_time_micro").alias("left_reception_time_micro"),
         F.col("lag_micro").alias("left_lag_micro"),
         F.col("d_micro").alias("left_d_micro"),
     )
-    right = right_timing.select(
+    right = right_timing.where(F.col("metric") == MID_PRICE).select(
         "metric",
         strip_dashes("symbol").alias("left_symbol"),
-        F.col("reception_time_micro").alias("right_reception_time_micro"),
+        F.col("reception_time_micro").alias("_match"),
         F.col("lag_micro").alias("right_lag_micro"),
         F.col("d_micro").alias("right_d_micro"),
     )
     joined = (
         comparison.join(left, on=["metric", "left_symbol", "left_reception_time_micro"], how="left")
-        .join(right, on=["metric", "left_symbol", "right_reception_time_micro"], how="left")
+        # Clocks are positive: a negative key matches nothing and spreads the rows.
+        .withColumn("_match", F.coalesce("right_reception_time_micro", -F.col("left_reception_time_micro")))
+        .join(right, on=["metric", "left_symbol", "_match"], how="left")
         .withColumn("d_lag_micro", F.col("left_lag_micro") - F.col("right_lag_micro"))
         .withColumn("d_d_micro", F.col("left_d_micro") - F.col("right_d_micro"))
     )
@@ -291,7 +294,7 @@ def dislocation(
 
 def mismatch_by_episode(comparison: DataFrame, messages: DataFrame, episodes: DataFrame) -> DataFrame:
     """Compared pairs whose reception-clock right match lies in a lag run."""
-    em = messages.select(
+    em = messages.where(F.col("metric") == MID_PRICE).select(
         "metric",
         "regime",
         strip_dashes("symbol").alias("left_symbol"),

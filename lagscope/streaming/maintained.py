@@ -13,7 +13,7 @@ market-chunks) it falls in.  Each micro-batch:
    same partitions are carried over unchanged.
 
 The seen rows are the state; reading them is pruned to the touched
-minutes.  The stream's checkpoint records which batches are done, so a
+minutes of the hour, over all stored hours.  The stream's checkpoint records which batches are done, so a
 restart resumes with the first unfinished batch.
 """
 
