@@ -62,11 +62,14 @@ class AnalysisConfig:
     freshness_factor: int = 10
     stall_threshold_us: int = 100_000
     # Ordered window partitions (a stream-minute, or a market-chunk when
-    # pairing) are cut into slices of their ordering clock holding about this
-    # many rows each, so a busy stream is spread over many tasks; state that
-    # crosses a slice edge is carried by a summary of one row per slice.
+    # pairing) with more rows than this are cut into slices of about this many,
+    # so a busy stream is spread over many tasks; state that crosses a slice
+    # edge is carried by a summary of one row per slice.
     # None disables slicing.
     slice_target_rows: int | None = 1_000_000
+    # False: quantiles over streams and markets are approximate (rank error
+    # 0.01%), which saves passes over very large groups.
+    exact_quantiles: bool = True
     left_venue: str = LEFT_VENUE
     right_venue: str = RIGHT_VENUE
 

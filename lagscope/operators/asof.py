@@ -131,9 +131,7 @@ def asof_pairs(
     merged = lefts.unionByName(rights)
     partition = ["normalized_symbol", _VIEW] if chunked else ["normalized_symbol"]
     order = [_CLOCK, _SIDE, "_r_seq", "_r_other", "_r_value"]
-    merged, slice_col = plan_slices(
-        merged, ["normalized_symbol"], _CLOCK, config.slice_target_rows, config.chunk_us
-    )
+    merged, slice_col = plan_slices(merged, partition, _CLOCK, config.slice_target_rows)
     carried = last_non_null(merged, partition, order, F.col("_payload"), slice_col, _MATCH)
     paired = carried.where(F.col(_SIDE) == 1).withColumn(
         _MATCH, F.when(F.col(_CLOCK).isNotNull(), F.col(_MATCH))

@@ -22,7 +22,8 @@ from lagscope.functions.columns import (
     sign_flip_ratio,
     strip_dashes,
 )
-from lagscope.functions.quantiles import DECILES, quantile, quantiles
+from lagscope.functions.quantiles import DECILES
+from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 from lagscope.operators.joins import bounded_broadcast
 
 COMPARISON_KEY = ["normalized_symbol", "regime", "metric", "left_symbol", "left_sequence"]
@@ -217,9 +218,11 @@ def relative_deciles(
     rows = weighted_relative(relative, comparison).withColumn(
         "_hour", floor_time("event_time", 3_600_000_000)
     )
-    agg = rows.groupBy("_hour", "left_symbol", "metric", "regime").agg(
-        quantiles("d_lag_micro", DECILES, exact).alias("_a"),
-        quantiles("d_d_micro", DECILES, exact).alias("_b"),
+    agg = aggregate_with_quantiles(
+        rows,
+        ["_hour", "left_symbol", "metric", "regime"],
+        {"_a": ("d_lag_micro", DECILES), "_b": ("d_d_micro", DECILES)},
+        exact=exact and config.exact_quantiles,
     )
     return agg.select(
         F.col("_hour").alias("event_time"),
@@ -330,12 +333,18 @@ def stream_cadence(timing_with_gaps: DataFrame, exact: bool = True) -> DataFrame
 
     Takes a timing table computed with keep_gaps=True.
     """
-    return (
-        timing_with_gaps.where(F.col("d_status") == VALID)
-        .groupBy("symbol", "metric", "regime")
-        .agg(
-            quantile("prev_reception_gap", 0.5, exact).alias("q_d_arrival_p50"),
-            quantile("prev_extraction_gap", 0.5, exact).alias("q_d_extraction_p50"),
-            F.count(F.lit(1)).alias("n_valid"),
-        )
+    gaps = aggregate_with_quantiles(
+        timing_with_gaps.where(F.col("d_status") == VALID),
+        ["symbol", "metric", "regime"],
+        {"_re": ("prev_reception_gap", [0.5]), "_ext": ("prev_extraction_gap", [0.5])},
+        F.count(F.lit(1)).alias("n_valid"),
+        exact=exact,
+    )
+    return gaps.select(
+        "symbol",
+        "metric",
+        "regime",
+        F.col("_re")[0].alias("q_d_arrival_p50"),
+        F.col("_ext")[0].alias("q_d_extraction_p50"),
+        "n_valid",
     )

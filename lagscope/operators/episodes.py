@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lagscope.config import DEFAULT_CONFIG, VALID, AnalysisConfig
 from lagscope.functions.columns import run_type, sign_of, ts_literal
 from lagscope.functions.quantiles import quantile, quantiles
+from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 from lagscope.operators.sliced import number_runs, plan_slices
 from lagscope.operators.timing import MINUTE_US, STREAM_KEYS, TIMING_ORDER, with_minute
 
@@ -112,13 +113,7 @@ def episode_messages(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG)
         with_minute(timing.where(F.col("d_status") == VALID).where(F.col("d_micro").isNotNull()), config)
         .withColumn("run_sign", sign_of("d_micro"))
     )
-    valid, slice_col = plan_slices(
-        valid,
-        STREAM_KEYS,
-        "reception_time_micro",
-        config.slice_target_rows,
-        config.bucket_us,
-    )
+    valid, slice_col = plan_slices(valid, STREAM_KEYS + [MINUTE_US], "reception_time_micro", config.slice_target_rows)
     numbered = number_runs(
         valid,
         STREAM_KEYS + [MINUTE_US],
@@ -159,27 +154,24 @@ def collapse_runs(messages: DataFrame, exact: bool = True) -> DataFrame:
 
 def lag_summary(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG, exact: bool = True) -> DataFrame:
     """Per stream and regime: first time, count, rate, median, p95, mean lag."""
-    q = quantiles("lag_micro", [0.5, 0.95], exact)
-    return (
-        timing.groupBy(*STREAM_KEYS, "regime")
-        .agg(
-            F.min("event_time").alias("event_time"),
-            F.count(F.lit(1)).alias("message_count"),
-            q.alias("_q"),
-            F.avg("lag_micro").cast("double").alias("mean_d0_micro"),
-        )
-        .select(
-            *STREAM_KEYS,
-            "regime",
-            "event_time",
-            "message_count",
-            (F.col("message_count").cast("double") / F.lit(float(config.regime_seconds))).alias(
-                "message_rate_per_second"
-            ),
-            F.col("_q")[0].alias("median_d0_micro"),
-            F.col("_q")[1].alias("p95_d0_micro"),
-            "mean_d0_micro",
-        )
+    grouped = aggregate_with_quantiles(
+        timing,
+        STREAM_KEYS + ["regime"],
+        {"_q": ("lag_micro", [0.5, 0.95])},
+        F.min("event_time").alias("event_time"),
+        F.count(F.lit(1)).alias("message_count"),
+        F.avg("lag_micro").cast("double").alias("mean_d0_micro"),
+        exact=exact and config.exact_quantiles,
+    )
+    return grouped.select(
+        *STREAM_KEYS,
+        "regime",
+        "event_time",
+        "message_count",
+        (F.col("message_count").cast("double") / F.lit(float(config.regime_seconds))).alias("message_rate_per_second"),
+        F.col("_q")[0].alias("median_d0_micro"),
+        F.col("_q")[1].alias("p95_d0_micro"),
+        "mean_d0_micro",
     )
 
 
@@ -190,25 +182,28 @@ def run_statistics(
     length = F.col("run_length")
     persistent = length >= config.persistent_min_length
     size = F.col("run_median_size_micro")
-    lengths = quantiles("run_length", [0.5, 0.95], exact)
-    return (
+    runs = (
         episodes.where(F.col("run_sign").isin(-1, 1))
         .withColumn("_p_size", F.when(persistent, size))
         .withColumn("_np_size", F.when(~persistent, size))
-        .groupBy(*STREAM_KEYS, "regime", "run_sign")
-        .agg(
-            F.count(F.lit(1)).alias("episode_count"),
-            lengths.alias("_len_q"),
-            F.sum(length).cast("long").alias("total_run_transitions"),
-            F.sum(F.when(persistent, length).otherwise(F.lit(0))).cast("long").alias("persistent_run_transitions"),
-            F.sum(F.when(persistent, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("persistent_episode_count"),
-            quantile("_p_size", 0.5, exact).alias("median_persistent_run_size_micro"),
-            F.stddev_samp("_p_size").alias("std_persistent_run_size_micro"),
-            quantile("_np_size", 0.5, exact).alias("median_non_persistent_run_size_micro"),
-            F.stddev_samp("_np_size").alias("std_non_persistent_run_size_micro"),
-        )
-        .withColumn("median_run_length", F.col("_len_q")[0])
+    )
+    grouped = aggregate_with_quantiles(
+        runs,
+        STREAM_KEYS + ["regime", "run_sign"],
+        {"_len_q": ("run_length", [0.5, 0.95]), "_p_q": ("_p_size", [0.5]), "_np_q": ("_np_size", [0.5])},
+        F.count(F.lit(1)).alias("episode_count"),
+        F.sum(length).cast("long").alias("total_run_transitions"),
+        F.sum(F.when(persistent, length).otherwise(F.lit(0))).cast("long").alias("persistent_run_transitions"),
+        F.sum(F.when(persistent, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("persistent_episode_count"),
+        F.stddev_samp("_p_size").alias("std_persistent_run_size_micro"),
+        F.stddev_samp("_np_size").alias("std_non_persistent_run_size_micro"),
+        exact=exact and config.exact_quantiles,
+    )
+    return (
+        grouped.withColumn("median_run_length", F.col("_len_q")[0])
         .withColumn("p95_run_length", F.col("_len_q")[1])
+        .withColumn("median_persistent_run_size_micro", F.col("_p_q")[0])
+        .withColumn("median_non_persistent_run_size_micro", F.col("_np_q")[0])
         .withColumn(
             "persistent_run_share",
             F.try_divide(
@@ -216,7 +211,7 @@ def run_statistics(
                 F.col("total_run_transitions").cast("double"),
             ),
         )
-        .drop("_len_q")
+        .drop("_len_q", "_p_q", "_np_q")
     )
 
 
@@ -249,6 +244,7 @@ def persistent_run_quantiles(
     95% quantiles over the streams that have persistent runs, each stream
     weighted equally.
     """
+    exact = exact and config.exact_quantiles
     per_stream = (
         episodes.where(F.col("regime").isin("calm", "high"))
         .where(F.col("run_sign").isin(-1, 1))

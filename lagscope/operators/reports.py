@@ -20,8 +20,9 @@ from lagscope.config import (
     AnalysisConfig,
 )
 from lagscope.functions.columns import label_regime, log10_ratio, micros_of, minute_bucket, strip_dashes
-from lagscope.functions.quantiles import DECILES, exact_quantile, exact_quantiles
+from lagscope.functions.quantiles import DECILES
 from lagscope.operators.compare import COMPARISON_KEY, cadence_candidates, is_fresh
+from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 from lagscope.operators.sliced import number_runs, plan_slices, previous_row
 from lagscope.operators.timing import STREAM_KEYS, timing_input
 from lagscope.sources.ticks import TICK_COLUMNS, in_time_range
@@ -130,7 +131,9 @@ def tie_multiplicity(by_reception: DataFrame, all_ties: DataFrame) -> DataFrame:
     )
 
 
-def pair_age_quantiles(by_reception: DataFrame, by_extraction: DataFrame) -> DataFrame:
+def pair_age_quantiles(
+    by_reception: DataFrame, by_extraction: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Age of the matched right quote on each clock: unmatched count and quantiles."""
     re = by_reception.select(
         F.lit("re").alias("clock"),
@@ -146,30 +149,28 @@ def pair_age_quantiles(by_reception: DataFrame, by_extraction: DataFrame) -> Dat
         F.col("right_extraction_time_micro").alias("_right"),
         (F.col("left_extraction_time_micro") - F.col("right_extraction_time_micro")).alias("_age"),
     )
-    q = exact_quantiles("_age", [0.5, 0.95])
-    return (
-        re.unionByName(ext)
-        .groupBy("clock", "left_symbol", "regime")
-        .agg(
-            F.count(F.lit(1)).alias("left_rows"),
-            _count_if(F.col("_right").isNull()).alias("unmatched"),
-            q.alias("_q"),
-            F.max("_age").alias("max_age_micro"),
-        )
-        .select(
-            "clock",
-            "left_symbol",
-            "regime",
-            "left_rows",
-            "unmatched",
-            F.col("_q")[0].alias("median_age_micro"),
-            F.col("_q")[1].alias("p95_age_micro"),
-            "max_age_micro",
-        )
+    ages = aggregate_with_quantiles(
+        re.unionByName(ext),
+        ["clock", "left_symbol", "regime"],
+        {"_q": ("_age", [0.5, 0.95])},
+        F.count(F.lit(1)).alias("left_rows"),
+        _count_if(F.col("_right").isNull()).alias("unmatched"),
+        F.max("_age").alias("max_age_micro"),
+        exact=config.exact_quantiles,
+    )
+    return ages.select(
+        "clock",
+        "left_symbol",
+        "regime",
+        "left_rows",
+        "unmatched",
+        F.col("_q")[0].alias("median_age_micro"),
+        F.col("_q")[1].alias("p95_age_micro"),
+        "max_age_micro",
     )
 
 
-def clock_effect_summary(comparison: DataFrame) -> DataFrame:
+def clock_effect_summary(comparison: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """How often the clock changes the matched price, by how much, and sign flips."""
     both = F.col("right_value_re").isNotNull() & F.col("right_value_ext").isNotNull()
     positive = (
@@ -190,29 +191,29 @@ def clock_effect_summary(comparison: DataFrame) -> DataFrame:
         F.when(positive, (g_re * g_ext <= 0)).alias("_flip"),
         F.when(positive, F.abs(F.lit(10000.0) * log10_ratio("right_value_re", "right_value_ext"))).alias("_err"),
     )
-    return (
-        rows.groupBy("left_symbol", "regime")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            _count_if(F.col("_both")).alias("matched_both"),
-            _count_if(F.col("_mis")).alias("mismatches"),
-            _count_if(F.col("_pos")).alias("_npos"),
-            _count_if(F.col("_flip")).alias("sign_flips"),
-            F.avg("_err").alias("mean_abs_error_bps"),
-            exact_quantile("_err", 0.95).alias("p95_abs_error_bps"),
-        )
-        .select(
-            "left_symbol",
-            "regime",
-            "pairs",
-            "matched_both",
-            "mismatches",
-            _ratio("mismatches", F.when(F.col("matched_both") > 0, F.col("matched_both"))).alias("mismatch_rate"),
-            "sign_flips",
-            _ratio("sign_flips", F.when(F.col("_npos") > 0, F.col("_npos"))).alias("flip_rate"),
-            "mean_abs_error_bps",
-            "p95_abs_error_bps",
-        )
+    effects = aggregate_with_quantiles(
+        rows,
+        ["left_symbol", "regime"],
+        {"_q": ("_err", [0.95])},
+        F.count(F.lit(1)).alias("pairs"),
+        _count_if(F.col("_both")).alias("matched_both"),
+        _count_if(F.col("_mis")).alias("mismatches"),
+        _count_if(F.col("_pos")).alias("_npos"),
+        _count_if(F.col("_flip")).alias("sign_flips"),
+        F.avg("_err").alias("mean_abs_error_bps"),
+        exact=config.exact_quantiles,
+    )
+    return effects.select(
+        "left_symbol",
+        "regime",
+        "pairs",
+        "matched_both",
+        "mismatches",
+        _ratio("mismatches", F.when(F.col("matched_both") > 0, F.col("matched_both"))).alias("mismatch_rate"),
+        "sign_flips",
+        _ratio("sign_flips", F.when(F.col("_npos") > 0, F.col("_npos"))).alias("flip_rate"),
+        "mean_abs_error_bps",
+        F.col("_q")[0].alias("p95_abs_error_bps"),
     )
 
 
@@ -230,7 +231,7 @@ def dislocation_by_minute(dislocation: DataFrame) -> DataFrame:
     )
 
 
-def mismatch_by_lag_decile(dislocation: DataFrame) -> DataFrame:
+def mismatch_by_lag_decile(dislocation: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mismatch and flip rates by decile of the cross-venue lag difference.
 
     The nine deciles of each (symbol, regime) form one small row per group;
@@ -238,7 +239,9 @@ def mismatch_by_lag_decile(dislocation: DataFrame) -> DataFrame:
     values share a bucket.
     """
     rows = dislocation.where(F.col("d_lag_micro").isNotNull())
-    cuts = rows.groupBy("left_symbol", "regime").agg(exact_quantiles("d_lag_micro", DECILES).alias("_q"))
+    cuts = aggregate_with_quantiles(
+        rows, ["left_symbol", "regime"], {"_q": ("d_lag_micro", DECILES)}, exact=config.exact_quantiles
+    )
     d = F.col("d_lag_micro").cast("double")
     bucketed = rows.join(cuts, on=["left_symbol", "regime"], how="inner").withColumn(
         "bucket", (F.size(F.filter("_q", lambda q: d > q)) + F.lit(1)).cast("long")
@@ -375,27 +378,27 @@ def cadence_check(supplied: DataFrame, measured: DataFrame) -> DataFrame:
 # Per-venue timing reports.
 
 
-def minute_lag_profile(timing: DataFrame) -> DataFrame:
+def minute_lag_profile(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per stream and minute: messages, lag quantiles and maximum, valid and gap counts."""
-    return (
-        timing.groupBy(*STREAM_KEYS, minute_bucket("event_time").alias("minute"))
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            exact_quantiles("lag_micro", [0.5, 0.95]).alias("_q"),
-            F.max("lag_micro").alias("max_lag_micro"),
-            _count_if(F.col("d_status") == VALID).alias("n_valid"),
-            _count_if(F.col("d_status") == SEQUENCE_GAP).alias("n_sequence_gap"),
-        )
-        .select(
-            *STREAM_KEYS,
-            "minute",
-            "messages",
-            F.col("_q")[0].alias("median_lag_micro"),
-            F.col("_q")[1].alias("p95_lag_micro"),
-            "max_lag_micro",
-            "n_valid",
-            "n_sequence_gap",
-        )
+    profile = aggregate_with_quantiles(
+        timing.withColumn("minute", minute_bucket("event_time")),
+        STREAM_KEYS + ["minute"],
+        {"_q": ("lag_micro", [0.5, 0.95])},
+        F.count(F.lit(1)).alias("messages"),
+        F.max("lag_micro").alias("max_lag_micro"),
+        _count_if(F.col("d_status") == VALID).alias("n_valid"),
+        _count_if(F.col("d_status") == SEQUENCE_GAP).alias("n_sequence_gap"),
+        exact=config.exact_quantiles,
+    )
+    return profile.select(
+        *STREAM_KEYS,
+        "minute",
+        "messages",
+        F.col("_q")[0].alias("median_lag_micro"),
+        F.col("_q")[1].alias("p95_lag_micro"),
+        "max_lag_micro",
+        "n_valid",
+        "n_sequence_gap",
     )
 
 
@@ -448,9 +451,7 @@ def extraction_stalls(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
     rows = timing.withColumn(
         "_state", F.when(F.col("lag_micro") >= config.stall_threshold_us, F.lit(1)).otherwise(F.lit(0))
     )
-    rows, slice_col = plan_slices(
-        rows, STREAM_KEYS, "reception_time_micro", config.slice_target_rows, config.bucket_us
-    )
+    rows, slice_col = plan_slices(rows, STREAM_KEYS, "reception_time_micro", config.slice_target_rows)
     numbered = number_runs(rows, STREAM_KEYS, STALL_ORDER, "_state", slice_col, run_id="_stall")
     return (
         numbered.where(F.col("_state") == 1)
@@ -497,14 +498,20 @@ def regime_lag_contrast(summary: DataFrame) -> DataFrame:
     )
 
 
-def venue_lag_comparison(left_timing: DataFrame, right_timing: DataFrame) -> DataFrame:
+def venue_lag_comparison(
+    left_timing: DataFrame, right_timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Both venues' message counts and median lags per market, metric and regime."""
 
     def side(timing: DataFrame, name: str, symbol: Column) -> DataFrame:
-        return timing.groupBy(symbol.alias("normalized_symbol"), "metric", "regime").agg(
+        grouped = aggregate_with_quantiles(
+            timing.withColumn("normalized_symbol", symbol),
+            ["normalized_symbol", "metric", "regime"],
+            {"_q": ("lag_micro", [0.5])},
             F.count(F.lit(1)).alias(f"{name}_messages"),
-            exact_quantile("lag_micro", 0.5).alias(f"{name}_median_d0_micro"),
+            exact=config.exact_quantiles,
         )
+        return grouped.withColumn(f"{name}_median_d0_micro", F.col("_q")[0]).drop("_q")
 
     left = side(left_timing, "left", F.col("symbol"))
     right = side(right_timing, "right", strip_dashes("symbol"))
@@ -619,7 +626,7 @@ def pair_match_churn(comparison: DataFrame, config: AnalysisConfig = DEFAULT_CON
     """
     rows = comparison.withColumn("_minute", micros_of("event_time") - F.pmod(micros_of("event_time"), F.lit(60_000_000)))
     rows, slice_col = plan_slices(
-        rows, ["left_symbol"], "left_reception_time_micro", config.slice_target_rows, config.bucket_us
+        rows, ["left_symbol", "_minute"], "left_reception_time_micro", config.slice_target_rows
     )
     prev = previous_row(
         rows,

@@ -1,18 +1,15 @@
 """Ordered scans over window partitions that may be arbitrarily large.
 
 A window partitioned by a stream key sends every row of a stream to one
-task, and one stream may hold a third of all rows.  These operators cut each
-partition into slices of a clock that is non-decreasing in the window order,
-run the window inside each slice, and carry the state that crosses a slice
-edge through a summary with one row per slice (the slice's last row).  The
-rows are shuffled on (partition keys, slice); only the summary is shuffled by
-partition key.
-
-Slice widths adapt to each stream's density (add_density_slices): a quiet
-stream keeps one slice per partition, a busy one is cut into slices of
-about `target_rows` rows.  With slice_col=None the plain window over the
-partition is used.
-
+task, and one stream may hold a third of all rows.  plan_slices counts the
+rows of each window partition first.  When all are small, the plain window
+runs: one scan, one shuffle.  Otherwise the large partitions are cut into
+slices of a clock that is non-decreasing in the window order.  Cuts follow
+the number of rows, so a dense burst gets many slices and a stray clock value
+moves none.  The window runs inside each slice, and the state that crosses a
+slice edge is carried by a summary with one row per slice (its last row).
+
+With slice_col=None the operators use the plain window over the partition.
 Ordering columns are ascending with NULLs first, the window default.
 """
 
@@ -23,63 +20,62 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagscope.config import MICROS_PER_MINUTE
+
 SLICE = "_slice"
 _UNBOUNDED = Window.unboundedPreceding
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
+# Slice of the rows without a clock, which come first in every window.
+_NO_CLOCK = -(1 << 62)
 
 
-def add_density_slices(
-    df: DataFrame,
-    stream_cols: Sequence[str],
-    clock: str,
-    target_rows: int,
-    max_width_us: int,
-) -> DataFrame:
-    """Add SLICE = clock floored to a width chosen per stream from its density.
+def largest_group(df: DataFrame, keys: Sequence[str | Column]) -> int:
+    """Rows of the largest group; counts are combined before the shuffle."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+
+
+def add_slices(df: DataFrame, partition_cols: Sequence[str], clock: str, target_rows: int) -> DataFrame:
+    """Add SLICE, which grows with the clock and holds about `target_rows` rows.
 
-    width = span x target_rows / rows, between 1 us and max_width_us, so a
-    slice of a stream holds about target_rows rows at its average rate.
-    The per-stream statistics are one row per stream; adaptive execution
-    broadcasts them when they are small and shuffles them otherwise.
-    Rows with a NULL clock get a NULL slice.
+    A slice is a minute of the clock, or a part of one where a partition has
+    more rows than that in a minute; the parts are cut at quantiles of the
+    clock.  Rows with an equal clock stay together.
     """
     c = F.col(clock)
-    stats = df.where(c.isNotNull()).groupBy(*stream_cols).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        (F.max(c) - F.min(c) + F.lit(1)).alias("_span"),
-    )
-    width = F.least(
-        F.lit(max_width_us).cast("long"),
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.floor(F.col("_span").cast("double") * F.lit(float(target_rows)) / F.col("_rows")).cast("long"),
-        ),
-    )
-    widths = stats.select(*stream_cols, width.alias("_width"))
-    return (
-        df.join(widths, on=list(stream_cols), how="left")
-        .withColumn(SLICE, c - F.pmod(c, F.coalesce(F.col("_width"), F.lit(max_width_us).cast("long"))))
-        .drop("_width")
-    )
+    keys = [*partition_cols, "_clock_minute"]
+    df = df.withColumn("_clock_minute", c - F.pmod(c, F.lit(MICROS_PER_MINUTE)))
+    parts = -(-largest_group(df.where(c.isNotNull()), keys) // target_rows)
+    part = F.lit(0)
+    if parts > 1:
+        ranks = [i / parts for i in range(1, parts)]
+        cuts = (
+            df.where(c.isNotNull())
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_rows"), F.percentile_approx(c, ranks, 10 * parts).alias("_cuts"))
+            .where(F.col("_rows") > target_rows)
+        )
+        # Every step-th cut is enough for a minute smaller than the busiest one.
+        step = F.floor(F.lit(parts) / F.ceil(F.col("_rows") / F.lit(target_rows)))
+        cuts = cuts.select(*keys, F.filter("_cuts", lambda x, i: (i + 1) % step == 0).alias("_cuts"))
+        df = df.join(cuts, on=keys, how="left")
+        part = F.coalesce(F.size(F.filter("_cuts", lambda x: x < c)), F.lit(0))
+        part = F.when(F.col("_cuts").isNotNull(), part).otherwise(F.lit(0))
+    sliced = df.withColumn(SLICE, F.coalesce(F.col("_clock_minute") + part, F.lit(_NO_CLOCK)))
+    return sliced.drop("_clock_minute", "_cuts")
 
 
 def plan_slices(
-    df: DataFrame,
-    stream_cols: Sequence[str],
-    clock: str,
-    target_rows: int | None,
-    max_width_us: int,
+    df: DataFrame, partition_cols: Sequence[str], clock: str, target_rows: int | None
 ) -> tuple[DataFrame, str | None]:
-    """Slice the window partitions by density, or not at all when target_rows is None.
+    """Slice the window partitions when one of them exceeds `target_rows` rows.
 
     Returns the frame (with SLICE added when slicing) and the slice column
-    to pass to the operators, or None for the plain window over the
-    partition.  A stream whose partitions all hold fewer than target_rows
-    rows keeps a single slice per partition.
+    to pass to the operators, or None for the plain window.  target_rows=None
+    never slices.
     """
-    if target_rows is None:
+    if target_rows is None or largest_group(df, partition_cols) <= target_rows:
         return df, None
-    return add_density_slices(df, stream_cols, clock, target_rows, max_width_us), SLICE
+    return add_slices(df, partition_cols, clock, target_rows), SLICE
 
 
 def previous_row(

@@ -83,13 +83,7 @@ def classify_transitions(
     ext = F.col("extraction_time_micro")
     seq = F.col("sequence")
     keyed = with_minute(rows, config)
-    keyed, slice_col = plan_slices(
-        keyed,
-        STREAM_KEYS,
-        "reception_time_micro",
-        config.slice_target_rows,
-        config.bucket_us,
-    )
+    keyed, slice_col = plan_slices(keyed, STREAM_KEYS + [MINUTE_US], "reception_time_micro", config.slice_target_rows)
     with_prev = previous_row(
         keyed,
         STREAM_KEYS + [MINUTE_US],

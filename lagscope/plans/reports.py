@@ -52,14 +52,14 @@ def pair_age_quantiles(
 ) -> DataFrame:
     """Staleness of the matched right quote on each clock."""
     t = _tables(spark, data_dir, config, store, "pairs_re", "pairs_ext")
-    return rp.pair_age_quantiles(t.pairs_re, t.pairs_ext)
+    return rp.pair_age_quantiles(t.pairs_re, t.pairs_ext, config)
 
 
 def clock_effect_summary(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """How often and how much the pairing clock changes the matched price."""
-    return rp.clock_effect_summary(_tables(spark, data_dir, config, store).comparison)
+    return rp.clock_effect_summary(_tables(spark, data_dir, config, store).comparison, config)
 
 
 def dislocation_by_minute(
@@ -73,7 +73,7 @@ def mismatch_by_lag_decile(
     spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
 ) -> DataFrame:
     """Mismatch and flip rates by decile of the cross-venue lag difference."""
-    return rp.mismatch_by_lag_decile(_tables(spark, data_dir, config, store).dislocation)
+    return rp.mismatch_by_lag_decile(_tables(spark, data_dir, config, store).dislocation, config)
 
 
 def top_dislocations(
@@ -111,7 +111,7 @@ def minute_lag_profile(
 ) -> DataFrame:
     """Per stream and minute on both venues: counts, lag quantiles, statuses."""
     t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
-    return rp.minute_lag_profile(t.left_timing.unionByName(t.right_timing))
+    return rp.minute_lag_profile(t.left_timing.unionByName(t.right_timing), config)
 
 
 def negative_lag_share(
@@ -162,7 +162,7 @@ def venue_lag_comparison(
 ) -> DataFrame:
     """Both venues' counts and median lags per market, metric and regime."""
     t = _tables(spark, data_dir, config, store, "left_timing", "right_timing")
-    return rp.venue_lag_comparison(t.left_timing, t.right_timing)
+    return rp.venue_lag_comparison(t.left_timing, t.right_timing, config)
 
 
 def venue_symbol_coverage(

@@ -189,6 +189,13 @@ class AnalysisTables:
         df = compare.mismatch_by_episode(self.comparison, self.right_messages, self.right_episodes)
         return self.store.save(df, "mismatch_by_episode", compare.DISLOCATION_CLUSTER)
 
+    @stage
+    def right_gaps(self) -> DataFrame:
+        """Right-venue timing with the gaps to each message's predecessor."""
+        df = stream_timing(self.right_ticks, self.config, keep_gaps=True)
+        df = df.select("event_time", "symbol", "metric", "regime", "d_status", "prev_reception_gap", "prev_extraction_gap")
+        return self.store.save(df, "right_message_gaps", ["symbol", "metric", "regime"])
+
     def measured_cadence(self) -> DataFrame:
         """Median message gaps per right-venue stream and regime, from the ticks."""
-        return compare.stream_cadence(stream_timing(self.right_ticks, self.config, keep_gaps=True))
+        return compare.stream_cadence(self.right_gaps, exact=self.config.exact_quantiles)
