@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,18 +89,34 @@ def write_hourly_clustered(
     writer.mode("append" if mode == APPEND else "overwrite").parquet(path)
 
 
+def hour_of_micros(micros: int) -> str:
+    """The partition value of the UTC hour that holds a time in microseconds."""
+    return datetime.fromtimestamp(micros // 1_000_000, timezone.utc).strftime("%Y-%m-%d-%H")
+
+
 def read_hourly(
-    spark: SparkSession, path: str, schema: T.StructType, sub_partitions: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    sub_partitions: Sequence[str] = (),
+    start_us: int | None = None,
+    end_us: int | None = None,
 ) -> DataFrame:
     """Read a table written by write_hourly_clustered with its own schema.
 
     sub_partitions must be columns of `schema`; they are read back from the
-    folder names.
+    folder names.  start_us and end_us (half-open, microseconds) open only the
+    hours that the range touches.
     """
     fields = [f for f in schema.fields if f.name not in sub_partitions]
     parts = [f for f in schema.fields if f.name in sub_partitions]
     full = T.StructType(fields + [T.StructField(HOUR_COLUMN, T.StringType())] + parts)
-    return spark.read.schema(full).parquet(path).drop(HOUR_COLUMN).select(*schema.fieldNames())
+    rows = spark.read.schema(full).parquet(path)
+    if start_us is not None:
+        rows = rows.where(F.col(HOUR_COLUMN) >= hour_of_micros(start_us))
+    if end_us is not None:
+        rows = rows.where(F.col(HOUR_COLUMN) <= hour_of_micros(end_us - 1))
+    return rows.select(*schema.fieldNames())
 
 
 class TableStore:
@@ -117,6 +134,11 @@ class TableStore:
     def fresh(cls, spark: SparkSession, label: str = "run") -> "TableStore":
         return cls(spark, new_store_dir(spark, label))
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "TableStore":
+        """A lasting store: every run that gives this name finds the same tables."""
+        return cls(spark, f"{storage_root(spark)}/lagscope/named/{name}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -133,5 +155,12 @@ class TableStore:
         write_hourly_clustered(df, self.path(name), cluster_by, mode, time_col, sub_partitions)
         return self.load(name, schema, sub_partitions)
 
-    def load(self, name: str, schema: T.StructType, sub_partitions: Sequence[str] = ()) -> DataFrame:
-        return read_hourly(self.spark, self.path(name), schema, sub_partitions)
+    def load(
+        self,
+        name: str,
+        schema: T.StructType,
+        sub_partitions: Sequence[str] = (),
+        start_us: int | None = None,
+        end_us: int | None = None,
+    ) -> DataFrame:
+        return read_hourly(self.spark, self.path(name), schema, sub_partitions, start_us, end_us)

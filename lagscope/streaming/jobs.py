@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.functions.columns import clamped_lag, minute_bucket, strip_dashes
 from lagscope.operators.asof import PAIR_CLUSTER, RECEPTION, asof_pairs, chunk_of, pair_schema
-from lagscope.operators.episodes import EPISODE_SCHEMA, collapse_runs, episode_messages
+from lagscope.operators.episodes import EPISODE_CLUSTER, EPISODE_SCHEMA, collapse_runs, episode_messages
 from lagscope.operators.timing import STREAM_KEYS, TIMING_CLUSTER, TIMING_SCHEMA, classify_transitions, timing_input
 from lagscope.sources.store import TableStore
 from lagscope.sources.ticks import TICK_SCHEMA, in_time_range
@@ -32,7 +32,6 @@ from lagscope.streaming.maintained import (
 SOURCE = "source_table"
 SIDE = "side"
 PAIR_CHUNK = "pair_chunk"
-_GROUP_MINUTE = STREAM_KEYS + [MINUTE_OF_HOUR]
 
 
 def tick_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, tag: tuple[str, str] | None = None):
@@ -49,10 +48,9 @@ def _with_partition(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, T.IntegerType())])
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, fn, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(fn)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -60,19 +58,24 @@ def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") ->
     query.awaitTermination()
 
 
-def _minute_groups(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return rows.select(
-        *(extra or []),
-        *STREAM_KEYS,
-        minute_bucket("event_time").alias("event_time"),
-    ).withColumn(MINUTE_OF_HOUR, minute_of_hour())
+def _minutes(rows: DataFrame) -> DataFrame:
+    return rows.select(minute_bucket("event_time").alias("event_time")).withColumn(MINUTE_OF_HOUR, minute_of_hour())
 
 
-def _in_groups(source: DataFrame, groups: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    keys = (extra or []) + STREAM_KEYS + ["_minute"]
-    return source.withColumn("_minute", minute_bucket("event_time")).join(
-        groups.withColumnRenamed("event_time", "_minute").select(*keys), on=keys, how="left_semi"
-    ).drop("_minute")
+def _in_minute_partitions(df: DataFrame) -> DataFrame:
+    return df.withColumn(MINUTE_OF_HOUR, minute_of_hour())
+
+
+def _maintain_minutes(seen: SeenRows, config: AnalysisConfig, job, output: MaintainedTable):
+    """Keep `output`, partitioned by minute, equal to `job` over the seen timing input."""
+    return maintain(
+        seen,
+        lambda batch: timing_input(batch, config),
+        _minutes,
+        lambda touched: touched.select("event_time"),
+        lambda source, touched: _in_minute_partitions(job(source)),
+        output,
+    )
 
 
 def live_stream_timing(
@@ -86,21 +89,9 @@ def live_stream_timing(
     """Right-venue timing kept current as tick files arrive, late rows included."""
     seen = SeenRows(store, "seen_right_ticks", TICK_SCHEMA)
     output = MaintainedTable(
-        store, "right_stream_timing", _with_partition(TIMING_SCHEMA, MINUTE_OF_HOUR), _GROUP_MINUTE,
-        MINUTE_OF_HOUR, TIMING_CLUSTER,
-    )
-
-    def recompute(source: DataFrame, groups: DataFrame) -> DataFrame:
-        return classify_transitions(_in_groups(source, groups), config).withColumn(MINUTE_OF_HOUR, minute_of_hour())
-
-    fn = maintain(
-        seen,
-        lambda b: timing_input(b, config),
-        _minute_groups,
-        lambda g: g.select("event_time"),
-        recompute,
-        output,
+        store, "right_stream_timing", _with_partition(TIMING_SCHEMA, MINUTE_OF_HOUR), MINUTE_OF_HOUR, TIMING_CLUSTER
     )
+    fn = _maintain_minutes(seen, config, lambda source: classify_transitions(source, config), output)
     _run(tick_stream(spark, right_folder, files_per_batch), fn, checkpoint)
     return output.load().drop(MINUTE_OF_HOUR)
 
@@ -116,17 +107,13 @@ def live_episodes(
     """Right-venue lag runs, replaced per stream-minute as late rows change them."""
     seen = SeenRows(store, "seen_right_ticks", TICK_SCHEMA)
     output = MaintainedTable(
-        store, "lag_episodes", _with_partition(EPISODE_SCHEMA, MINUTE_OF_HOUR), _GROUP_MINUTE,
-        MINUTE_OF_HOUR, STREAM_KEYS + ["regime", "run_sign"],
+        store, "lag_episodes", _with_partition(EPISODE_SCHEMA, MINUTE_OF_HOUR), MINUTE_OF_HOUR, EPISODE_CLUSTER
     )
 
-    def recompute(source: DataFrame, groups: DataFrame) -> DataFrame:
-        timing = classify_transitions(_in_groups(source, groups), config)
-        return collapse_runs(episode_messages(timing, config)).withColumn(MINUTE_OF_HOUR, minute_of_hour())
+    def runs(source: DataFrame) -> DataFrame:
+        return collapse_runs(episode_messages(classify_transitions(source, config), config))
 
-    fn = maintain(
-        seen, lambda b: timing_input(b, config), _minute_groups, lambda g: g.select("event_time"), recompute, output
-    )
+    fn = _maintain_minutes(seen, config, runs, output)
     _run(tick_stream(spark, right_folder, files_per_batch), fn, checkpoint)
     return output.load().drop(MINUTE_OF_HOUR)
 
@@ -145,7 +132,7 @@ def live_gap_alerts(
 ) -> DataFrame:
     """Sequence-gap and reconnect alerts on both venues; late rows retract stale alerts.
 
-    A stream-minute's alerts are recomputed whenever it gains rows, so an
+    A minute's alerts are recomputed whenever it gains rows, so an
     alert that a late row turns into a valid transition disappears.
     """
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField(SOURCE, T.StringType())])
@@ -153,27 +140,16 @@ def live_gap_alerts(
     alert_schema = T.StructType(
         list(TIMING_SCHEMA.fields) + [T.StructField(SOURCE, T.StringType()), T.StructField(MINUTE_OF_HOUR, T.IntegerType())]
     )
-    output = MaintainedTable(
-        store, "gap_alerts", alert_schema, [SOURCE] + _GROUP_MINUTE, MINUTE_OF_HOUR, TIMING_CLUSTER
-    )
+    output = MaintainedTable(store, "gap_alerts", alert_schema, MINUTE_OF_HOUR, TIMING_CLUSTER)
 
-    def recompute(source: DataFrame, groups: DataFrame) -> DataFrame:
-        rows = _in_groups(source, groups, [SOURCE])
+    def alerts(rows: DataFrame) -> DataFrame:
         parts = []
         for name in ("binance_ticks", "kucoin_ticks"):
             timing = classify_transitions(rows.where(F.col(SOURCE) == name).drop(SOURCE), config)
             parts.append(timing.withColumn(SOURCE, F.lit(name)))
-        alerts = parts[0].unionByName(parts[1]).where(F.col("d_status").isin(ALERT_STATUSES))
-        return alerts.withColumn(MINUTE_OF_HOUR, minute_of_hour())
+        return parts[0].unionByName(parts[1]).where(F.col("d_status").isin(ALERT_STATUSES))
 
-    fn = maintain(
-        seen,
-        lambda b: timing_input(b, config),
-        lambda rows: _minute_groups(rows, [SOURCE]),
-        lambda g: g.select("event_time"),
-        recompute,
-        output,
-    )
+    fn = _maintain_minutes(seen, config, alerts, output)
     stream = tick_stream(spark, left_folder, files_per_batch, (SOURCE, "binance_ticks")).unionByName(
         tick_stream(spark, right_folder, files_per_batch, (SOURCE, "kucoin_ticks"))
     )
@@ -206,33 +182,24 @@ def live_minute_lag(
 ) -> DataFrame:
     """Per stream and minute on both venues: message count, mean and maximum lag.
 
-    A streaming aggregation keeps one small state row per stream-minute
-    (no watermark, so no late row is dropped); each micro-batch's updated
-    rows replace their stream-minutes in the stored table.
+    Minutes that gain rows are counted again from the seen rows, so late rows
+    are never dropped.
     """
-    rows = (
-        tick_stream(spark, left_folder, files_per_batch)
-        .unionByName(tick_stream(spark, right_folder, files_per_batch))
-        .where(in_time_range(config.start_us, config.end_us))
-        .where(F.col("extraction_time_micro").isNotNull())
-        .withColumn("lag_micro", clamped_lag("reception_time_micro", "extraction_time_micro"))
-    )
-    counts = rows.groupBy(*STREAM_KEYS, minute_bucket("event_time").alias("event_time")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.avg("lag_micro").alias("mean_lag_micro"),
-        F.max("lag_micro").alias("max_lag_micro"),
-    )
-    output = MaintainedTable(store, "minute_lag", MINUTE_LAG_SCHEMA, _GROUP_MINUTE, MINUTE_OF_HOUR, STREAM_KEYS)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn(MINUTE_OF_HOUR, minute_of_hour()).cache()
-        try:
-            if updated.limit(1).count():
-                output.replace_groups(updated, updated.select(*STREAM_KEYS, "event_time", MINUTE_OF_HOUR))
-        finally:
-            updated.unpersist()
+    seen = SeenRows(store, "seen_ticks", TICK_SCHEMA)
+    output = MaintainedTable(store, "minute_lag", MINUTE_LAG_SCHEMA, MINUTE_OF_HOUR, STREAM_KEYS)
+
+    def counts(rows: DataFrame) -> DataFrame:
+        lags = rows.withColumn("lag_micro", clamped_lag("reception_time_micro", "extraction_time_micro"))
+        return lags.groupBy(*STREAM_KEYS, minute_bucket("event_time").alias("event_time")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.avg("lag_micro").alias("mean_lag_micro"),
+            F.max("lag_micro").alias("max_lag_micro"),
+        )
 
-    _run(counts, upsert, checkpoint, output_mode="update")
+    stream = tick_stream(spark, left_folder, files_per_batch).unionByName(
+        tick_stream(spark, right_folder, files_per_batch)
+    )
+    _run(stream, _maintain_minutes(seen, config, counts, output), checkpoint)
     return output.load().drop(MINUTE_OF_HOUR).withColumnRenamed("event_time", "minute").select(
         *STREAM_KEYS, "minute", "messages", "mean_lag_micro", "max_lag_micro"
     )
@@ -249,14 +216,14 @@ def live_pairs(
 ) -> DataFrame:
     """Reception-clock pairs kept current as tick files of both venues arrive.
 
-    A left row touches its market-chunk; a right row touches its own chunk
-    and the next, whose left rows can reach it.  Touched market-chunks are
-    re-paired from the seen rows of their chunk and the one before.
+    A left row touches its chunk; a right row touches its own chunk and the
+    next, whose left rows can reach it.  Touched chunks are paired again from
+    the seen rows of the chunk and the one before.
     """
     schema = T.StructType(list(TICK_SCHEMA.fields) + [T.StructField(SIDE, T.StringType())])
     seen = SeenRows(store, "seen_mid_prices", schema)
     out_schema = _with_partition(pair_schema(RECEPTION), PAIR_CHUNK)
-    output = MaintainedTable(store, "pairs_by_reception", out_schema, ["normalized_symbol", PAIR_CHUNK], PAIR_CHUNK, PAIR_CLUSTER)
+    output = MaintainedTable(store, "pairs_by_reception", out_schema, PAIR_CHUNK, PAIR_CLUSTER)
     last_chunk = (config.pairing_end_us - 1 - config.start_us) // config.chunk_us
 
     def keep(batch: DataFrame) -> DataFrame:
@@ -265,44 +232,32 @@ def live_pairs(
     def chunk_start(chunk: F.Column) -> F.Column:
         return F.timestamp_micros(F.lit(config.start_us) + chunk.cast("long") * F.lit(config.chunk_us))
 
-    def groups_of(rows: DataFrame) -> DataFrame:
+    def touched_by(rows: DataFrame) -> DataFrame:
         chunk = chunk_of(config).cast("int")
-        symbol = F.when(F.col(SIDE) == "right", strip_dashes("symbol")).otherwise(F.col("symbol"))
         reach = F.when(F.col(SIDE) == "right", F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
         return (
-            rows.select(symbol.alias("normalized_symbol"), F.explode(reach).alias(PAIR_CHUNK))
+            rows.select(F.explode(reach).alias(PAIR_CHUNK))
             .where(F.col(PAIR_CHUNK) <= last_chunk)
-            .withColumn("event_time", chunk_start(F.col(PAIR_CHUNK)))
+            .select(chunk_start(F.col(PAIR_CHUNK)).alias("event_time"), PAIR_CHUNK)
         )
 
-    def minutes_of(groups: DataFrame) -> DataFrame:
+    def minutes_of(touched: DataFrame) -> DataFrame:
         # Every minute from the start of the chunk before to the end of this one.
         start = F.unix_micros("event_time")
         first = minute_bucket(F.timestamp_micros(start - config.chunk_us))
         last = minute_bucket(F.timestamp_micros(start + config.chunk_us - 1))
-        return groups.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("event_time"))
-
-    def recompute(source: DataFrame, groups: DataFrame) -> DataFrame:
-        chunk = chunk_of(config).cast("int")
-        g = groups.select("normalized_symbol", PAIR_CHUNK)
-        lefts = (
-            source.where(F.col(SIDE) == "left")
-            .withColumn("normalized_symbol", F.col("symbol"))
-            .withColumn(PAIR_CHUNK, chunk)
-            .join(g, on=["normalized_symbol", PAIR_CHUNK], how="left_semi")
-            .drop(SIDE, "normalized_symbol", PAIR_CHUNK)
-        )
-        reach = g.select("normalized_symbol", F.explode(F.array(F.col(PAIR_CHUNK), F.col(PAIR_CHUNK) - 1)).alias(PAIR_CHUNK))
-        rights = (
-            source.where(F.col(SIDE) == "right")
-            .withColumn("normalized_symbol", strip_dashes("symbol"))
-            .withColumn(PAIR_CHUNK, chunk)
-            .join(reach, on=["normalized_symbol", PAIR_CHUNK], how="left_semi")
-            .drop(SIDE, "normalized_symbol", PAIR_CHUNK)
-        )
-        return asof_pairs(lefts, rights, RECEPTION, config).withColumn(PAIR_CHUNK, chunk)
-
-    fn = maintain(seen, keep, groups_of, minutes_of, recompute, output)
+        return touched.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("event_time"))
+
+    def recompute(source: DataFrame, touched: DataFrame) -> DataFrame:
+        chunks = [r[0] for r in touched.select(PAIR_CHUNK).collect()]
+        before = [c - 1 for c in chunks]
+        numbered = source.withColumn(PAIR_CHUNK, chunk_of(config).cast("int"))
+        lefts = numbered.where(F.col(SIDE) == "left").where(F.col(PAIR_CHUNK).isin(chunks))
+        rights = numbered.where(F.col(SIDE) == "right").where(F.col(PAIR_CHUNK).isin(chunks + before))
+        paired = asof_pairs(lefts.drop(SIDE, PAIR_CHUNK), rights.drop(SIDE, PAIR_CHUNK), RECEPTION, config)
+        return paired.withColumn(PAIR_CHUNK, chunk_of(config).cast("int"))
+
+    fn = maintain(seen, keep, touched_by, minutes_of, recompute, output)
     stream = tick_stream(spark, left_folder, files_per_batch, (SIDE, "left")).unionByName(
         tick_stream(spark, right_folder, files_per_batch, (SIDE, "right"))
     )

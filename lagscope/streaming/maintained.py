@@ -1,34 +1,33 @@
 """Tables kept equal to a batch job over every tick seen so far.
 
 Timing state resets every stream-minute and pairing reaches back one
-chunk, so a late tick only changes the groups (stream-minutes, or
-market-chunks) it falls in.  Each micro-batch:
+chunk, so a late tick only changes the minutes (or pairing chunks) near it.
+Each micro-batch:
 
 1. stores its rows in a table of seen rows, partitioned by event hour,
    minute of the hour and batch id; the batch's own partition is
    overwritten, so a batch replayed after a failure is stored once;
-2. finds the groups the batch touches;
-3. recomputes those groups from the seen rows with the batch operator;
-4. replaces them in the output table, whose rows of other groups in the
-   same partitions are carried over unchanged.
-
-The seen rows are the state; reading them is pruned to the touched
-minutes of the hour, over all stored hours.  The stream's checkpoint records which batches are done, so a
-restart resumes with the first unfinished batch.
+2. finds the output partitions (minutes or chunks) that the batch touches;
+3. recomputes those partitions whole from the seen rows with the batch
+   operator, and overwrites them.
+
+The seen rows are the only state.  Nothing is read from the output table, so
+a job stopped while writing it loses nothing: the replayed batch touches the
+same partitions and writes them again.  The stream's checkpoint records which
+batches are done.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lagscope.sources.store import REPLACE, TableStore, hour_label
+from lagscope.config import MICROS_PER_MINUTE
+from lagscope.sources.store import REPLACE, TableStore
 
 MINUTE_OF_HOUR = "minute_of_hour"
 BATCH_ID = "batch_id"
@@ -47,41 +46,47 @@ class SeenRows:
     name: str
     schema: T.StructType
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(MINUTE_OF_HOUR, minute_of_hour()).withColumn(BATCH_ID, F.lit(batch_id))
+    @property
+    def stored_schema(self) -> T.StructType:
+        extra = [T.StructField(MINUTE_OF_HOUR, T.IntegerType()), T.StructField(BATCH_ID, T.LongType())]
+        return T.StructType([*self.schema.fields, *extra])
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return its rows as stored."""
+        rows = batch.select(*self.schema.fieldNames())
+        rows = rows.withColumn(MINUTE_OF_HOUR, minute_of_hour()).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         self.store.save(rows, self.name, [], mode=REPLACE, sub_partitions=[MINUTE_OF_HOUR, BATCH_ID])
+        stored = self.store.load(self.name, self.stored_schema, [MINUTE_OF_HOUR, BATCH_ID])
+        return stored.where(F.col(BATCH_ID) == batch_id).drop(MINUTE_OF_HOUR, BATCH_ID)
 
     def in_minutes(self, minutes: DataFrame) -> DataFrame:
-        """Seen rows of the given minutes (a frame of minute-start timestamps)."""
-        found = minutes.select(
-            hour_label("event_time").alias("_h"), minute_of_hour().alias(MINUTE_OF_HOUR)
-        ).distinct().collect()
-        full = T.StructType(
-            self.schema.fields
-            + [T.StructField(MINUTE_OF_HOUR, T.IntegerType()), T.StructField(BATCH_ID, T.LongType())]
-        )
-        seen = self.store.load(self.name, full, [MINUTE_OF_HOUR, BATCH_ID])
-        wanted = sorted({r[MINUTE_OF_HOUR] for r in found})
-        hours = sorted({r["_h"] for r in found})
-        return (
-            seen.where(F.col(MINUTE_OF_HOUR).isin(wanted))
-            .where(hour_label("event_time").isin(hours))
-            .drop(MINUTE_OF_HOUR, BATCH_ID)
+        """Seen rows of the given minutes (a frame of minute-start timestamps).
+
+        Only the folders of those hours and minutes are opened.
+        """
+        starts = [r[0] for r in minutes.select(F.unix_micros("event_time")).distinct().collect()]
+        seen = self.store.load(
+            self.name,
+            self.stored_schema,
+            [MINUTE_OF_HOUR, BATCH_ID],
+            min(starts),
+            max(starts) + MICROS_PER_MINUTE,
         )
+        numbers = sorted({start // MICROS_PER_MINUTE % 60 for start in starts})
+        return seen.where(F.col(MINUTE_OF_HOUR).isin(numbers)).drop(MINUTE_OF_HOUR, BATCH_ID)
 
 
 @dataclass
 class MaintainedTable:
-    """An output table whose groups are replaced as their input changes.
+    """An output table whose partitions are replaced as their input changes.
 
-    keys name a group; sub_partition (a column of the rows) partitions each
-    event hour further so that replacing groups rewrites few files.
+    sub_partition (a column of the rows) partitions each event hour further,
+    so that a change rewrites few files.
     """
 
     store: TableStore
     name: str
     schema: T.StructType
-    keys: Sequence[str]
     sub_partition: str
     cluster_by: Sequence[str]
 
@@ -91,82 +96,48 @@ class MaintainedTable:
 
     def load(self) -> DataFrame:
         """The table's rows, without the partition markers."""
-        return self._load_all().where(~F.col(MARKER)).drop(MARKER)
-
-    def _load_all(self) -> DataFrame:
-        return self.store.load(self.name, self.stored_schema, [self.sub_partition])
+        rows = self.store.load(self.name, self.stored_schema, [self.sub_partition])
+        return rows.where(~F.col(MARKER)).drop(MARKER)
 
-    def _existing(self) -> DataFrame | None:
-        try:
-            return self.load()
-        except AnalysisException:
-            return None
+    def replace(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Overwrite the partitions in `touched` (event_time, sub_partition) with `rows`.
 
-    def _markers(self, groups: DataFrame) -> DataFrame:
-        """One marker row per touched partition, so that each one is rewritten.
-
-        Replacing a partition only rewrites partitions that receive rows; a
-        partition whose rows all disappear (alerts a late row cleared) would
-        otherwise keep its old files.
+        Each gets a marker row, so that a partition whose rows all disappear
+        (alerts that a late row cleared) is overwritten too.
         """
-        first = groups.groupBy(hour_label("event_time").alias("_h"), self.sub_partition).agg(
-            F.min("event_time").alias("event_time")
-        )
         nulls = [
             F.lit(None).cast(f.dataType).alias(f.name)
             for f in self.schema.fields
             if f.name not in ("event_time", self.sub_partition)
         ]
-        return first.select(*nulls, "event_time", self.sub_partition).withColumn(MARKER, F.lit(True))
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Replace the groups in `groups` (keys plus event_time of the group) with `rows`."""
-        keyed = groups.withColumn("_h", hour_label("event_time"))
-        parts = keyed.select("_h", self.sub_partition).distinct()
-        new_rows = rows.select(*self.schema.fieldNames())
-        existing = self._existing()
-        if existing is not None:
-            kept = (
-                existing.withColumn("_h", hour_label("event_time"))
-                .join(parts, on=["_h", self.sub_partition], how="left_semi")
-                .join(keyed.select("_h", *self.keys).distinct(), on=["_h", *self.keys], how="left_anti")
-                .drop("_h")
-            )
-            new_rows = kept.unionByName(new_rows)
-        content = new_rows.withColumn(MARKER, F.lit(False)).unionByName(self._markers(groups))
-        staging = TableStore(self.store.spark, f"{self.store.root}/_staging/{uuid.uuid4().hex}")
-        staging.save(content, self.name, self.cluster_by, sub_partitions=[self.sub_partition])
-        staged = staging.load(self.name, self.stored_schema, [self.sub_partition])
-        self.store.save(staged, self.name, self.cluster_by, mode=REPLACE, sub_partitions=[self.sub_partition])
+        markers = touched.select(*nulls, "event_time", self.sub_partition).withColumn(MARKER, F.lit(True))
+        content = rows.select(*self.schema.fieldNames()).withColumn(MARKER, F.lit(False)).unionByName(markers)
+        self.store.save(content, self.name, self.cluster_by, mode=REPLACE, sub_partitions=[self.sub_partition])
 
 
 def maintain(
     seen: SeenRows,
     keep: Callable[[DataFrame], DataFrame],
-    groups_of: Callable[[DataFrame], DataFrame],
+    touched_by: Callable[[DataFrame], DataFrame],
     minutes_of: Callable[[DataFrame], DataFrame],
     recompute: Callable[[DataFrame, DataFrame], DataFrame],
     output: MaintainedTable,
 ) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function that keeps `output` equal to the batch job.
 
-    keep filters the rows the job reads; groups_of gives the groups a batch
-    touches (output keys plus the group's event_time); minutes_of gives the
-    minutes of seen rows that recomputing those groups reads; recompute
-    maps (seen rows, groups) to the groups' new output rows.
+    keep filters the rows the job reads; touched_by gives the output
+    partitions a batch changes (event_time of their start, sub_partition);
+    minutes_of gives the minutes of seen rows that recomputing them reads;
+    recompute maps (seen rows, touched partitions) to all their output rows.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = keep(batch)
-        seen.add(rows, batch_id)
-        groups = groups_of(rows).distinct()
-        if groups.limit(1).count() == 0:
+        rows = seen.add(keep(batch), batch_id)
+        # A few rows per minute of data, read several times below.
+        found = touched_by(rows).distinct()
+        touched = batch.sparkSession.createDataFrame(found.collect(), found.schema)
+        if touched.isEmpty():
             return
-        groups = groups.cache()
-        try:
-            source = seen.in_minutes(minutes_of(groups))
-            output.replace_groups(recompute(source, groups), groups)
-        finally:
-            groups.unpersist()
+        output.replace(recompute(seen.in_minutes(minutes_of(touched)), touched), touched)
 
     return run

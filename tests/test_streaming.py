@@ -114,3 +114,48 @@ def test_live_pairs(spark, sf0001, parted):
     result = jobs.live_pairs(spark, f"{base}/left", f"{base}/right", TableStore(spark, store_dir), ckpt)
     expected = pairs(left_ticks(spark, sf0001), right_ticks(spark, sf0001), RECEPTION)
     assert rows(result) == rows(expected)
+
+
+LIVE = {
+    "right_stream_timing": lambda spark, base, store, ckpt: jobs.live_stream_timing(spark, f"{base}/right", store, ckpt),
+    "lag_episodes": lambda spark, base, store, ckpt: jobs.live_episodes(spark, f"{base}/right", store, ckpt),
+    "gap_alerts": lambda spark, base, store, ckpt: jobs.live_gap_alerts(
+        spark, f"{base}/left", f"{base}/right", store, ckpt
+    ),
+    "minute_lag": lambda spark, base, store, ckpt: jobs.live_minute_lag(
+        spark, f"{base}/left", f"{base}/right", store, ckpt
+    ),
+    "pairs_by_reception": lambda spark, base, store, ckpt: jobs.live_pairs(
+        spark, f"{base}/left", f"{base}/right", store, ckpt
+    ),
+}
+
+
+class StoppedStore(TableStore):
+    """Loses the partitions of one table at its second write, as a stop between delete and move would."""
+
+    writes = 0
+    stop_at = ""
+
+    def save(self, df, name, *args, **kwargs):
+        if name != self.stop_at:
+            return super().save(df, name, *args, **kwargs)
+        self.writes += 1
+        if self.writes == 2:
+            super().save(df.where(F.col("partition_marker")), name, *args, **kwargs)
+            raise RuntimeError("stopped while writing")
+        return super().save(df, name, *args, **kwargs)
+
+
+@pytest.mark.parametrize("job", sorted(LIVE))
+def test_stop_during_output_write_loses_nothing(spark, parted, job):
+    base, store_dir, ckpt = staged_folders(spark, f"stop-{job}")
+    feed(spark, parted["left"], f"{base}/left", PARTS)
+    feed(spark, parted["right"], f"{base}/right", PARTS)
+    stopped = StoppedStore(spark, store_dir)
+    stopped.stop_at = job
+    with pytest.raises(Exception, match="stopped while writing"):
+        LIVE[job](spark, base, stopped, ckpt)
+    resumed = LIVE[job](spark, base, TableStore(spark, store_dir), ckpt)
+    whole = LIVE[job](spark, base, TableStore(spark, f"{base}/other-store"), f"{base}/other-checkpoint")
+    assert rows(resumed) == rows(whole)
