@@ -9,8 +9,6 @@ used for merging is partitioned by event hour and minute of the hour.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,29 +86,17 @@ def merge_timing(
 ) -> DataFrame:
     """Bring stored timing table `name` up to date with `ticks`; return it.
 
-    Only minutes holding a changed stream-minute are rewritten, and in them
-    the rows of unchanged streams are carried over as stored.  The new
-    minutes are staged in a fresh folder first, because a table cannot be
-    overwritten by a job that reads it.  Merging again without new input
-    finds no changed stream-minute and writes nothing.
+    Only minutes holding a changed stream-minute are rewritten, each computed
+    whole from `ticks`: a run stopped while writing leaves minutes that differ
+    from the ticks, which the next run finds and repairs.  Merging again
+    without new input writes nothing.
     """
     stored = load_timing_for_merge(store, name)
     current = timing_input(ticks, config)
     changed = changed_stream_minutes(stored.drop(MINUTE_PARTITION), current)
-    if changed.limit(1).count() == 0:
+    minutes = [r[0] for r in changed.select(MINUTE_US).distinct().collect()]
+    if not minutes:
         return stored
-
-    recomputed = classify_transitions(
-        with_minute(current, config).join(changed, on=_KEYS, how="left_semi").drop(MINUTE_US), config
-    )
-    minutes = changed.select(MINUTE_US).distinct()
-    kept = (
-        with_minute(stored.drop(MINUTE_PARTITION), config)
-        .join(minutes, on=MINUTE_US, how="left_semi")
-        .join(changed, on=_KEYS, how="left_anti")
-        .drop(MINUTE_US)
-    )
-    staging = TableStore(store.spark, f"{store.root}/_staging/{uuid.uuid4().hex}")
-    staged = save_timing_for_merge(staging, name, kept.unionByName(recomputed))
-    save_timing_for_merge(store, name, staged.drop(MINUTE_PARTITION))
+    touched = with_minute(current, config).where(F.col(MINUTE_US).isin(minutes)).drop(MINUTE_US)
+    save_timing_for_merge(store, name, classify_transitions(touched, config))
     return load_timing_for_merge(store, name)

@@ -19,7 +19,7 @@ from lagscope.config import (
     VALID,
     AnalysisConfig,
 )
-from lagscope.functions.columns import label_regime, log10_ratio, micros_of, minute_bucket, strip_dashes
+from lagscope.functions.columns import floor_micros, label_regime, log10_ratio, micros_of, minute_bucket, strip_dashes
 from lagscope.functions.quantiles import DECILES
 from lagscope.operators.compare import COMPARISON_KEY, cadence_candidates, is_fresh
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
@@ -613,18 +613,33 @@ CHURN_ORDER = [
     "right_sequence_re",
     "right_sequence_ext",
 ]
+CHURN_COLUMNS = ["left_symbol", *CHURN_ORDER]
+
+
+def single_messages(comparison: DataFrame) -> DataFrame:
+    """The comparison with one row for each time a left message was received.
+
+    A message received n times has n x n rows there.  Its copies keep their
+    order on both clocks, so the k-th reception belongs to the k-th extraction.
+    Exact repeats count once.
+    """
+    copies = Window.partitionBy(*COMPARISON_KEY)
+    received = F.dense_rank().over(copies.orderBy("left_reception_time_micro"))
+    extracted = F.dense_rank().over(copies.orderBy("left_extraction_time_micro"))
+    ranked = comparison.select(*CHURN_COLUMNS, received.alias("_received"), extracted.alias("_extracted"))
+    return ranked.where(F.col("_received") == F.col("_extracted")).drop("_received", "_extracted").distinct()
 
 
 def pair_match_churn(comparison: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """How often consecutive left messages switch to a different right match, per market and minute.
 
-    Within each (left symbol, minute), compared rows are ordered by left
-    reception, sequence, extraction and event time (then by the matched
-    sequences, which orders the rows one left message has when it was
-    repeated); a switch on a clock is a row whose matched right sequence
-    differs (NULL-safe) from the previous row's.  The ordered scan is sliced like the timing window.
+    Within each (left symbol, minute), messages are ordered by left
+    reception, sequence, extraction and event time, then by the matched
+    sequences; a switch on a clock is a message whose matched right sequence
+    differs (NULL-safe) from the previous one's.
     """
-    rows = comparison.withColumn("_minute", micros_of("event_time") - F.pmod(micros_of("event_time"), F.lit(60_000_000)))
+    rows = single_messages(comparison)
+    rows = rows.withColumn("_minute", floor_micros(micros_of("event_time"), 60_000_000))
     rows, slice_col = plan_slices(
         rows, ["left_symbol", "_minute"], "left_reception_time_micro", config.slice_target_rows
     )

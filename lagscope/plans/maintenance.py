@@ -34,7 +34,7 @@ def write_hourly_clustered(
     """
     timing = stream_timing(right_ticks(spark, data_dir), config)
     return store_for(spark, store, "write_hourly_clustered").save(
-        timing, "right_stream_timing", TIMING_CLUSTER, mode=mode
+        timing, "right_stream_timing", TIMING_CLUSTER, mode=mode, by_range=True
     )
 
 

@@ -1,12 +1,23 @@
 -- with: clock_comparison
 -- Consecutive left messages whose right match changes, per market and minute, on each clock.
-WITH o AS (
+WITH c AS (
+  -- The k-th copy by reception is the k-th by extraction; a message's other combinations are left out.
+  SELECT *, dense_rank() OVER (PARTITION BY left_symbol, regime, metric, left_sequence
+                               ORDER BY left_reception_time_micro NULLS FIRST) AS k_re,
+            dense_rank() OVER (PARTITION BY left_symbol, regime, metric, left_sequence
+                               ORDER BY left_extraction_time_micro NULLS FIRST) AS k_ext
+  FROM clock_comparison
+), d AS (
+  SELECT DISTINCT left_symbol, event_time, left_reception_time_micro, left_sequence, left_extraction_time_micro,
+                  right_sequence_re, right_sequence_ext
+  FROM c WHERE k_re = k_ext
+), o AS (
   SELECT left_symbol, epoch_us(event_time) // 60000000 AS minute_no,
          right_sequence_re, right_sequence_ext,
          row_number() OVER w AS pos,
          lag(right_sequence_re) OVER w AS p_re,
          lag(right_sequence_ext) OVER w AS p_ext
-  FROM clock_comparison
+  FROM d
   WINDOW w AS (PARTITION BY left_symbol, epoch_us(event_time) // 60000000
                ORDER BY left_reception_time_micro NULLS FIRST, left_sequence NULLS FIRST,
                         left_extraction_time_micro NULLS FIRST, event_time,

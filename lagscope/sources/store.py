@@ -67,13 +67,16 @@ def write_hourly_clustered(
     mode: str = REPLACE,
     time_col: str = "event_time",
     sub_partitions: Sequence[str] = (),
+    by_range: bool = False,
 ) -> None:
     """Write `df` partitioned by the UTC hour of `time_col`, sorted by keys.
 
-    Rows are written from the partitioning the producing job already has
-    (no extra shuffle of the whole table: the jobs spread hot keys over many
-    tasks themselves), each task's rows sorted by hour and keys, so every
-    file is one sorted run of the keys.
+    Each task's rows are sorted by hour and keys.  By default they are written
+    from the partitioning the producing job already has, with no extra
+    shuffle, which suits tables that one run writes and reads.  by_range first
+    deals the rows into ranges of hour, keys and time: each file then covers
+    few keys, a busy key fills several files, and an hour has no more files
+    than it needs.  That pays for tables that are kept and read often.
 
     mode 'append' adds rows; mode 'replace' overwrites only the partitions
     present in `df` and leaves the others untouched.  sub_partitions are
@@ -84,7 +87,10 @@ def write_hourly_clustered(
         raise ValueError(f"unknown write mode {mode!r}")
     parts = [HOUR_COLUMN] + list(sub_partitions)
     keys = [F.col(c) for c in parts] + [F.col(c) for c in cluster_by]
-    out = df.withColumn(HOUR_COLUMN, hour_label(time_col)).sortWithinPartitions(*keys)
+    out = df.withColumn(HOUR_COLUMN, hour_label(time_col))
+    if by_range:
+        out = out.repartitionByRange(*keys, F.col(time_col))
+    out = out.sortWithinPartitions(*keys)
     writer = out.write.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
     writer.mode("append" if mode == APPEND else "overwrite").parquet(path)
 
@@ -150,9 +156,10 @@ class TableStore:
         mode: str = REPLACE,
         time_col: str = "event_time",
         sub_partitions: Sequence[str] = (),
+        by_range: bool = False,
     ) -> DataFrame:
         schema = df.schema
-        write_hourly_clustered(df, self.path(name), cluster_by, mode, time_col, sub_partitions)
+        write_hourly_clustered(df, self.path(name), cluster_by, mode, time_col, sub_partitions, by_range)
         return self.load(name, schema, sub_partitions)
 
     def load(

@@ -149,3 +149,16 @@ def test_empty_tables_are_reported(spark, sf0001, tmp_path):
 def test_nan_prices_give_no_dislocation(spark):
     row = spark.sql("SELECT double('NaN') AS a, 2.0D AS b").select(dislocation_bps("a", "b").alias("d")).first()
     assert row.d is None
+
+
+def test_kept_files_cover_few_keys(spark, sf001):
+    store = TableStore.fresh(spark, "test-ranges")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = maintenance.write_hourly_clustered(spark, sf001, store=store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("symbol").alias("a"), F.max("symbol").alias("b"))
+    ranges = sorted((r["a"], r["b"]) for r in files.collect())
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))

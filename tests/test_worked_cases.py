@@ -262,3 +262,25 @@ def test_range_and_regime_edges(spark):
     left = rows.withColumn("exchange", F.lit("EXCHANGE_BINANCE")).withColumn("symbol", F.lit("BTCUSDT"))
     paired = {r["left_sequence"] for r in pairs(left, rows, RECEPTION).collect()}
     assert paired == {1}
+
+
+def test_resent_message_counts_once_per_reception_in_churn(spark):
+    """Three messages received, the second one twice: two switches on each clock."""
+    from lagscope.operators.compare import clock_comparison
+    from lagscope.operators.reports import pair_match_churn
+
+    # event time, sequence, clock, matched right sequence
+    received = [(0, 1, 100, 7), (1, 2, 200, 8), (2, 2, 300, 9)]
+    extracted = [(0, 1, 110, 7), (1, 2, 210, 8), (2, 2, 310, 9)]
+
+    def side(rows, name):
+        return spark.createDataFrame(rows, f"t long, left_sequence long, left_{name} long, right_sequence long").selectExpr(
+            "timestamp_micros(t) AS event_time", "'AB' AS normalized_symbol", "'AB' AS left_symbol", "'calm' AS regime",
+            "'mid_price' AS metric", "left_sequence", f"left_{name}", "right_sequence",
+            f"left_{name} AS right_{name}", "1D AS left_value", "1D AS right_value",
+        )
+
+    comparison = clock_comparison(side(received, "reception_time_micro"), side(extracted, "extraction_time_micro"))
+    assert comparison.count() == 5
+    row = pair_match_churn(comparison).first()
+    assert (row["left_messages"], row["switches_re"], row["switches_ext"], row["switches_both"]) == (3, 2, 2, 2)
