@@ -7,7 +7,9 @@ costs no more than any other.  Lines whose estimate is close to the threshold
 are counted exactly.
 
 The first occurrence (smallest doc_id, then position) stays, so the corpus
-keeps every text once.  Lines of fewer than `min_words` words are left alone.
+keeps every text once.  Every line that is not blank counts, however short; a
+larger `min_words` spares lines of fewer words, which are told apart by white
+space.
 
 A null source is one nameless site.  Null texts stay null.  Rows with equal
 doc_id count as one document; rows without a doc_id are never shortened.
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from lagscope.llm.common import fresh_name, read_table, stored, with_new_text
 
 MIN_SITES = 3
-MIN_WORDS = 3
+MIN_WORDS = 1
 SKETCH_LOG_SIZE = 12  # 4,096 registers: about 1.6% standard error
 # Estimates this far from the threshold, relative to it, are trusted.
 MARGIN = 0.1

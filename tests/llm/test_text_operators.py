@@ -295,9 +295,18 @@ def test_widespread_lines_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, positions string")
     found = {r.doc_id: r for r in line_dedup.remove_widespread_lines(docs, removed="gone").collect()}
     assert found[0].text == texts[0] and found[0].gone == 0
-    assert all(found[k].text == f"own words of text {k}\nshort" and found[k].gone == 1 for k in range(1, 12))
+    assert all(found[k].text == f"own words of text {k}" and found[k].gone == 2 for k in range(1, 12))
     assert found[5].n_chars == len(found[5].text)
     assert [found[k].text for k in (12, 13, 14, 15)] == [None, "", "two sites only here", ""]
     unchanged = line_dedup.remove_widespread_lines(docs, min_sites=5)
     assert {r.doc_id: r.text for r in unchanged.collect()} == dict(enumerate(texts))
     assert line_dedup.remove_widespread_lines(empty(docs)).count() == 0
+
+
+def test_widespread_lines_of_any_length_stay_once(spark):
+    texts = [f"第{k}篇\n\n版权所有不得转载\n \nMenu\nRead more" for k in range(4)]
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert found == {0: texts[0]} | {k: f"第{k}篇\n\n " for k in range(1, 4)}
+    spared = line_dedup.remove_widespread_lines(docs, min_words=2)
+    assert {r.doc_id: r.text for r in spared.collect()}[1] == texts[1].removesuffix("\nRead more")
