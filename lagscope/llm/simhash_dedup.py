@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagscope.llm.common import read_table, stored
+from lagscope.llm.common import fresh_name, read_table, stored
 from lagscope.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -197,9 +197,18 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of every group, with all columns.
+    """Exactly one row of every group, with all columns: the one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Rows are told apart by their own number, so a repeated doc_id is no link:
+    of rows that repeat id and text one stays, and different texts under one id
+    are judged each in its own group.  Rows without a doc_id stay only where no
+    row of their group has one, and then one of them.
     """
-    copies = near_duplicates(docs, shingle, max_bits).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    row = fresh_name(docs, "row")
+    # Stored, so that every later read finds the same numbers.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "simhash-rows")
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), shingle, max_bits)
+    members = numbered.select(row, "doc_id").join(groups.select(F.col("doc_id").alias(row), "component_id"), row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = members.groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return numbered.join(kept.select(row), row, "left_semi").select(docs.columns)

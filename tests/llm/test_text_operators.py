@@ -185,6 +185,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash_dedup.near_duplicates(empty(docs)).count() == 0
 
 
+def test_one_row_of_every_group_stays_when_ids_repeat(spark):
+    rows = [
+        (5, "red stone"), (7, "red stone"), (5, "old river"), (3, "old river"),
+        (8, "town"), (8, "town"), (None, "town"), (None, "bridge"), (None, "bridge"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash_dedup.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == [(3, "old river"), (5, "red stone"), (8, "town"), (None, "bridge")]
+
+
 def test_crowded_cells_keep_every_link():
     pick = np.random.default_rng(5)
     start = pick.integers(0, 2**63, 4, dtype=np.uint64)
