@@ -18,7 +18,8 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import accumulate
 
 import ahocorasick
@@ -29,17 +30,21 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lagscope.llm.common import read_table
+from lagscope.llm.common import fresh_name, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Entries kept in each lookup of a worker; full lookups start afresh.
-MEMO_SIZE = 150_000
-# Texts turned into one output batch.
-ROWS_AT_ONCE = 500
+# Token pairs whose fit a worker remembers; a full lookup starts afresh.
+MEMO_SIZE = 250_000
+# Memory of each of the two lookups of text pieces in a worker, and what an
+# entry takes beside its contents.
+PIECE_BYTES = 24 << 20
+ENTRY_BYTES = 180
+LONGEST_PIECE = 64
+# Characters of text turned into one output batch, unless one text has more.
+CHARS_AT_ONCE = 4 << 20
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -71,6 +76,50 @@ class Vocabulary:
         split = ((token, merged(token, ranks, rank)) for token, rank in ranks.items() if len(token) > 1)
         self.parts = {token: tuple(parts) for token, parts in split if len(parts) == 2}
 
+    @cached_property
+    def encoder(self) -> ByteBpe:
+        """Made once in every worker, so that later tasks find its lookups filled."""
+        return ByteBpe(self)
+
+
+class Pieces(dict):
+    """Token ids of text pieces as 32-bit integers, worked out when first asked for.
+
+    Two generations: when the younger one is full it becomes the older one,
+    from which pieces in use come back, so frequent pieces are never lost.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], room: int = PIECE_BYTES):
+        self.encode, self.size, self.room = encode, room, room
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece) or self.encode(piece)
+        if len(piece) <= LONGEST_PIECE:
+            self.room -= ENTRY_BYTES + len(piece) + len(found)
+            if self.room < 0:
+                self.older = dict(self)
+                self.clear()
+                self.room = self.size
+            self[piece] = found
+        return found
+
+
+class Nested(dict):
+    """The tokens that a text starts with, longest first, and their lengths.
+
+    It is only asked for tokens and their beginnings, so its size is bounded
+    by the vocabulary.
+    """
+
+    def __init__(self, ids: dict[str, int]):
+        self.ids = ids
+
+    def __missing__(self, text: str) -> list[tuple[int, int]]:
+        starts = (text[:size] for size in range(len(text), 0, -1))
+        found = self[text] = [(self.ids[start], len(start)) for start in starts if start in self.ids]
+        return found
+
 
 class ByteBpe:
     """Encoder and decoder for one vocabulary; every single byte must be a token."""
@@ -85,12 +134,14 @@ class ByteBpe:
         self.ids: dict[str, int] = {}
         self.edges: tuple[dict, dict] = {}, {}
         self.suits: dict[int, bool] = {}
-        self.pieces: dict[str, array[int]] = {}
+        self.nested = Nested(self.ids)
+        self.pieces = Pieces(self.piece)
         for token, rank in self.ranks.items():
             if len(token) == 1 or token in self.parts:
                 text = token.decode("latin-1")
                 self.longest.add_word(text, rank)
                 self.ids[text] = rank
+        self.longest.make_automaton()
 
     def edge(self, rank: int, side: int) -> list[tuple[bytes, int, int]]:
         """What stands at one end of a token while it is being merged.
@@ -127,56 +178,62 @@ class ByteBpe:
                         return False
         return True
 
+    def fits(self, left: int, right: int) -> bool:
+        """`suited`, remembered."""
+        pair = left << 32 | right
+        known = self.suits.get(pair)
+        if known is None:
+            if len(self.suits) >= MEMO_SIZE:
+                self.suits.clear()
+            known = self.suits[pair] = self.suited(left, right)
+        return known
+
     def backtrack(self, text: str) -> array[int]:
-        """Token ids of a piece whose bytes are written as Latin-1 characters."""
-        longest, ids, suits = self.longest.longest_prefix, self.ids, self.suits
-        chosen, starts = array("i"), [0]
+        """Token ids of a piece whose bytes are written as Latin-1 characters.
+
+        First the longest tokens from left to right; where two of those do not
+        suit each other, shorter ones are tried from there.
+        """
+        suits, fits, chosen, ends = self.suits, self.fits, array("i"), [0]
+        before = None
+        for end, token in self.longest.iter_long(text):
+            if before is not None and not (suits.get(before << 32 | token) or fits(before, token)):
+                break
+            chosen.append(token)
+            before = token
+            ends.append(end + 1)
+        else:
+            return chosen
+
+        longest, nested, reach = self.longest.longest_prefix, self.nested, self.reach
         dead = set()  # positions from which no suitable sequence leads on
-        at, size = 0, None
-        while at < len(text):
-            if size is None:
-                size = longest(text[at : at + self.reach])
-            while size:
-                token = ids.get(text[at : at + size])
-                if token is not None and at + size not in dead:
-                    if not chosen:
-                        break
-                    pair = chosen[-1] << 32 | token
-                    fits = suits.get(pair)
-                    if fits is None:
-                        if len(suits) >= MEMO_SIZE:
-                            suits.clear()
-                        fits = suits[pair] = self.suited(chosen[-1], token)
-                    if fits:
-                        break
-                size -= 1
-            if size:
-                chosen.append(token)
-                at, size = at + size, None
-                starts.append(at)
+        at, size = ends[-1], len(text)
+        limit = end - at  # shorter than the token that did not suit
+        while at < size:
+            first = text[at : at + (longest(text[at : at + reach]) if limit is None else limit)]
+            for token, length in nested[first]:
+                if at + length not in dead and (
+                    not chosen or suits.get(chosen[-1] << 32 | token) or fits(chosen[-1], token)
+                ):
+                    chosen.append(token)
+                    at, limit = at + length, None
+                    ends.append(at)
+                    break
             else:
                 dead.add(at)
-                starts.pop()
-                size = at - starts[-1] - 1
-                at = starts[-1]
-                chosen.pop()
+                ends.pop(), chosen.pop()
+                limit = at - ends[-1] - 1
+                at = ends[-1]
         return chosen
 
-    def encode(self, text: str | None) -> array[int]:
-        ids = array("i")
-        pieces = self.pieces
-        for piece in self.split.findall(text or ""):
-            found = pieces.get(piece)
-            if found is None:
-                if len(pieces) >= MEMO_SIZE:
-                    pieces.clear()
-                data = piece.encode()
-                whole = self.ranks.get(data)
-                found = self.backtrack(data.decode("latin-1")) if whole is None else array("i", [whole])
-                if len(piece) < 64:
-                    pieces[piece] = found
-            ids.extend(found)
-        return ids
+    def piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        return (self.backtrack(data.decode("latin-1")) if whole is None else array("i", [whole])).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a text, as 32-bit integers one after another."""
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text or "")))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -191,28 +248,42 @@ def load_vocabulary(spark: SparkSession, folder: str | None = None, name: str =
     return spark.sparkContext.broadcast(Vocabulary(ranks))
 
 
+def in_portions(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in lists of about CHARS_AT_ONCE characters."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text.as_py())
+        size += len(portion[-1] or "")
+        if size >= CHARS_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def encoded(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """`docs` with token_ids of `text`, and `decoded`, the bytes these ids stand for.
 
-    Columns of these names are replaced; all others pass unchanged.
+    Columns of these names are replaced; all others pass unchanged.  Only the
+    texts are sent to Python.
     """
-    docs = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(vocabulary.value)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = vocabulary.value.encoder
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                ids = [bpe.encode(text) for text in part.column("text").to_pylist()]
-                sizes = pa.array([0, *accumulate(map(len, ids))], pa.int32())
-                flat = pa.array(np.concatenate([np.array(i) for i in ids]), pa.int32())
-                columns = [pa.ListArray.from_arrays(sizes, flat), pa.array(map(bpe.decode, ids), pa.binary())]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *columns], names=[*part.schema.names, "token_ids", "decoded"]
+            for texts in in_portions(batch):
+                ids = [bpe.encode(text) for text in texts]
+                sizes = pa.array([0, *accumulate(len(i) // 4 for i in ids)], pa.int32())
+                flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                back = pa.array([bpe.decode(memoryview(i).cast("i")) for i in ids], pa.binary())
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(sizes, flat), back], names=["token_ids", "decoded"]
                 )
 
-    added = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
+    both = F.arrow_udf(encode, "token_ids array<int>, decoded binary")
+    name = fresh_name(docs, "encoded")
+    docs = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")])
+    return docs.withColumn(name, both(F.col("text"))).select(*docs.columns, f"{name}.token_ids", f"{name}.decoded")
 
 
 def decoded(vocabulary: Broadcast):
