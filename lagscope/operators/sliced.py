@@ -204,22 +204,31 @@ def last_non_null(
     This is the running state behind an as-of match: rows of the other side
     carry a value, the rows looking for a match carry NULL.
     """
-    if slice_col is None:
-        w = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(*_RUNNING)
-        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    return last_non_nulls(df, partition_cols, order_cols, {out: value}, slice_col)
 
-    keys = list(partition_cols) + [slice_col]
+
+def last_non_nulls(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    values: Mapping[str, Column],
+    slice_col: str | None,
+) -> DataFrame:
+    """`last_non_null` for several values (name -> value) in one ordered pass."""
+    keys = list(partition_cols) + ([slice_col] if slice_col else [])
     w = Window.partitionBy(*keys).orderBy(*order_cols)
-    local = (
-        df.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(*_RUNNING)))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    )
+    local = df.withColumns({out: F.last(v, ignorenulls=True).over(w.rowsBetween(*_RUNNING)) for out, v in values.items()})
+    if slice_col is None:
+        return local
+
+    local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     w_slices = Window.partitionBy(*partition_cols).orderBy(slice_col).rowsBetween(_UNBOUNDED, -1)
+    carried = {out: f"_carry_{out}" for out in values}
     carry = local.where("_is_last").select(
-        *keys, F.last(out, ignorenulls=True).over(w_slices).alias("_carry")
+        *keys, *[F.last(out, ignorenulls=True).over(w_slices).alias(name) for out, name in carried.items()]
     )
     return (
         local.join(carry, on=keys, how="left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-        .drop("_carry", "_is_last")
+        .withColumns({out: F.coalesce(out, name) for out, name in carried.items()})
+        .drop(*carried.values(), "_is_last")
     )
