@@ -8,11 +8,13 @@ moves first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
-from lagscope.functions.columns import label_regime, strip_dashes, ts_literal
+from lagscope.config import CALM, DEFAULT_CONFIG, HIGH, MID_PRICE, AnalysisConfig
+from lagscope.functions.columns import label_regime, strip_dashes
 from lagscope.operators.asof import chunk_of
 from lagscope.operators.sliced import last_non_nulls, number_runs, plan_slices
 from lagscope.sources.ticks import in_time_range
@@ -154,72 +156,67 @@ def crossed_windows(crossed: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG)
     )
 
 
-def grid_prices(left: DataFrame, right: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Both venues' mid prices per clock, market and point of an even grid, for markets on both.
+def price_changes(left: DataFrame, right: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Both venues' mid prices per clock, market and point of an even grid, where they are new.
 
-    A price holds until the next one.  Only the last price before each point
-    leaves the first aggregation, so a busy market is no larger than others.
+    Only the last price before each point leaves the aggregation, so a busy
+    market has no more rows than the range has points.
     """
     value = F.col("value")
     priced = _venue_rows(left, right, config).where((F.col("metric") == MID_PRICE) & is_finite(value) & (value > 0))
-    points = -(-(config.pairing_end_us - config.start_us) // GRID_US)
-    after = F.ceil((F.col("at") - config.start_us) / GRID_US)  # first point at or after the row
-    last = on_both_clocks(priced.select("venue", "market", "sequence", "value", "reception_time_micro", "extraction_time_micro"))
-    last = (
-        last.where(F.col("at").isNotNull())
-        .withColumn("point", F.greatest(after, F.lit(0)))
-        .where(F.col("point") < points)
-        .groupBy("clock", "market", "point")
-        .agg(
-            *[
-                F.max_by("value", F.when(F.col("venue") == venue, F.struct("at", "sequence", "value"))).alias(venue)
-                for venue in ("left", "right")
-            ]
-        )
-    )
-    traded = last.groupBy("clock", "market").agg(F.count("left").alias("l"), F.count("right").alias("r"))
-    grid = traded.where("l > 0 AND r > 0").select("clock", "market", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    everywhere = grid.withColumn("point", F.col("point").cast("long")).join(last, ["clock", "market", "point"], "left")
-    order = Window.partitionBy("clock", "market").orderBy("point").rowsBetween(Window.unboundedPreceding, 0)
-    return everywhere.withColumns({v: F.last(v, ignorenulls=True).over(order) for v in ("left", "right")})
+    point = F.greatest(F.ceil((F.col("at") - config.start_us) / GRID_US), F.lit(0))  # first one at or after the row
+    last = [
+        F.max_by("value", F.when(F.col("venue") == venue, F.struct("at", "sequence", "value"))).alias(venue)
+        for venue in ("left", "right")
+    ]
+    rows = on_both_clocks(priced).where(F.col("at").isNotNull()).withColumn("point", point)
+    return rows.where(F.col("point") < grid_points(config)).groupBy("clock", "market", "point").agg(*last)
+
+
+def grid_points(config: AnalysisConfig) -> int:
+    return -(-(config.pairing_end_us - config.start_us) // GRID_US)
+
+
+def _returns(points: np.ndarray, prices: np.ndarray, size: int) -> np.ndarray:
+    """Log returns between neighbouring grid points; NaN before the second price."""
+    known = ~np.isnan(prices)
+    held = np.r_[np.nan, prices[known]][np.searchsorted(points[known], np.arange(size), "right")]
+    return np.r_[np.nan, np.log(held[1:] / held[:-1])]
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    if x.min() == x.max() or y.min() == y.max():
+        return None
+    x, y = x - x.mean(), y - y.mean()
+    found = float((x @ y) / np.sqrt((x @ x) * (y @ y)))
+    return found if abs(found) >= LEAST_CORRELATION else 0.0
 
 
 def lead_lag(left: DataFrame, right: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """Correlation of the venues' returns at time offsets, per clock, market and regime.
 
     A positive offset compares the left return with a later right one: a high
-    correlation there means that the left venue moves first.
+    correlation there means that the left venue moves first.  One task holds
+    one market on one clock, which is at most one row per grid point.
     """
-    order = Window.partitionBy("clock", "market").orderBy("point")
-    prices = grid_prices(left, right, config)
-    returns = prices.select(
-        "clock",
-        "market",
-        "point",
-        *[F.ln(F.col(v) / F.lag(v).over(order)).alias(f"{v}_return") for v in ("left", "right")],
+    size = grid_points(config)
+    split = min(max(-(-(config.regime_split_us - config.start_us) // GRID_US), 0), size)
+    regimes = [(CALM, 0, split), (HIGH, split, size)]
+
+    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("point")
+        points = rows["point"].to_numpy()
+        x, y = (_returns(points, rows[venue].to_numpy(float), size) for venue in ("left", "right"))
+        out = []
+        for regime, start, end in regimes:
+            for k in OFFSETS:
+                at = np.arange(max(start, -k), min(end, size - k))
+                at = at[~np.isnan(x[at]) & ~np.isnan(y[at + k])]
+                if len(at):
+                    offset_ms = k * GRID_US // 1000
+                    out.append((*rows.iloc[0][["clock", "market"]], regime, offset_ms, len(at), _correlation(x[at], y[at + k])))
+        return pd.DataFrame(out, columns=["clock", "left_symbol", "regime", "offset_ms", "points", "correlation"])
+
+    return price_changes(left, right, config).groupBy("clock", "market").applyInPandas(
+        correlate, "clock string, left_symbol string, regime string, offset_ms long, points long, correlation double"
     )
-    shifted = returns.select(
-        "clock",
-        F.col("market").alias("left_symbol"),
-        label_regime(ts_literal(config.start_us) + F.make_dt_interval(secs=F.col("point") * (GRID_US / 1e6)), config).alias("regime"),
-        "left_return",
-        *[F.lead("right_return", k).over(order).alias(f"_r{k}") for k in OFFSETS],
-    )
-    sums = []
-    x = F.col("left_return")
-    for k in OFFSETS:
-        y = F.col(f"_r{k}")
-        both = x.isNotNull() & y.isNotNull()
-        own, other = F.when(both, x), F.when(both, y)
-        varied = (F.min(own) != F.max(own)) & (F.min(other) != F.max(other))
-        found = F.corr(own, other)
-        found = F.when(F.abs(found) < LEAST_CORRELATION, F.lit(0.0)).otherwise(found)
-        sums.append(
-            F.struct(
-                F.lit(k * GRID_US // 1000).cast("long").alias("offset_ms"),
-                F.count_if(both).alias("points"),
-                F.when(varied, found).alias("correlation"),
-            )
-        )
-    grouped = shifted.groupBy("clock", "left_symbol", "regime").agg(F.array(*sums).alias("_offsets"))
-    return grouped.select("clock", "left_symbol", "regime", F.inline("_offsets")).where("points > 0")

@@ -232,3 +232,27 @@ def last_non_nulls(
         .withColumns({out: F.coalesce(out, name) for out, name in carried.items()})
         .drop(*carried.values(), "_is_last")
     )
+
+
+def sums_of_earlier(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    values: Mapping[str, Column],
+    slice_col: str | None,
+) -> DataFrame:
+    """Add, per entry of `values` (name -> value), the sum over all earlier rows in order; 0 for the first row."""
+    keys = list(partition_cols) + ([slice_col] if slice_col else [])
+    earlier = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(_UNBOUNDED, -1)
+    zero = F.lit(0)
+    local = df.withColumns({out: F.coalesce(F.sum(v).over(earlier), zero) for out, v in values.items()})
+    if slice_col is None:
+        return local
+    w_slices = Window.partitionBy(*partition_cols).orderBy(slice_col).rowsBetween(_UNBOUNDED, -1)
+    totals = df.groupBy(*keys).agg(*[F.sum(v).alias(f"_carry_{out}") for out, v in values.items()])
+    carry = totals.select(*keys, *[F.sum(f"_carry_{out}").over(w_slices).alias(f"_carry_{out}") for out in values])
+    return (
+        local.join(carry, on=keys, how="left")
+        .withColumns({out: F.col(out) + F.coalesce(f"_carry_{out}", zero) for out in values})
+        .drop(*[f"_carry_{out}" for out in values])
+    )

@@ -9,27 +9,26 @@ WITH ticks AS (
   SELECT clock, venue, market, sequence, value, clk FROM v
   WHERE metric = 'mid_price' AND isfinite(value) AND value > 0 AND clk IS NOT NULL
     AND epoch_us(event_time) >= 1772546400000000 AND epoch_us(event_time) < 1772549700000000
-), one AS (
-  SELECT * FROM priced
-  QUALIFY row_number() OVER (PARTITION BY clock, venue, market, clk
-                             ORDER BY sequence DESC NULLS LAST, value DESC) = 1
-), markets AS (
-  SELECT DISTINCT clock, venue, market FROM one
+), slots AS (
+  SELECT clock, venue, market, greatest(ceil((clk - 1772546400000000) / 100000)::BIGINT, 0) AS k, value
+  FROM priced
+  QUALIFY row_number() OVER (PARTITION BY clock, venue, market, k
+                             ORDER BY clk DESC, sequence DESC NULLS LAST, value DESC) = 1
 ), grid AS (
-  SELECT clock, venue, market, 1772546400000000 + k * 100000 AS t FROM markets, range(33000) AS g(k)
+  SELECT clock, venue, market, g.k FROM (SELECT DISTINCT clock, venue, market FROM slots), range(33000) AS g(k)
 ), prices AS (
-  SELECT g.clock, g.venue, g.market, g.t, o.value
-  FROM grid g ASOF LEFT JOIN one o
-    ON o.clock = g.clock AND o.venue = g.venue AND o.market = g.market AND o.clk <= g.t
-), returns AS (
-  SELECT clock, venue, market, t, ln(value / lag(value) OVER (PARTITION BY clock, venue, market ORDER BY t)) AS ret
+  SELECT clock, venue, market, k,
+         last_value(value IGNORE NULLS) OVER (PARTITION BY clock, venue, market ORDER BY k) AS value
+  FROM grid LEFT JOIN slots USING (clock, venue, market, k)
+), returns AS MATERIALIZED (
+  SELECT clock, venue, market, k, ln(value / lag(value) OVER (PARTITION BY clock, venue, market ORDER BY k)) AS ret
   FROM prices
+), shifted AS MATERIALIZED (
+  SELECT clock, market, CASE WHEN k < 18000 THEN 'calm' ELSE 'high' END AS regime, o.o AS o, k + o.o AS k, ret AS x
+  FROM returns, range(-10, 11) AS o(o) WHERE venue = 'left' AND ret IS NOT NULL
 ), pairs AS (
-  SELECT l.clock, l.market AS left_symbol, CASE WHEN l.t < 1772548200000000 THEN 'calm' ELSE 'high' END AS regime,
-         o.k * 100 AS offset_ms, l.ret AS x, r.ret AS y
-  FROM returns l, range(-10, 11) AS o(k), returns r
-  WHERE l.venue = 'left' AND r.venue = 'right' AND r.clock = l.clock AND r.market = l.market
-    AND r.t = l.t + o.k * 100000 AND l.ret IS NOT NULL AND r.ret IS NOT NULL
+  SELECT clock, market AS left_symbol, regime, o * 100 AS offset_ms, x, ret AS y
+  FROM shifted JOIN (SELECT * FROM returns WHERE venue = 'right' AND ret IS NOT NULL) USING (clock, market, k)
 )
 SELECT clock, left_symbol, regime, offset_ms, count(*) AS points,
        CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL

@@ -9,8 +9,13 @@ into the Parquet scan.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
+import pandas as pd
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs, parquet
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,20 +62,62 @@ def table_path(data_dir: str, name: str) -> str:
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise SchemaMismatchError unless every file at `path` declares `schema`.
 
-    Only Parquet footers are read, so the check costs no data scan.
+    Only Parquet footers are read.  Those of a table with several files are
+    read by the executors, so the driver makes the same few calls however
+    many files there are.
     """
     table = spark.read.parquet(path)
     files = table.inputFiles()
+    _check_fields(path, _declared(table.schema), schema)
     if len(files) < 2:
-        _check_fields(path, table.schema, schema)
         return
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-            _check_fields(file, found, schema)
+    # Spark merges the footers in parallel, which finds extra and retyped columns.
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:  # the latter if an executor found the conflict
+        raise SchemaMismatchError(f"{path}: {error}") from error
+    _check_fields(path, _declared(merged), schema)
+    # A column that only some files lack does not show in the merged schema.
+    names = schema.fieldNames()
+    listed = spark.createDataFrame([(f,) for f in files], "file string")
+    spread = listed.repartition(max(1, min(len(files) // FOOTERS_A_TASK, 10_000)))
+    lacking = spread.select("file", F.pandas_udf(_lacking(names), "string")("file").alias("missing")).where("missing <> ''")
+    wrong = lacking.first()
+    if wrong is not None:
+        raise SchemaMismatchError(f"{wrong.file}: missing columns {wrong.missing}")
+
+
+# Footers that one task reads.
+FOOTERS_A_TASK = 200
+
+
+def _lacking(names: list[str]) -> Callable[[pd.Series], pd.Series]:
+    """A function giving the columns that each Parquet file lacks.
+
+    A store that only Spark can open gives none; there, a column that some
+    files lack reads as NULL.
+    """
+
+    def lacking(files: pd.Series) -> pd.Series:
+        found = []
+        for uri in files:
+            try:
+                filesystem, file = fs.FileSystem.from_uri(uri)
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+                found.append("")
+                continue
+            declared = set(parquet.read_schema(file, filesystem=filesystem).names)
+            found.append(", ".join(n for n in names if n not in declared))
+        return pd.Series(found, dtype=object)
+
+    return lacking
+
+
+def _declared(schema: T.StructType) -> dict[str, T.DataType]:
+    return {f.name: f.dataType for f in schema.fields}
 
 
-def _check_fields(path: str, declared: T.StructType, schema: T.StructType) -> None:
-    found = {f.name: f.dataType for f in declared.fields}
+def _check_fields(path: str, found: dict[str, T.DataType], schema: T.StructType) -> None:
     problems = []
     for field in schema.fields:
         if field.name not in found:

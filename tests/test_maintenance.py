@@ -66,6 +66,25 @@ def test_mismatched_file_is_rejected(spark, tmp_path):
     assert TICK_SCHEMA.fieldNames()[0] == "event_time"
 
 
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda df: df.drop("sequence"),
+        lambda df: df.withColumn("sequence", F.col("sequence").cast("string")),
+        lambda df: df.withColumn("note", F.lit("x")),
+    ],
+    ids=["missing", "retyped", "extra"],
+)
+def test_one_wrong_file_among_many_is_rejected(spark, tmp_path, sf0001, change):
+    good = right_ticks(spark, sf0001)
+    path = str(tmp_path / "ticks.parquet")
+    good.repartition(5).write.parquet(path)
+    assert read_ticks(spark, path).count() == good.count()
+    change(good.limit(1)).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        read_ticks(spark, path)
+
+
 def test_backfilled_slices_equal_a_full_run(spark, sf001):
     left, right = left_ticks(spark, sf001), right_ticks(spark, sf001)
     full = pairs(left, right, RECEPTION, SHORT)
