@@ -104,7 +104,7 @@ def ids_checksums(members: DataFrame) -> DataFrame:
 
 def distinct_paths(paths: DataFrame) -> DataFrame:
     """One row per distinct path: its conversations counted, the smallest, and their checksum."""
-    members = paths.withColumn("end", F.coalesce(F.element_at("path", -1), F.lit(b"")))
+    members = paths.withColumn("end", F.coalesce(F.try_element_at("path", F.lit(-1)), F.lit(b"")))
     merged = members.groupBy("end").agg(
         F.first("path").alias("path"),
         F.first("lengths").alias("lengths"),

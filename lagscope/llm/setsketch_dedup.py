@@ -216,7 +216,8 @@ def similar_documents(
     hashes = F.pandas_udf(
         lambda texts: pd.Series([shingle_hashes(t, shingle).tobytes() for t in texts], dtype=object), "binary"
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups, "node")
+    # Joined by sorting at every size: the groups grow with the documents.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(groups.hint("merge"), "node")
     full = stored(texts.select("root", "node", hashes("text").alias("hashes")).where("length(hashes) > 0"), "setsketch-full")
     tasks = meetings(full, "root", "node", F.length("hashes") / 8, HASHES_A_TASK).select("task", "node", "hashes")
 

@@ -1,13 +1,11 @@
 """Document probability under a subword model, over all segmentations.
 
 The vocabulary is that of an existing subword tokenizer; the distinct words of
-the training documents give each piece its probability.  A word's probability
-is the sum over every way to build it from pieces, found by a forward
-recursion in log space along the word's lattice.  A word seen in training is
-also a unit of its own, spanning the lattice: all such units share the part
-N / (N + V) of the probability (N tokens, V distinct ones), which leaves to the
-pieces what new words need.  Pieces never cross words, so a document's log
-probability is the sum over its words and the end of the text.
+the training documents give each piece its probability.  A word's probability,
+seen in training or not, is the sum over every way to build it from pieces,
+found by a forward recursion in log space along the word's lattice.  Pieces
+never cross words, so a document's log probability is the sum over its words and
+the end of the text.
 
 Words are counted over all training documents.  Each distinct word passes
 through its lattice once.  Documents then look their words up: those that make
@@ -83,7 +81,7 @@ def word_counts(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def piece_counts(words: DataFrame, vocabulary: bytes) -> np.ndarray:
-    """In how many places the distinct training words use each piece."""
+    """How often the training documents use each piece."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
@@ -91,7 +89,8 @@ def piece_counts(words: DataFrame, vocabulary: bytes) -> np.ndarray:
         for pdf in batches:
             ids = tokenizer.encode(pdf["word"].tolist(), num_threads=1)
             flat = np.fromiter((i for row in ids for i in row), np.int64)
-            totals += np.bincount(flat, minlength=len(totals))
+            times = np.repeat(pdf["count"].to_numpy(float), [len(row) for row in ids])
+            totals += np.bincount(flat, times, len(totals))
         used = np.flatnonzero(totals)
         if len(used):
             yield pd.DataFrame({"piece": used, "count": totals[used]})
@@ -145,7 +144,7 @@ def _words_left(rows: list[int], keys: list[int], times: list[int]) -> pd.DataFr
     return pd.DataFrame(left | {"known": 0, "base": 0.0, "lattice": 0.0}, columns=PARTS)
 
 
-def scored_words(words: DataFrame, model: SubwordModel, total: int, distinct: int) -> DataFrame:
+def scored_words(words: DataFrame, model: SubwordModel, total: int, distinct: int, texts: int) -> DataFrame:
     """key, word, count, base (log10 word frequency) and lattice (log10 of all ways to build it)."""
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -156,9 +155,9 @@ def scored_words(words: DataFrame, model: SubwordModel, total: int, distinct: in
 
     found = words.withColumn("s", F.pandas_udf(score, "key long, lattice double")("word"))
     frequency = F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1)))
-    units = max(total + distinct, 1)
-    built = F.col("s.lattice") + math.log10(max(distinct, 1) / units)
-    lattice = F.when(F.col("count") > 0, F.log10(F.col("count") / units + F.pow(F.lit(10.0), built))).otherwise(built)
+    # A token is a word with this probability, and else the end of the text.
+    goes_on = math.log10((total - texts + 0.5) / (total + 1))
+    lattice = F.col("s.lattice") + goes_on
     return found.select("s.key", "word", "count", frequency.alias("base"), lattice.alias("lattice"))
 
 
@@ -178,13 +177,13 @@ def score_texts(
     total, distinct = words.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
     total, distinct = (total or 0) + texts, distinct + (texts > 0)
     model = SubwordModel(vocabulary, piece_counts(words, vocabulary))
-    table = stored(scored_words(words, model, total, distinct), "lm-scores")
+    table = stored(scored_words(words, model, total, distinct, texts), "lm-scores")
 
     frequent = table.where(F.col("count") >= max(1, frequent_share * total))
     lookup = {r.word.encode(): (r.base, r.lattice) for r in frequent.select("word", "base", "lattice").toLocalIterator()}
     shared = spark.sparkContext.broadcast(lookup)
     base_end = math.log10((texts + 0.5) / (total + 0.5 * (distinct + 1)))
-    end = base_end, math.log10(max(texts, 1) / max(total + distinct, 1)), int(texts > 0)
+    end = base_end, math.log10((texts + 0.5) / (total + 1)), int(texts > 0)
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row of sums per document, and one row per word left to join."""

@@ -19,18 +19,21 @@ Rows are never merged: repeated ids and texts each get their own result.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from lagscope.llm.byte_bpe import SPLIT
 from lagscope.llm.common import read_table, stored
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -54,7 +57,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class Side:
-    """Token ids of one tokenizer, the bytes of each token, and how ids are written in groups."""
+    """Token ids of one tokenizer, and the bytes of each token."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
@@ -65,20 +68,30 @@ class Side:
 
 
 class ByteSide(Side):
-    """A byte-level BPE tokenizer; special tokens inside texts are plain text."""
+    """A byte-level BPE tokenizer; special tokens inside texts are plain text.
+
+    Its file numbers the tokens in the order of their merges, so the ids serve
+    as ranks.
+    """
 
     def __init__(self, file: str):
-        self.tokenizer = Tokenizer.from_str(file)
-        self.tokenizer.encode_special_tokens = True
+        model = json.loads(file)
+        special = {token["id"] for token in model["added_tokens"]}
         letters = byte_letters()
-        entries = self.tokenizer.get_vocab()
-        tokens = [b""] * (max(entries.values(), default=-1) + 1)
-        for entry, i in entries.items():
-            tokens[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
+        ids = {
+            bytes(map(letters.__getitem__, entry)): i for entry, i in model["model"]["vocab"].items() if i not in special
+        }
+        tokens = [b""] * (max(ids.values(), default=-1) + 1)
+        for token, i in ids.items():
+            tokens[i] = token
         super().__init__(tokens)
+        self.tokenizer = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+        return self.tokenizer.encode_ordinary(" " + text)
+
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return self.tokenizer.decode_bytes(ids) == text
 
 
 class PieceSide(Side):
@@ -98,48 +111,54 @@ class PieceSide(Side):
         return self.tokenizer.encode(text)
 
 
-class Aligner:
-    """Aligns the tokens of two tokenizers over one text."""
+class Alignment:
+    """Tokens of both sides (a and b) over the same bytes."""
 
-    def __init__(self, a: Side, b: Side):
+    def __init__(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray):
         self.a, self.b = a, b
-        # An id with what separates it from the one before, by separator and id.
-        ids = [str(i).encode() for i in range(max(len(a.tokens), len(b.tokens)))]
-        self.written = [mark + i for mark in (b",", b"|", b";") for i in ids]
-        self.ids = len(ids)
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both sides, their end offsets, and the ends that both share."""
-        if text:
-            a, b = self.a.encode(text), self.b.encode(text)
-            data = b" " + text.encode()
-            if self.a.spells(a, data) and self.b.spells(b, data):
-                a, b = np.array(a, np.int64), np.array(b, np.int64)
-                ends_a, ends_b = self.a.sizes[a].cumsum(), self.b.sizes[b].cumsum()
-                return a, b, ends_a, ends_b, np.intersect1d(ends_a, ends_b, assume_unique=True)
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none
-
-    def written_groups(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, shared) -> bytes:
+        size = int(ends_a[-1]) + 1 if len(a) else 0
+        at_a, at_b = np.zeros(size, bool), np.zeros(size, bool)
+        at_a[ends_a] = True
+        at_b[ends_b] = True
+        # Whether a group ends with the token, by side.
+        self.last_a, self.last_b = at_b[ends_a], at_a[ends_b]
+        self.n_groups = int(self.last_a.sum())
+        # Each stretch between neighbouring ends belongs to one token of either
+        # side, and every link has exactly one stretch.
+        ends = np.flatnonzero(at_a | at_b)
+        closes_a, closes_b = at_a[ends], at_b[ends]
+        self.links = a[closes_a.cumsum() - closes_a] << 32 | b[closes_b.cumsum() - closes_b]
+
+    def written_groups(self, digits: np.ndarray) -> bytes:
         """The groups as text: ids of a and b, `a1,a2|b1;a3|b2`."""
-        group = np.concatenate([np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)])
-        side = np.repeat([0, 1], [len(a), len(b)])
-        order = np.argsort(2 * group + side, kind="stable")
-        place = (2 * group + side)[order]
-        step = np.diff(place, prepend=-1)
-        mark = np.where(step == 0, 0, np.where(place % 2, 1, 2))
-        ids = np.concatenate([a, b])[order] + mark * self.ids
-        return b"".join(map(self.written.__getitem__, ids.tolist()))[1:]
-
-
-def linked_pairs(a, b, ends_a, ends_b) -> np.ndarray:
-    """One number, a's id and b's id side by side, for every link.
-
-    Each stretch between two neighbouring token ends belongs to one token of
-    either side, and every link has exactly one stretch.
-    """
-    ends = np.union1d(ends_a, ends_b)
-    return a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        counts_a = np.diff(np.flatnonzero(self.last_a), prepend=-1)
+        counts_b = np.diff(np.flatnonzero(self.last_b), prepend=-1)
+        first_a = np.cumsum(counts_a + counts_b) - counts_a - counts_b
+        first_b = first_a + counts_a
+        is_b = np.repeat(np.tile([False, True], self.n_groups), np.column_stack([counts_a, counts_b]).ravel())
+        ids = np.empty(len(is_b), np.int64)
+        ids[~is_b], ids[is_b] = self.a, self.b
+        letters = digits[ids]
+        letters[first_a, 0] = ord(";")
+        letters[first_b, 0] = ord("|")
+        return letters[letters != 0].tobytes()[1:]
+
+
+def written_ids(count: int) -> np.ndarray:
+    """A row for every id: a comma, its decimal digits, and zeros where there is no digit."""
+    width = len(str(count)) + 1
+    return np.frombuffer(b"".join(f",{i}".encode().ljust(width, b"\0") for i in range(count)), np.uint8).reshape(-1, width)
+
+
+def align(text: str | None, a: Side, b: Side) -> Alignment:
+    """The alignment of one text; without tokens if a side does not spell the text."""
+    if text:
+        ids_a, ids_b = a.encode(text), b.encode(text)
+        data = b" " + text.encode()
+        if a.spells(ids_a, data) and b.spells(ids_b, data):
+            found = np.frombuffer(array("q", ids_a), np.int64), np.frombuffer(array("q", ids_b), np.int64)
+            return Alignment(*found, a.sizes[found[0]].cumsum(), b.sizes[found[1]].cumsum())
+    return Alignment(*[np.zeros(0, np.int64)] * 4)
 
 
 def bitmap(documents: np.ndarray) -> bytes:
@@ -203,8 +222,8 @@ def alignment_index(docs: DataFrame, byte_file: str, piece_file: str, block_link
     ]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        aligner = Aligner(ByteSide(files.value[0]), PieceSide(files.value[1]))
+        a, b = ByteSide(files.value[0]), PieceSide(files.value[1])
+        digits = written_ids(max(len(a.tokens), len(b.tokens)))
         rows: dict[str, list] = {name: [] for name in ["block", "doc_id", *COUNTS, "groups_sha256"]}
         links: list[np.ndarray] = []
 
@@ -228,14 +247,13 @@ def alignment_index(docs: DataFrame, byte_file: str, piece_file: str, block_link
                               pa.string(), *[pa.int64()] * 3, pa.binary()]
             for row, doc_id, text in zip(*batch.columns):
                 block = row.as_py() if block is None else block
-                found = aligner.align(text.as_py())
-                links.append(linked_pairs(*found[:4]))
-                a, b, shared = found[0], found[1], found[4]
+                found = align(text.as_py(), a, b)
+                links.append(found.links)
                 rows["block"].append(block)
                 rows["doc_id"].append(doc_id.as_py())
-                for name, value in zip(COUNTS, (a, b, shared, links[-1])):
-                    rows[name].append(len(value))
-                digest = hashlib.sha256(aligner.written_groups(*found)).hexdigest() if len(a) else ""
+                for name, value in zip(COUNTS, (len(found.a), len(found.b), found.n_groups, len(found.links))):
+                    rows[name].append(value)
+                digest = hashlib.sha256(found.written_groups(digits)).hexdigest() if found.n_groups else ""
                 rows["groups_sha256"].append(digest)
                 size += len(links[-1])
                 if size >= block_links or len(links) == BLOCK_DOCUMENTS:

@@ -39,7 +39,10 @@ EDGES = QUOTE_MARKS + "'`.,;:!?()[]{}<>#*$%&|_-~+=/\\@^…"
 REPORTING = frozenset(
     "said says wrote writes called quoted sagte schrieb zitierte dit écrit cité dijo escribió citó".split()
 )
-CONTEXT_WORDS = 6
+# What ends a quotation, by the mark that opens it.
+CLOSING = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": "’"}
+LONGEST_QUOTATION = 60
+SENTENCE_ENDS = (".", "!", "?", "…")
 MEMO_SIZE = 400_000
 N_FEATURES = 5
 
@@ -57,16 +60,35 @@ def normalised(word: str) -> str:
     return word.strip(EDGES)
 
 
-def is_quoted(words: list[str], at: int) -> bool:
-    """Whether the word at `at` stands in quotation marks or reported speech."""
-    before = words[max(0, at - CONTEXT_WORDS) : at]
-    after = words[at + 1 : at + 1 + CONTEXT_WORDS]
-    word = words[at]
-    opened = word[0] in QUOTE_MARKS or any(w[0] in QUOTE_MARKS for w in before)
-    closed = any(q in word[1:] for q in QUOTE_MARKS) or any(
-        q in w[1:] for w in after for q in QUOTE_MARKS
-    )
-    return (opened and closed) or any(normalised(w) in REPORTING for w in before[-2:])
+def quotations(words: list[str]) -> list[bool]:
+    """For every word, whether it stands between an opening mark and that mark's own end.
+
+    Marks open at the start of a word and close at its end, so an apostrophe
+    inside a word does neither.  A quotation that is not closed within
+    LONGEST_QUOTATION words is none.
+    """
+    quoted = [False] * len(words)
+    closing, start = "", 0
+    for at, word in enumerate(words):
+        if closing and at - start >= LONGEST_QUOTATION:
+            closing = ""
+        if not closing and word[0] in CLOSING:
+            closing, start = CLOSING[word[0]], at
+            word = word[1:]
+        if closing and any(mark in closing for mark in word[len(word.rstrip(EDGES)) :]):
+            quoted[start : at + 1] = [True] * (at + 1 - start)
+            closing = ""
+    return quoted
+
+
+def is_reported(words: list[str], at: int) -> bool:
+    """Whether one of the two words before, in the same sentence, is a reporting verb."""
+    for word in reversed(words[max(0, at - 2) : at]):
+        if word.rstrip(QUOTE_MARKS + ")]")[-1:] in SENTENCE_ENDS:
+            return False
+        if normalised(word) in REPORTING:
+            return True
+    return False
 
 
 class Scorer:
@@ -101,9 +123,10 @@ class Scorer:
                 hits[word] = found
         abusive = quoted = 0.0
         if hits:
+            between = quotations(words)
             for at, word in enumerate(words):
                 if word in hits:
-                    if is_quoted(words, at):
+                    if between[at] or is_reported(words, at):
                         quoted += hits[word]
                     else:
                         abusive += hits[word]

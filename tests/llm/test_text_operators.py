@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import random
@@ -12,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 
 from lagscope.llm import (
@@ -95,9 +97,23 @@ def test_toxicity_learns_terms_and_finds_misspellings(spark):
     assert toxicity.drop_toxic(docs, unlabelled).count() == docs.count()
 
 
-def test_quoted_terms_are_told_apart():
-    assert toxicity.is_quoted('he said "you clown" again'.split(), 3)
-    assert not toxicity.is_quoted("you are a clown again".split(), 3)
+@pytest.mark.parametrize(
+    "text, quoted",
+    [  # made-up sentences
+        ('he wrote "you clown" again', True),
+        ("she said clown to him", True),
+        ("« quel clown »".replace("« ", "«").replace(" »", "»"), True),
+        ("you are a clown again", False),
+        ('"Hello" you clown "bye"', False),
+        ("“Hi” you clown don’t go", False),
+        ("he said no. clown", False),
+        ('"never closed clown', False),
+    ],
+)
+def test_quoted_terms_are_told_apart(text, quoted):
+    words = text.split()
+    at = next(k for k, word in enumerate(words) if "clown" in word)
+    assert (toxicity.quotations(words)[at] or toxicity.is_reported(words, at)) == quoted
 
 
 @pytest.mark.parametrize("block_bytes", [10**6, 60])
@@ -272,8 +288,33 @@ def test_language_model_counts(spark, share):
     counts = Counter(w for k, words in enumerate(tokens) if k % 5 != 1 for w in words)
     total = sum(counts.values())
     assert len(rows) == len(texts)
+
+    # The score sums all segmentations of every word, seen in training or not.
+    with open(model_file, "rb") as file:
+        vocabulary = file.read()
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    used = np.zeros(pieces.get_piece_size())
+    for word, count in counts.items():
+        for piece in pieces.encode(word) if word else []:
+            used[piece] += count
+    model = subword_lm.SubwordModel(vocabulary, used)
+    ends = counts[None]
+
+    @functools.cache
+    def ways(text):
+        if not text:
+            return 1.0
+        starts = (text[:size] for size in range(1, len(text) + 1))
+        total_ways = sum(np.exp(model.pieces[p]) * ways(text[len(p) :]) for p in starts if p in model.pieces)
+        if text[0] not in model.pieces:
+            total_ways += np.exp(sum(model.bytes[b] for b in text[0].encode())) * ways(text[1:])
+        return total_ways
+
     for row in rows:
         words = tokens[row.doc_id]
+        if all(w is None or len(w) < 20 for w in words):
+            lattice = sum(np.log10(ways("▁" + w) * (total - ends + 0.5) / (total + 1)) for w in words if w)
+            assert row.score == pytest.approx(lattice + np.log10((ends + 0.5) / (total + 1)))
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
         assert (row.n_tokens, row.train_tokens) == (len(words), total)
         assert row.n_known == sum(counts[w] > 0 for w in words)
@@ -320,3 +361,12 @@ def test_widespread_lines_of_any_length_stay_once(spark):
     assert found == {0: texts[0]} | {k: f"第{k}篇\n\n " for k in range(1, 4)}
     spared = line_dedup.remove_widespread_lines(docs, min_words=2)
     assert {r.doc_id: r.text for r in spared.collect()}[1] == texts[1].removesuffix("\nRead more")
+
+
+def test_repeated_ids_and_outer_white_space(spark):
+    # Made up: two texts under one id, and a footer with different white space.
+    texts = ["a\nfoot", "UNIQUE LINE\nb", "c\nfoot\r", "d\n\tfoot ", "foot\ne"]
+    rows = [(ident, text, f"site {k}") for k, (ident, text) in enumerate(zip([1, 1, 2, None, 4], texts))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.text for r in line_dedup.remove_widespread_lines(docs).collect()}
+    assert found == {"a\nfoot", "UNIQUE LINE\nb", "c", "d", "e"}
