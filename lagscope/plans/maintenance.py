@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 
 from lagscope.config import DEFAULT_CONFIG, AnalysisConfig
 from lagscope.operators.asof import PAIR_CLUSTER, RECEPTION, asof_pairs, chunk_of, pair_schema, pairing_rows
+from lagscope.operators.clean_ticks import clean_ticks
 from lagscope.operators.merge import merge_timing
-from lagscope.operators.timing import TIMING_CLUSTER, stream_timing
+from lagscope.operators.timing import STREAM_KEYS, TIMING_CLUSTER, stream_timing
 from lagscope.operators.validation import ingest_report, tag_rows
 from lagscope.plans.inputs import LEFT_TABLE, RIGHT_TABLE, left_ticks, right_ticks, store_for
-from lagscope.sources.store import REPLACE, TableStore
+from lagscope.sources.store import REPLACE, REWRITE, TableStore
 from lagscope.sources.ticks import in_time_range, read_ticks, table_path
 
 
@@ -38,6 +39,17 @@ def write_hourly_clustered(
     )
 
 
+def clean_tick_store(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store every message of both venues once, by event hour, sorted by stream.
+
+    Another run with the same store takes the place of the whole table, so an
+    hour whose messages turn out to be copies does not stay.
+    """
+    ticks = left_ticks(spark, data_dir).unionByName(right_ticks(spark, data_dir))
+    store = store_for(spark, store, "clean-ticks")
+    return store.save(clean_ticks(ticks), "clean_ticks", STREAM_KEYS, mode=REWRITE, by_range=True)
+
+
 def tick_ingest_validation(
     spark: SparkSession,
     data_dir: str,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagscope.config import DEFAULT_CONFIG, AnalysisConfig
+from lagscope.operators import clock_effects, order_inversions
 from lagscope.operators import market_state as market
-from lagscope.operators import order_inversions
+from lagscope.operators.asof import EXTRACTION, RECEPTION, pairing_rows
 from lagscope.plans.inputs import left_ticks, right_ticks, store_for
 from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
@@ -40,3 +42,28 @@ def venue_order_inversions(
     tables = AnalysisTables(spark, data_dir, config, store)
     tables.build("left_timing", "right_timing")
     return order_inversions.venue_order_inversions(tables.left_timing, tables.right_timing, config)
+
+
+def lag_corrected_pairing(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
+) -> DataFrame:
+    """Whether taking off the usual lag restores the pairs of the reception clock, per market and regime."""
+    left = pairing_rows(left_ticks(spark, data_dir), config)
+    numbered = left.withColumn(clock_effects.ROW_ID, F.monotonically_increasing_id())
+    path = store_for(spark, store, "clock-effects").path("left_prices")
+    # Stored, as a number computed again after a failure could fall on another row.
+    numbered.write.mode("overwrite").parquet(path)
+    left = spark.read.schema(numbered.schema).parquet(path)
+    return clock_effects.lag_corrected_pairing(left, pairing_rows(right_ticks(spark, data_dir), config), config)
+
+
+def signal_outcome_by_clock(
+    spark: SparkSession, data_dir: str, config: AnalysisConfig = DEFAULT_CONFIG, store: TableStore | None = None
+) -> DataFrame:
+    """Whether the price gap between the venues foretells the right venue's next move, on each clock."""
+    tables = AnalysisTables(spark, data_dir, config, store)
+    tables.build("pairs_re", "pairs_ext")
+    by_reception = clock_effects.signal_outcomes(tables.pairs_re, tables.right_ticks, RECEPTION, config)
+    return by_reception.unionByName(
+        clock_effects.signal_outcomes(tables.pairs_ext, tables.right_ticks, EXTRACTION, config)
+    )

@@ -21,6 +21,7 @@ HOUR_COLUMN = "event_hour"
 
 APPEND = "append"
 REPLACE = "replace"
+REWRITE = "rewrite"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -79,11 +80,12 @@ def write_hourly_clustered(
     than it needs.  That pays for tables that are kept and read often.
 
     mode 'append' adds rows; mode 'replace' overwrites only the partitions
-    present in `df` and leaves the others untouched.  sub_partitions are
+    present in `df` and leaves the others untouched; mode 'rewrite' puts `df`
+    in the place of the whole table.  sub_partitions are
     existing columns that partition each hour further (for instance a
     minute or a pairing chunk), so that replace can target part of an hour.
     """
-    if mode not in (APPEND, REPLACE):
+    if mode not in (APPEND, REPLACE, REWRITE):
         raise ValueError(f"unknown write mode {mode!r}")
     parts = [HOUR_COLUMN] + list(sub_partitions)
     keys = [F.col(c) for c in parts] + [F.col(c) for c in cluster_by]
@@ -91,7 +93,7 @@ def write_hourly_clustered(
     if by_range:
         out = out.repartitionByRange(*keys, F.col(time_col))
     out = out.sortWithinPartitions(*keys)
-    writer = out.write.partitionBy(*parts).option("partitionOverwriteMode", "dynamic")
+    writer = out.write.partitionBy(*parts).option("partitionOverwriteMode", "static" if mode == REWRITE else "dynamic")
     writer.mode("append" if mode == APPEND else "overwrite").parquet(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.functions.columns import clamped_lag, minute_bucket, strip_dashes
+from lagscope.operators import silences
 from lagscope.operators.asof import PAIR_CLUSTER, RECEPTION, asof_pairs, chunk_of, pair_schema
 from lagscope.operators.episodes import EPISODE_CLUSTER, EPISODE_SCHEMA, collapse_runs, episode_messages
 from lagscope.operators.timing import STREAM_KEYS, TIMING_CLUSTER, TIMING_SCHEMA, classify_transitions, timing_input
@@ -263,3 +264,54 @@ def live_pairs(
     )
     _run(stream, fn, checkpoint)
     return output.load().drop(PAIR_CHUNK)
+
+
+RECEPTION_SCHEMA = T.StructType([f for f in TICK_SCHEMA.fields if f.name in ("event_time", *STREAM_KEYS)])
+ALERT_TABLE = "silence_alerts"
+
+
+def live_silence_alerts(
+    spark: SparkSession,
+    right_folder: str,
+    cadence: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    config: AnalysisConfig = DEFAULT_CONFIG,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Streams silent far longer than their usual gap, also while the silence lasts.
+
+    Each batch stores the alerts as they stand at the latest reception seen, in
+    partition batch_id of ALERT_TABLE.  A late message splits the silence that it
+    falls into, so the next batch no longer lists a disproved alert.  The result
+    is the state at the end of the hour.
+    """
+    limits = silences.silence_limits(cadence, config)
+    seen = SeenRows(store, "seen_receptions", RECEPTION_SCHEMA)
+    gaps_schema = _with_partition(silences.GAP_SCHEMA, MINUTE_OF_HOUR)
+    gaps = MaintainedTable(store, "silences_by_minute", gaps_schema, MINUTE_OF_HOUR, STREAM_KEYS)
+
+    def receptions(batch: DataFrame) -> DataFrame:
+        rows = batch.where(in_time_range(config.start_us, config.end_us))
+        return rows.select(*STREAM_KEYS, F.timestamp_micros("reception_time_micro").alias("event_time")).distinct()
+
+    update = maintain(
+        seen,
+        receptions,
+        _minutes,
+        lambda touched: touched.select("event_time"),
+        lambda rows, touched: _in_minute_partitions(silences.silences_by_minute(rows, limits, config)),
+        gaps,
+    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        if batch.where(in_time_range(config.start_us, config.end_us)).isEmpty():
+            return
+        current = gaps.load()
+        latest = current.agg(F.max("end_micro")).first()[0]
+        alerts = silences.silence_alerts(current, limits, min(latest, config.end_us))
+        alerts.write.mode("overwrite").parquet(f"{store.path(ALERT_TABLE)}/batch_id={batch_id}")
+
+    _run(tick_stream(spark, right_folder, files_per_batch), run, checkpoint)
+    return silences.silence_alerts(gaps.load(), limits, config.end_us)
