@@ -9,18 +9,23 @@ WITH p AS (
 ), m AS (
   SELECT exchange, symbol, metric, count(*) AS messages, avg(x) AS mx, min(x) AS x_first, min(y) AS y_least
   FROM p GROUP BY ALL
-), low AS (SELECT exchange, symbol, metric, x, min(y) AS y FROM p GROUP BY ALL),
-e AS (
+), low AS (
+  -- Only a point lower than all before it, or than all after it, can carry the floor.
+  SELECT exchange, symbol, metric, x, y FROM p
+  QUALIFY y <= min(y) OVER (PARTITION BY exchange, symbol, metric ORDER BY x)
+       OR y <= min(y) OVER (PARTITION BY exchange, symbol, metric ORDER BY x DESC)
+), e AS (
   -- Of all lines from a point before the mean time to one after it, the floor is the lowest there.
-  SELECT a.exchange, a.symbol, a.metric, a.x AS x0, a.y AS y0, (b.y - a.y) / (b.x - a.x) AS slope,
-         row_number() OVER (PARTITION BY a.exchange, a.symbol, a.metric
-                            ORDER BY a.y + (b.y - a.y) / (b.x - a.x) * (mx - a.x), b.x - a.x DESC) AS k
+  SELECT a.exchange, a.symbol, a.metric,
+         arg_min({'x0': a.x, 'y0': a.y, 'slope': (b.y - a.y) / (b.x - a.x)},
+                 a.y + (b.y - a.y) / (b.x - a.x) * (mx - a.x)) AS line
   FROM low a JOIN m USING (exchange, symbol, metric)
              JOIN low b ON (b.exchange, b.symbol, b.metric) = (a.exchange, a.symbol, a.metric)
   WHERE a.x <= mx AND b.x > mx
+  GROUP BY ALL
 ), f AS (
-  SELECT m.*, coalesce(x0, x_first) AS x0, coalesce(y0, y_least) AS y0, coalesce(slope, 0) AS slope
-  FROM m LEFT JOIN (SELECT * FROM e WHERE k = 1) USING (exchange, symbol, metric)
+  SELECT m.*, coalesce(line.x0, x_first) AS x0, coalesce(line.y0, y_least) AS y0, coalesce(line.slope, 0) AS slope
+  FROM m LEFT JOIN e USING (exchange, symbol, metric)
 ), d AS (
   SELECT exchange, symbol, metric, messages, slope, y0 + slope * (x_first - x0) AS floor_y,
          y - (y0 + slope * (x - x0)) AS delay

@@ -18,8 +18,9 @@ WITH raw AS (
                                   {'clock': 'corrected', 'at': corrected, 'other': re}], recursive := true)) AS k
 ), p AS (
   SELECT l.id, l.symbol AS left_symbol, l.et, l.clock, r.value
-  FROM v l JOIN v r ON r.market = l.symbol AND r.clock = l.clock AND r.at <= l.at AND r.chunk IN (l.chunk - 1, l.chunk)
-  WHERE l.side = 'left' AND r.side = 'right'
+  FROM (SELECT * FROM v WHERE side = 'left') l
+  JOIN (SELECT *, unnest([chunk, chunk + 1]) AS seen_in FROM v WHERE side = 'right') r
+    ON r.market = l.symbol AND r.clock = l.clock AND r.seen_in = l.chunk AND r.at <= l.at
   QUALIFY row_number() OVER (PARTITION BY l.id, l.clock
                              ORDER BY r.at DESC, r.sequence DESC NULLS LAST, r.other DESC NULLS LAST,
                                       r.value DESC NULLS LAST) = 1

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from lagscope.config import DEFAULT_CONFIG
 from lagscope.operators import reports as rp
 from lagscope.operators.asof import RECEPTION, pairs
 from lagscope.operators.episodes import collapse_runs, episode_messages
 from lagscope.operators.timing import stream_timing
-from lagscope.plans.inputs import left_ticks, right_ticks
+from lagscope.plans.inputs import cadence_limits, left_ticks, right_ticks
 from lagscope.sources.store import TableStore, storage_root
+from lagscope.sources.ticks import CADENCE_SCHEMA, TICK_SCHEMA
 from lagscope.streaming import jobs
+from tests.helpers import assert_same_rows, duck, load_sql
 
 PARTS = 4
 
@@ -116,6 +120,36 @@ def test_live_pairs(spark, sf0001, parted):
     assert rows(result) == rows(expected)
 
 
+def test_live_silence_alerts_survive_restart(spark, sf0001, parted):
+    base, store_dir, ckpt = staged_folders(spark, "silences")
+    src, store, cadence = f"{base}/right", TableStore(spark, store_dir), cadence_limits(spark, sf0001)
+    feed(spark, parted["right"], src, 2)
+    jobs.live_silence_alerts(spark, src, cadence, store, ckpt)
+    spark.read.parquet(*parted["right"][2:]).coalesce(1).write.mode("append").parquet(src)
+    result = jobs.live_silence_alerts(spark, src, cadence, store, ckpt)
+    assert_same_rows(result, duck(sf0001), load_sql("silent_stream_alerts"))
+
+
+def test_silence_is_reported_while_it_lasts_and_withdrawn(spark):
+    base, store_dir, ckpt = staged_folders(spark, "silence")
+    store, start = TableStore(spark, store_dir), DEFAULT_CONFIG.start_us
+    # Made-up messages: A falls silent while B goes on; then a late message of A turns up.
+    usual = [(s, "mid_price", "calm", 1_000_000.0, None) for s in "AB"]
+    cadence = spark.createDataFrame(usual, CADENCE_SCHEMA)
+
+    def alerts_after(batch, *messages):
+        at = datetime.fromtimestamp(start // 1_000_000, timezone.utc)
+        rows = [(at, "X", symbol, "mid_price", 1.0, 1, start + second * 1_000_000, None, None) for symbol, second in messages]
+        spark.createDataFrame(rows, TICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/ticks")
+        jobs.live_silence_alerts(spark, f"{base}/ticks", cadence, store, ckpt)
+        alerts = spark.read.parquet(f"{store.path(jobs.ALERT_TABLE)}/batch_id={batch}").collect()
+        return {(r.symbol, (r.silence_start_micro - start) // 1_000_000, r.silence_end_micro) for r in alerts}
+
+    assert alerts_after(0, ("A", 0), ("B", 2), ("B", 11)) == {("A", 0, None)}
+    assert alerts_after(1, ("A", 6)) == set()
+    assert alerts_after(2, ("B", 20)) == {("A", 6, None)}
+
+
 LIVE = {
     "right_stream_timing": lambda spark, base, store, ckpt: jobs.live_stream_timing(spark, f"{base}/right", store, ckpt),
     "lag_episodes": lambda spark, base, store, ckpt: jobs.live_episodes(spark, f"{base}/right", store, ckpt),
