@@ -4,8 +4,9 @@ Every text is measured once.  Two fixed rules reject texts that are far too
 short or mostly repeat themselves.  For everything else the limits come from
 the corpus: quantile sketches of each measure per (lang, source) give an
 ordinary range, and documents outside the range of their own group go.
-Sketches merge, so small groups use the range of their whole language, at no
-further pass over the texts.
+Sketches merge, so the range of the whole language costs no further pass over
+the texts.  It is mixed into each group's own range, the less the more texts
+the group has.
 
 Null and empty texts have no words and fail the fixed rules.  Null languages
 and sources form groups of their own.
@@ -25,8 +26,8 @@ from lagscope.llm.common import read_table, stored
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SKETCH_K = 1000  # about 0.3% rank error
-# Groups with fewer texts than this take the range of their language.
-MIN_GROUP = 200
+# The range of the language counts as much as this many texts of the group.
+LANGUAGE_WEIGHT = 200
 # A limit lies this many quartile ranges beyond the quartile, plus the margin
 # that a measure always grants.
 FENCE = 4.0
@@ -104,10 +105,11 @@ def adaptive_limits(texts: DataFrame) -> DataFrame:
     )
     by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(c).alias(f"all_{c}") for c in names])
     both = sketches.join(by_language, "lang")
+    own = F.col("texts") / (F.col("texts") + LANGUAGE_WEIGHT)
+    quartile = lambda sketch, p: F.kll_sketch_get_quantile_double(sketch, F.lit(p))
     limits = []
     for c in names:
-        sketch = F.when(F.col("texts") >= MIN_GROUP, F.col(c)).otherwise(F.col(f"all_{c}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(p)) for p in (0.25, 0.75))
+        low, high = (own * quartile(c, p) + (1 - own) * quartile(f"all_{c}", p) for p in (0.25, 0.75))
         reach = FENCE * (high - low) + MARGINS.get(c, LENGTH_MARGIN)
         limits.append((high + reach).alias(f"most_{c}"))
         if c == "word_length":
