@@ -1,8 +1,8 @@
 """Grouped aggregation with quantiles that a very large group cannot overload.
 
 Spark's exact quantile merges all distinct values of a group in one task.
-That is the fastest way while groups are moderate.  When a group exceeds
-MAX_GROUP_ROWS, the quantiles are found in two passes that spread every group:
+That is the fastest way while a group has few of them, however many rows share
+them.  When a group has more than MAX_GROUP_ROWS distinct values, the quantiles are found in two passes that spread every group:
 approximate quantiles bracket the exact one, rows below the bracket are
 counted, and only the few values inside it are ranked.  Both ways give the
 value at rank ceil(p n).
@@ -64,6 +64,14 @@ def spread_quantiles(df: DataFrame, keys: Sequence[str], column: str, ps: Sequen
     return found.groupBy(*keys).agg(F.transform(in_order, lambda x: x["_value"]).alias(out))
 
 
+def _fits_one_task(df: DataFrame, keys: Sequence[str], columns: Sequence[str], limit: int) -> bool:
+    """Whether no group has more than about `limit` distinct values in one of `columns`."""
+    if largest_group(df, keys) <= limit:
+        return True
+    distinct = df.groupBy(*keys).agg(*[F.approx_count_distinct(c).alias(f"_{i}") for i, c in enumerate(columns)])
+    return max(distinct.agg(*[F.max(f"_{i}") for i in range(len(columns))]).first()) <= limit
+
+
 def aggregate_with_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -77,7 +85,7 @@ def aggregate_with_quantiles(
     `wanted` maps an output name to (column, ranks).  A group without values
     has NULL there.  exact=False gives approximate quantiles in one pass.
     """
-    if not exact or largest_group(df, keys) <= max_group_rows:
+    if not exact or _fits_one_task(df, keys, [column for column, _ in wanted.values()], max_group_rows):
         arrays = [quantiles(column, ps, exact).alias(name) for name, (column, ps) in wanted.items()]
         return df.groupBy(*keys).agg(*others, *arrays)
     out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_rows"), *others)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,11 @@ def smoothed_lag_alerts(
     )
 
 
-def measured_regime_split(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def measured_regime_split(
+    timing: DataFrame,
+    config: AnalysisConfig = DEFAULT_CONFIG,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
+) -> DataFrame:
     """The time at which each stream's lag changed its level most clearly.
 
     A split scores one for every message after it that lags more than one
@@ -63,25 +69,29 @@ def measured_regime_split(timing: DataFrame, config: AnalysisConfig = DEFAULT_CO
     split cancel out, so its score is a running sum over the messages before it
     of how many in the whole stream lag more, minus how many lag less.  Two
     running sums find all scores: one in order of lag, one in order of time.
+
+    `keep` stores a result under a name and gives it back (see
+    TableStore.keep); without it, every later step computes the earlier ones
+    again.
     """
-    times = timing.groupBy(*STREAM_KEYS, "lag_micro", micros_of("event_time").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
-    lags = timing.groupBy(*STREAM_KEYS, "lag_micro").agg(F.count(F.lit(1)).alias("_equal"))
+    lags = keep(timing.groupBy(*STREAM_KEYS, "lag_micro").agg(F.count(F.lit(1)).alias("_equal")), "lag_counts")
+    totals = lags.groupBy(*STREAM_KEYS).agg(F.sum("_equal").alias("_rows"))
     lags, slice_col = plan_slices(lags, STREAM_KEYS, "lag_micro", config.slice_target_rows)
     lags = sums_of_earlier(lags, STREAM_KEYS, ["lag_micro"], {"_less": F.col("_equal")}, slice_col)
-    totals = timing.groupBy(*STREAM_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
-    ranked = lags.select(*STREAM_KEYS, "lag_micro", "_equal", "_less")
-    balance = F.col("_n") * (F.col("_rows") - F.col("_equal") - 2 * F.col("_less"))
+    balance = F.col("_rows") - F.col("_equal") - 2 * F.col("_less")
+    balances = lags.join(totals, STREAM_KEYS).select(*STREAM_KEYS, "lag_micro", "_rows", balance.alias("_balance"))
     moments = (
-        times.join(ranked, [*STREAM_KEYS, "lag_micro"])
-        .join(totals, STREAM_KEYS)
-        .groupBy(*STREAM_KEYS, "_at", "_rows")
-        .agg(F.sum("_n").alias("_n"), F.sum(balance).alias("_balance"))
+        timing.select(*STREAM_KEYS, "lag_micro", micros_of("event_time").alias("_at"))
+        .join(keep(balances, "lag_balances"), [*STREAM_KEYS, "lag_micro"])
+        .groupBy(*STREAM_KEYS, "_at")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_balance").alias("_balance"), F.first("_rows").alias("_rows"))
     )
-    moments, slice_col = plan_slices(moments, STREAM_KEYS, "_at", config.slice_target_rows)
+    moments, slice_col = plan_slices(keep(moments, "moments"), STREAM_KEYS, "_at", config.slice_target_rows)
     sums = {"rows_before": F.col("_n"), "_score": F.col("_balance")}
     splits = sums_of_earlier(moments, STREAM_KEYS, ["_at"], sums, slice_col)
     best = F.max_by(F.struct("_at", "rows_before", "_rows", "_score"), F.struct(F.abs("_score"), -F.col("_at")))
     chosen = splits.groupBy(*STREAM_KEYS).agg(best.alias("_s")).select(*STREAM_KEYS, "_s.*").where("_score <> 0")
+    chosen = keep(chosen, "splits")
 
     sides = timing.join(chosen.select(*STREAM_KEYS, "_at"), STREAM_KEYS)
     before = micros_of("event_time") < F.col("_at")

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from lagscope.functions.quantiles import DECILES
+from lagscope.operators import grouped_quantiles
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 
 
@@ -27,3 +28,10 @@ def test_spread_equals_single_task(spark, kind):
     spread = aggregate_with_quantiles(df, ["g"], wanted, max_group_rows=0)
     assert plain.columns == spread.columns
     assert sorted(map(str, plain.collect())) == sorted(map(str, spread.collect()))
+
+
+def test_many_equal_values_need_no_spreading(spark, monkeypatch):
+    monkeypatch.delattr(grouped_quantiles, "spread_quantiles")
+    df = spark.createDataFrame(values("ties"), "g string, v long")
+    found = aggregate_with_quantiles(df.where("g = 'a'"), ["g"], {"q": ("v", [1.0])}, max_group_rows=100)
+    assert found.first().q == [5.0]
