@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,40 +12,49 @@ from lagscope.functions.columns import floor_micros
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 
 
-def arrivals_in_last_second(ticks: DataFrame) -> DataFrame:
-    """Per venue and reception time: messages received in the second that ends there.
+def arrivals_in_last_second(ticks: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Add `load` to `messages` (the ticks themselves by default).
 
-    The running count restarts every second, so no task holds more than the
-    microseconds of two.  A message counts from its reception, is there when the
-    next second starts, and leaves within it.
+    The load is the number of ticks received from the venue in the second that
+    ends with the message's reception.  A tick counts from its reception and
+    leaves one second later.  It is put into the second of either moment, so
+    each second is counted by itself, with the ticks of the second before it
+    there at its start.
     """
+    messages = ticks if messages is None else messages
     at = F.col("reception_time_micro")
-    arrived = ticks.groupBy("exchange", "reception_time_micro").agg(F.count(F.lit(1)).alias("_n"))
-    following = floor_micros(at, MICROS_PER_SECOND) + MICROS_PER_SECOND
-    change = lambda time, n, own: F.struct(time.alias("_at"), n.alias("_change"), F.lit(own).alias("_own"))
+    own = messages.dropna(subset=["exchange", "reception_time_micro"]).select("*", at.alias("_at"), F.lit(0).alias("_change"))
     changes = F.array(
-        change(at, F.col("_n"), True),
-        change(following, F.col("_n"), False),
-        change(at + MICROS_PER_SECOND, -F.col("_n"), False),
-    )
-    steps = (
-        arrived.select("exchange", F.inline(changes))
-        .groupBy("exchange", floor_micros("_at", MICROS_PER_SECOND).alias("_second"), "_at")
-        .agg(F.sum("_change").alias("_change"), F.max("_own").alias("_own"))
+        F.struct(at.alias("_at"), F.lit(1).alias("_change")),
+        F.struct((at + MICROS_PER_SECOND).alias("_at"), F.lit(-1).alias("_change")),
     )
-    so_far = Window.partitionBy("exchange", "_second").orderBy("_at")
-    counted = steps.withColumn("load", F.sum("_change").over(so_far)).where("_own")
-    return counted.select("exchange", F.col("_at").alias("reception_time_micro"), "load")
+    rows = own.unionByName(ticks.select("exchange", F.inline(changes)), allowMissingColumns=True)
+    rows = rows.withColumn("_second", floor_micros(F.col("_at"), MICROS_PER_SECOND))
+    second = Window.partitionBy("exchange", "_second").orderBy("_at")
+    whole = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = second.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    there_at_start = F.count_if(F.col("_change") < 0).over(whole)
+    counted = rows.withColumn("load", there_at_start + F.sum("_change").over(so_far)).where("_change = 0")
+    return counted.select(*messages.columns, "load")
+
 
+def lag_under_load(
+    timing: DataFrame,
+    ticks: DataFrame,
+    config: AnalysisConfig = DEFAULT_CONFIG,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
+) -> DataFrame:
+    """Lag and stalled messages by venue, regime and load, in classes that double.
 
-def lag_under_load(timing: DataFrame, ticks: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Lag and stalled messages by venue, regime and load, in classes that double."""
+    `keep` stores a result under a name and gives it back (see
+    TableStore.keep); without it, the load is counted again for each pass of
+    the quantiles.
+    """
     # The number of binary digits gives the class exactly, where a logarithm would round.
     load_from = F.expr("shiftleft(1L, length(bin(load)) - 1)")
-    rows = timing.select("exchange", "regime", "reception_time_micro", "lag_micro").join(
-        arrivals_in_last_second(ticks), ["exchange", "reception_time_micro"]
-    )
-    rows = rows.select("exchange", "regime", load_from.alias("load_from"), "lag_micro")
+    messages = timing.select("exchange", "regime", "reception_time_micro", "lag_micro")
+    rows = arrivals_in_last_second(ticks, messages).select("exchange", "regime", load_from.alias("load_from"), "lag_micro")
+    rows = keep(rows, "lag_by_load")
     found = aggregate_with_quantiles(
         rows,
         ["exchange", "regime", "load_from"],

@@ -122,3 +122,9 @@ def test_load_counts_the_second_before(spark):
     rows = spark.createDataFrame([("X", t) for t in times], "exchange string, reception_time_micro long")
     found = {r.reception_time_micro: r.load for r in arrivals_in_last_second(rows).collect()}
     assert found == {t: sum(t - 1_000_000 < other <= t for other in times) for t in times}
+
+
+def test_load_is_counted_in_one_shuffle(spark, sf0001):
+    ticks = left_ticks(spark, sf0001)
+    plan = arrivals_in_last_second(ticks, ticks.select("exchange", "reception_time_micro", "symbol"))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
