@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from lagscope.operators import sliced
 from lagscope.config import DEFAULT_CONFIG
 from lagscope.operators.asof import pairs
 from lagscope.operators.sliced import SLICE, plan_slices
@@ -67,3 +68,10 @@ def test_slicing_keeps_a_burst_in_order(spark, sf0001):
     sliced = stream_timing(ticks, replace(DEFAULT_CONFIG, slice_target_rows=4))
     plain = stream_timing(ticks, replace(DEFAULT_CONFIG, slice_target_rows=None))
     assert sliced.exceptAll(plain).count() == 0 and plain.exceptAll(sliced).count() == 0
+
+
+def test_many_small_partitions_are_dealt_to_many_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 200 AS stream", "id AS clock")
+    dealt, slice_col = sliced.plan_slices(rows, ["stream"], "clock", 10)
+    assert slice_col is None
+    assert dealt.rdd.getNumPartitions() == 100
