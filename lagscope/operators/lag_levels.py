@@ -31,6 +31,7 @@ def smoothed_lag_alerts(
     """
     lag = F.col("lag_micro").cast("double")
     weight = F.pow(F.lit(2.0), (F.col("reception_time_micro") - config.start_us) / half_life_us)
+    timing = timing.select(*STREAM_KEYS, *STALL_ORDER)
     rows, slice_col = plan_slices(timing, STREAM_KEYS, "reception_time_micro", config.slice_target_rows)
     sums = {"_w": weight, "_wx": weight * lag, "_wxx": weight * lag * lag}
     rows = sums_of_earlier(rows, STREAM_KEYS, STALL_ORDER, sums, slice_col)
