@@ -10,8 +10,8 @@ Pairing is bounded by chunks of event time: with c = floor((event_time -
 start) / chunk), a left row of chunk c sees right rows of chunks c - 1 and c,
 a reach of 30 to 60 s that is not a fixed age limit.  Chunks are cut on
 event time even when matching on the extraction clock.  Each right row is
-copied into its own chunk and the next, and the two sides are merged into
-one ordered stream per (market, chunk): a window carries the latest right
+copied into its own chunk and the next (after the shuffle, where chunks are
+small enough to share a task), and the two sides are merged into one ordered stream per (market, chunk): a window carries the latest right
 row forward, with no inequality join.  Unbounded pairing uses the market
 alone as partition.  Both are sliced by clock (see sliced.py), so a busy
 market is spread over many tasks.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.functions.columns import floor_micros, label_regime, micros_of, strip_dashes
-from lagscope.operators.sliced import last_non_null, plan_slices
+from lagscope.operators.sliced import deal, last_non_null, plan_slices
 from lagscope.sources.ticks import in_time_range
 
 RECEPTION = "reception"
@@ -35,9 +35,11 @@ PAIR_CLUSTER = ["normalized_symbol", "regime", "metric"]
 
 _SIDE = "_side"
 _VIEW = "_view_chunk"
-_CLOCK = "_clock"
 _MATCH = "_match"
-_PAYLOAD_TYPE = "struct<seq:bigint,clock:bigint,value:double>"
+_BLOCK = "_block"
+# Chunks of a market that one task pairs.  More of them mean fewer copies of
+# right rows in the shuffle, and larger tasks.
+CHUNKS_A_BLOCK = 4
 
 
 def pair_schema(clock: str) -> T.StructType:
@@ -70,6 +72,27 @@ def chunk_of(config: AnalysisConfig) -> Column:
     return floor_micros(t, config.chunk_us) / F.lit(config.chunk_us)
 
 
+def _in_views(rows: DataFrame) -> DataFrame:
+    """Put right rows into their own chunk and the next, left rows into their own."""
+    chunk = F.col(_VIEW)
+    return rows.withColumn(
+        _VIEW, F.explode(F.when(F.col(_SIDE) == 1, F.array(chunk)).otherwise(F.array(chunk, chunk + 1)))
+    )
+
+
+def _dealt_in_blocks(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows of `_in_views`, shuffled before most of the copies are made.
+
+    Rows are dealt by market and block of chunks, so only right rows of a
+    block's last chunk travel twice.
+    """
+    block = lambda chunk: F.floor(chunk / CHUNKS_A_BLOCK)
+    own, following = block(F.col(_VIEW)), block(F.col(_VIEW) + 1)
+    blocks = F.when(F.col(_SIDE) == 1, F.array(own)).otherwise(F.array_distinct(F.array(own, following)))
+    dealt = deal(rows.withColumn(_BLOCK, F.explode(blocks)), ["normalized_symbol", _BLOCK], tasks)
+    return _in_views(dealt).where(own.eqNullSafe(F.col(_BLOCK)))
+
+
 def asof_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -90,84 +113,58 @@ def asof_pairs(
     other = CLOCK_COLUMNS[EXTRACTION if clock == RECEPTION else RECEPTION]
     name = {RECEPTION: "reception", EXTRACTION: "extraction"}[clock]
 
-    right_payload = F.struct(
-        F.col("sequence").alias("seq"),
-        F.col(own).alias("clock"),
-        F.col("value").alias("value"),
-    )
-    lefts = left.select(
-        "event_time",
-        F.col("symbol").alias("normalized_symbol"),
-        F.col("symbol").alias("left_symbol"),
-        "metric",
-        F.col("sequence").alias("left_sequence"),
-        F.col(own).alias(_CLOCK),
-        F.col("value").alias("left_value"),
+    # The same columns for both clocks: jobs that pair on both share one shuffle.
+    message = [
+        F.col("sequence").alias("_seq"),
+        *CLOCK_COLUMNS.values(),
+        F.col("value").alias("_value"),
         chunk_of(config).cast("long").alias(_VIEW),
-        F.lit(1).alias(_SIDE),
-        F.lit(None).cast("long").alias("_r_seq"),
-        F.lit(None).cast("long").alias("_r_other"),
-        F.lit(None).cast("double").alias("_r_value"),
-        F.lit(None).cast(_PAYLOAD_TYPE).alias("_payload"),
-    )
-    right_rows = right.where(F.col(own).isNotNull())
-    chunk = chunk_of(config).cast("long")
-    view = F.explode(F.array(chunk, chunk + 1)) if chunked else chunk
-    rights = right_rows.select(
+    ]
+    lefts = left.select("event_time", F.col("symbol").alias("normalized_symbol"), "metric", *message, F.lit(1).alias(_SIDE))
+    rights = right.select(
         F.lit(None).cast("timestamp").alias("event_time"),
         strip_dashes("symbol").alias("normalized_symbol"),
-        F.lit(None).cast("string").alias("left_symbol"),
         F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("long").alias("left_sequence"),
-        F.col(own).alias(_CLOCK),
-        F.lit(None).cast("double").alias("left_value"),
-        view.alias(_VIEW),
+        *message,
         F.lit(0).alias(_SIDE),
-        F.col("sequence").alias("_r_seq"),
-        F.col(other).alias("_r_other"),
-        F.col("value").alias("_r_value"),
-        right_payload.alias("_payload"),
-    )
-    merged = lefts.unionByName(rights)
-    partition = ["normalized_symbol", _VIEW] if chunked else ["normalized_symbol"]
-    order = [_CLOCK, _SIDE, "_r_seq", "_r_other", "_r_value"]
-    merged, slice_col = plan_slices(merged, partition, _CLOCK, config.slice_target_rows)
-    carried = last_non_null(merged, partition, order, F.col("_payload"), slice_col, _MATCH)
-    paired = carried.where(F.col(_SIDE) == 1).withColumn(
-        _MATCH, F.when(F.col(_CLOCK).isNotNull(), F.col(_MATCH))
     )
+    both = lefts.unionByName(rights)
+    group = ["normalized_symbol", _VIEW] if chunked else ["normalized_symbol"]
+    partition = group
+    if chunked:
+        by_block = lambda _, keys, tasks: _dealt_in_blocks(both, tasks)
+        merged, slice_col = plan_slices(_in_views(both), group, own, config.slice_target_rows, by_block)
+        if _BLOCK in merged.columns:
+            partition = [*group, _BLOCK]
+    else:
+        merged, slice_col = plan_slices(both, group, own, config.slice_target_rows)
+    found = F.struct(F.col("_seq").alias("seq"), F.col(own).alias("clock"), F.col("_value").alias("value"))
+    order = [own, _SIDE, "_seq", other, "_value"]
+    candidate = F.when((F.col(_SIDE) == 0) & F.col(own).isNotNull(), found)
+    carried = last_non_null(merged, partition, order, candidate, slice_col, _MATCH)
+    paired = carried.where(F.col(_SIDE) == 1).withColumn(_MATCH, F.when(F.col(own).isNotNull(), F.col(_MATCH)))
 
     if ties == "all":
-        tied = rights.select(
-            "normalized_symbol",
-            _VIEW,
-            F.col(_CLOCK).alias("_tie_clock"),
-            F.struct(
-                F.col("_r_seq").alias("seq"),
-                F.col(_CLOCK).alias("clock"),
-                F.col("_r_value").alias("value"),
-            ).alias("_tie"),
+        tied = (_in_views(rights) if chunked else rights).select(
+            *group, F.col(own).alias("_tie_clock"), found.alias("_tie")
         )
-        if not chunked:
-            tied = tied.drop(_VIEW)
-        keys = partition + ["_tie_clock"]
         paired = (
             paired.withColumn("_tie_clock", F.col(_MATCH)["clock"])
-            .join(tied, on=keys, how="left")
+            .join(tied, on=[*group, "_tie_clock"], how="left")
             .withColumn(_MATCH, F.coalesce(F.col("_tie"), F.col(_MATCH)))
         )
 
     return paired.select(
         "event_time",
         "normalized_symbol",
-        "left_symbol",
+        F.col("normalized_symbol").alias("left_symbol"),
         label_regime("event_time", config).alias("regime"),
         "metric",
-        "left_sequence",
+        F.col("_seq").alias("left_sequence"),
         F.col(_MATCH)["seq"].alias("right_sequence"),
-        F.col(_CLOCK).alias(f"left_{name}_time_micro"),
+        F.col(own).alias(f"left_{name}_time_micro"),
         F.col(_MATCH)["clock"].alias(f"right_{name}_time_micro"),
-        "left_value",
+        F.col("_value").alias("left_value"),
         F.col(_MATCH)["value"].alias("right_value"),
     )
 

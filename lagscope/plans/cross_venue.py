@@ -68,6 +68,7 @@ def cross_venue_run(
     hours are replaced, so a rerun leaves the same rows.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
+    tables.build("left_timing", "right_timing", "pairs_re", "pairs_ext")
     tables.build("deciles", "mismatch_by_episode", "dislocation")
     return tables.dislocation
 
@@ -81,7 +82,9 @@ def full_analysis_run(
     the stored tables.
     """
     tables = AnalysisTables(spark, data_dir, config, store)
+    tables.build("left_timing", "right_timing", "pairs_re", "pairs_ext")
     tables.build("right_messages", "relative")
+    tables.build("right_episodes")
     tables.build("right_metrics", "run_quantiles", "deciles", "dislocation", "mismatch_by_episode")
     stored = {
         "right_stream_timing": tables.right_timing,

@@ -22,8 +22,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lagscope.config import DEFAULT_CONFIG, AnalysisConfig
+from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.operators import compare
 from lagscope.operators import episodes as ep
 from lagscope.operators.asof import EXTRACTION, PAIR_CLUSTER, RECEPTION, pairs
@@ -90,18 +91,41 @@ class AnalysisTables:
 
     # Per venue.
 
+    def stored_or(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        """The named table when a job has built it, else `plan()`.
+
+        For a table's only reader: storing the table for it would write and
+        read every row once more.
+        """
+        with self._guard:
+            stored = self._built.get(name)
+        return plan() if stored is None else stored
+
+    def price_timing(self, venue: str) -> DataFrame:
+        """Timing of at least the mid prices, which are all that is compared across venues.
+
+        Every stream is timed by itself, so the others can be left out.
+        """
+        ticks = self.right_ticks if venue == "right" else self.left_ticks
+        prices = ticks.where(F.col("metric") == MID_PRICE)
+        return self.stored_or(f"{venue}_timing", lambda: stream_timing(prices, self.config))
+
+    def price_messages(self) -> DataFrame:
+        """Episode messages of at least the right venue's mid prices, stored."""
+        messages = ep.episode_messages(self.price_timing("right").where(F.col("metric") == MID_PRICE), self.config)
+        return self.store.keep(messages, "price_episode_messages")
+
     def messages_of(self, venue: str) -> DataFrame:
         """Stored episode messages when they were built, else derived from stored timing.
 
         Messages are only stored for jobs that read them twice; runs alone
         are computed from the timing table in one plan.
         """
-        with self._guard:
-            stored = self._built.get(f"{venue}_messages")
-        if stored is not None:
-            return stored
-        timing = self.right_timing if venue == "right" else self.left_timing
-        return ep.episode_messages(timing, self.config)
+
+        def derived() -> DataFrame:
+            return ep.episode_messages(self.right_timing if venue == "right" else self.left_timing, self.config)
+
+        return self.stored_or(f"{venue}_messages", derived)
 
     @stage
     def left_timing(self) -> DataFrame:
@@ -163,14 +187,16 @@ class AnalysisTables:
 
     @stage
     def comparison(self) -> DataFrame:
-        self.build("pairs_re", "pairs_ext")
-        df = compare.clock_comparison(self.pairs_re, self.pairs_ext)
+        by_clock = [
+            self.stored_or(name, lambda: pairs(self.left_ticks, self.right_ticks, clock, self.config))
+            for name, clock in (("pairs_re", RECEPTION), ("pairs_ext", EXTRACTION))
+        ]
+        df = compare.clock_comparison(*by_clock)
         return self.store.save(df, "clock_comparison", compare.COMPARISON_CLUSTER)
 
     @stage
     def relative(self) -> DataFrame:
-        self.build("comparison", "left_timing", "right_timing")
-        df = compare.relative_timing(self.comparison, self.left_timing, self.right_timing)
+        df = compare.relative_timing(self.comparison, self.price_timing("left"), self.price_timing("right"))
         return self.store.save(df, "relative_timing", compare.RELATIVE_CLUSTER)
 
     @stage
@@ -185,8 +211,9 @@ class AnalysisTables:
 
     @stage
     def mismatch_by_episode(self) -> DataFrame:
-        self.build("comparison", "right_messages")
-        df = compare.mismatch_by_episode(self.comparison, self.right_messages, self.right_episodes)
+        messages = self.stored_or("right_messages", self.price_messages)
+        runs = self.stored_or("right_episodes", lambda: ep.collapse_runs(messages))
+        df = compare.mismatch_by_episode(self.comparison, messages, runs)
         return self.store.save(df, "mismatch_by_episode", compare.DISLOCATION_CLUSTER)
 
     @stage

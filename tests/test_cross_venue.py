@@ -53,3 +53,22 @@ def test_cross_venue_run_is_rerunnable(spark, sf0001):
     second = Counter(cross_venue.cross_venue_run(spark, sf0001, store=store).collect())
     assert first and second == first
     assert Counter(store.load("relative_timing", RELATIVE_SCHEMA).collect()) == stored
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        ("dislocation", {"clock_comparison", "relative_timing", "dislocation"}),
+        ("mismatch_by_episode", {"clock_comparison", "price_episode_messages", "mismatch_by_episode"}),
+    ],
+)
+def test_only_tables_with_several_readers_are_stored(spark, sf0001, tmp_path, job, tables):
+    getattr(cross_venue, job)(spark, sf0001, store=TableStore(spark, str(tmp_path)))
+    assert {path.name for path in tmp_path.iterdir()} == tables
+
+
+def test_whole_run_stores_every_table(spark, sf0001, tmp_path):
+    cross_venue.cross_venue_run(spark, sf0001, store=TableStore(spark, str(tmp_path)))
+    both_clocks = {"pairs_by_reception", "pairs_by_extraction", "clock_comparison"}
+    timing = {"left_stream_timing", "right_stream_timing", "relative_timing", "relative_deciles"}
+    assert {path.name for path in tmp_path.iterdir()} >= both_clocks | timing | {"dislocation", "mismatch_by_episode"}
