@@ -234,17 +234,16 @@ def relative_deciles(
     )
 
 
-def cadence_candidates(comparison: DataFrame, relative: DataFrame, cadence: DataFrame) -> DataFrame:
-    """Compared pairs with their relative timing and stream cadence, both prices known."""
-    rel = relative.select(
-        *LEFT_MESSAGE_KEY,
-        "d_lag_micro",
-        "d_d_micro",
-        "left_lag_micro",
-        "right_lag_micro",
-        "left_d_micro",
-        "right_d_micro",
-    )
+def cadence_candidates(
+    comparison: DataFrame, relative: DataFrame, cadence: DataFrame, wanted: F.Column | None = None
+) -> DataFrame:
+    """Compared pairs with their relative timing and stream cadence, both prices known.
+
+    Pairs outside `wanted`, a condition on pair and cadence, are left out before
+    the relative timing is joined.
+    """
+    # The differences follow from the lags, so they are not shuffled.
+    rel = relative.select(*LEFT_MESSAGE_KEY, "left_lag_micro", "right_lag_micro", "left_d_micro", "right_d_micro")
     limits = cadence.select(
         "metric",
         "regime",
@@ -252,13 +251,19 @@ def cadence_candidates(comparison: DataFrame, relative: DataFrame, cadence: Data
         "q_d_arrival_p50",
         "q_d_extraction_p50",
     )
-    return (
-        comparison.join(rel, on=LEFT_MESSAGE_KEY, how="inner")
-        .join(bounded_broadcast(limits), on=["metric", "regime", "left_symbol"], how="inner")
+    rows = (
+        comparison.join(bounded_broadcast(limits), on=["metric", "regime", "left_symbol"], how="inner")
         .where(F.col("right_value_re").isNotNull())
         .where(F.col("right_value_ext").isNotNull())
         .where(F.col("q_d_arrival_p50").isNotNull())
     )
+    joined = (rows if wanted is None else rows.where(wanted)).join(rel, on=LEFT_MESSAGE_KEY, how="inner")
+    return joined.withColumns(
+        {
+            "d_lag_micro": F.col("left_lag_micro") - F.col("right_lag_micro"),
+            "d_d_micro": F.col("left_d_micro") - F.col("right_d_micro"),
+        }
+    )
 
 
 def is_fresh(config: AnalysisConfig = DEFAULT_CONFIG) -> F.Column:
@@ -279,7 +284,7 @@ def dislocation(
     config: AnalysisConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Fresh pairs with price gaps on both clocks, pairing error and flags."""
-    rows = cadence_candidates(comparison, relative, cadence).where(is_fresh(config))
+    rows = cadence_candidates(comparison, relative, cadence, is_fresh(config))
     bps_re = dislocation_bps("left_value_re", "right_value_re")
     bps_ext = dislocation_bps("left_value_ext", "right_value_ext")
     return (
