@@ -75,3 +75,10 @@ def test_many_small_partitions_are_dealt_to_many_tasks(spark):
     dealt, slice_col = sliced.plan_slices(rows, ["stream"], "clock", 10)
     assert slice_col is None
     assert dealt.rdd.getNumPartitions() == 100
+
+
+def test_dealt_rows_keep_their_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100)
+    assert sliced.deal(rows, ["id"], 2).rdd.getNumPartitions() == usual
+    assert sliced.deal(rows, ["id"], usual + 3).rdd.getNumPartitions() == usual + 3
