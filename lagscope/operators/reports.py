@@ -23,7 +23,7 @@ from lagscope.functions.columns import floor_micros, label_regime, log10_ratio,
 from lagscope.functions.quantiles import DECILES
 from lagscope.operators.compare import COMPARISON_KEY, cadence_candidates, is_fresh
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
-from lagscope.operators.sliced import number_runs, plan_slices, previous_row
+from lagscope.operators.sliced import deal, number_runs, plan_slices, previous_row
 from lagscope.operators.timing import STREAM_KEYS, timing_input
 from lagscope.sources.ticks import TICK_COLUMNS, in_time_range
 
@@ -43,30 +43,39 @@ def _ratio(num: str | Column, den: str | Column) -> Column:
 # Pairing reports.
 
 
-def pairing_coverage(by_reception: DataFrame, by_extraction: DataFrame) -> DataFrame:
+def pairing_coverage(
+    by_reception: DataFrame, by_extraction: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Left messages present and matched in each clock's pairing, per symbol and regime."""
-    re = (
-        by_reception.where(F.col("left_sequence").isNotNull())
-        .groupBy(*COMPARISON_KEY)
-        .agg(F.max(F.col("right_reception_time_micro").isNotNull().cast("int")).alias("_m_re"))
-        .withColumn("_in_re", F.lit(1))
-    )
-    ext = (
-        by_extraction.where(F.col("left_sequence").isNotNull())
+
+    def seen(pairs: DataFrame, clock: str) -> DataFrame:
+        matched = F.col(f"right_{clock}_time_micro").isNotNull()
+        return pairs.where(F.col("left_sequence").isNotNull()).select(
+            *COMPARISON_KEY, F.lit(clock == "reception").alias("_by_reception"), matched.alias("_matched")
+        )
+
+    rows = seen(by_reception, "reception").unionByName(seen(by_extraction, "extraction"))
+    # Nearly every row has a key of its own: a task needs memory for all its rows.
+    tasks = -(-rows.count() // (config.slice_target_rows or DEFAULT_CONFIG.slice_target_rows))
+    by_reception_clock, matched = F.col("_by_reception"), F.col("_matched")
+    keys = (
+        deal(rows, COMPARISON_KEY, tasks)
         .groupBy(*COMPARISON_KEY)
-        .agg(F.max(F.col("right_extraction_time_micro").isNotNull().cast("int")).alias("_m_ext"))
-        .withColumn("_in_ext", F.lit(1))
+        .agg(
+            F.bool_or(by_reception_clock).alias("_in_re"),
+            F.bool_or(~by_reception_clock).alias("_in_ext"),
+            F.bool_or(by_reception_clock & matched).alias("_m_re"),
+            F.bool_or(~by_reception_clock & matched).alias("_m_ext"),
+        )
     )
-    keys = re.join(ext, on=COMPARISON_KEY, how="full")
-    in_re = F.col("_in_re").isNotNull()
-    in_ext = F.col("_in_ext").isNotNull()
+    in_re, in_ext = F.col("_in_re"), F.col("_in_ext")
     return keys.groupBy("left_symbol", "regime").agg(
         F.count(F.lit(1)).alias("keys"),
         _count_if(in_re & in_ext).alias("both_sides"),
         _count_if(in_re & ~in_ext).alias("reception_only"),
         _count_if(~in_re & in_ext).alias("extraction_only"),
-        _count_if(F.col("_m_re") == 1).alias("matched_re"),
-        _count_if(F.col("_m_ext") == 1).alias("matched_ext"),
+        _count_if(F.col("_m_re")).alias("matched_re"),
+        _count_if(F.col("_m_ext")).alias("matched_ext"),
     )
 
 

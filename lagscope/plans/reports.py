@@ -26,7 +26,7 @@ def pairing_coverage(
 ) -> DataFrame:
     """Left messages present and matched on each clock, per symbol and regime."""
     t = _tables(spark, data_dir, config, store, "pairs_re", "pairs_ext")
-    return rp.pairing_coverage(t.pairs_re, t.pairs_ext)
+    return rp.pairing_coverage(t.pairs_re, t.pairs_ext, config)
 
 
 def chunk_reach_effect(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lagscope.plans.inputs import LEFT_TABLE, RIGHT_TABLE
 from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
 from tests.helpers import assert_same_rows, duck, load_sql
+from tests.test_plans import plan_text
 
 
 def _tagged(t):
@@ -97,3 +100,14 @@ def test_churn_slicing_does_not_change_result(tables):
     a = rp.pair_match_churn(tables.comparison, replace(DEFAULT_CONFIG, slice_target_rows=3))
     b = rp.pair_match_churn(tables.comparison, replace(DEFAULT_CONFIG, slice_target_rows=None))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_coverage_deals_its_keys_by_their_number(spark):
+    columns = "normalized_symbol string, regime string, metric string, left_symbol string, left_sequence long"
+    rows = spark.createDataFrame([("A", "calm", "mid_price", "A", i) for i in range(100)], columns)
+    by_reception = rows.withColumn("right_reception_time_micro", F.col("left_sequence"))
+    by_extraction = rows.where("left_sequence < 40").withColumn("right_extraction_time_micro", F.lit(None).cast("long"))
+    config = replace(DEFAULT_CONFIG, slice_target_rows=7)
+    coverage = rp.pairing_coverage(by_reception, by_extraction, config)
+    assert "hashpartitioning" in plan_text(coverage) and ", 20), REPARTITION_BY_NUM" in plan_text(coverage)
+    assert [tuple(r) for r in coverage.collect()] == [("A", "calm", 100, 40, 60, 0, 100, 0)]
