@@ -8,6 +8,8 @@ table is broadcast, behind a row-count check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,11 +215,17 @@ def relative_deciles(
     comparison: DataFrame | None,
     config: AnalysisConfig = DEFAULT_CONFIG,
     exact: bool = True,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
 ) -> DataFrame:
-    """Hourly deciles of the lag and lag-change differences per symbol, metric, regime."""
-    rows = weighted_relative(relative, comparison).withColumn(
-        "_hour", floor_time("event_time", 3_600_000_000)
-    )
+    """Hourly deciles of the lag and lag-change differences per symbol, metric, regime.
+
+    `keep` stores a result under a name and gives it back (see
+    TableStore.keep); without it, each pass of the quantiles joins the weights
+    again.
+    """
+    hour = floor_time("event_time", 3_600_000_000).alias("_hour")
+    rows = weighted_relative(relative, comparison)
+    rows = keep(rows.select(hour, "left_symbol", "metric", "regime", "d_lag_micro", "d_d_micro"), "weighted_differences")
     agg = aggregate_with_quantiles(
         rows,
         ["_hour", "left_symbol", "metric", "regime"],

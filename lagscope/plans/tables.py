@@ -201,7 +201,7 @@ class AnalysisTables:
 
     @stage
     def deciles(self) -> DataFrame:
-        df = compare.relative_deciles(self.relative, self.comparison, self.config)
+        df = compare.relative_deciles(self.relative, self.comparison, self.config, keep=self.store.keep)
         return self.store.save(df, "relative_deciles", compare.DECILE_CLUSTER)
 
     @stage

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from lagscope.operators import compare
 from lagscope.operators.compare import RELATIVE_SCHEMA
 from lagscope.plans import cross_venue
 from lagscope.plans.tables import AnalysisTables
@@ -72,3 +73,16 @@ def test_whole_run_stores_every_table(spark, sf0001, tmp_path):
     both_clocks = {"pairs_by_reception", "pairs_by_extraction", "clock_comparison"}
     timing = {"left_stream_timing", "right_stream_timing", "relative_timing", "relative_deciles"}
     assert {path.name for path in tmp_path.iterdir()} >= both_clocks | timing | {"dislocation", "mismatch_by_episode"}
+
+
+def test_deciles_weigh_the_differences_once(spark):
+    message = ["TIMESTAMP '2026-03-03 14:10:00' AS event_time", "'A' AS left_symbol", "'calm' AS regime"]
+    message += ["'mid_price' AS metric", "id AS left_reception_time_micro", "id AS left_extraction_time_micro"]
+    relative = spark.range(1, 5).selectExpr(*message, "id * 10 AS d_lag_micro", "CAST(NULL AS LONG) AS d_d_micro")
+    comparison = spark.range(1, 5).selectExpr(*message, "explode(sequence(1, IF(id = 4, 6, 1))) AS copy")
+    store = TableStore.fresh(spark, "test-deciles")
+    found = compare.relative_deciles(relative, comparison, keep=store.keep)
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"weighted_differences"}
+    row = found.first()
+    assert [row[f"d_lag_micro_d{k}"] for k in range(1, 10)] == [10, 20, 30, 40, 40, 40, 40, 40, 40]
+    assert row.d_d_micro_d5 is None
