@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lagscope.config import DEFAULT_CONFIG, MID_PRICE, AnalysisConfig
 from lagscope.functions.columns import floor_micros, label_regime, micros_of, strip_dashes
-from lagscope.operators.sliced import deal, last_non_null, plan_slices
+from lagscope.operators.sliced import deal, group_sizes, last_non_null, plan_slices
 from lagscope.sources.ticks import in_time_range
 
 RECEPTION = "reception"
@@ -40,6 +40,7 @@ _BLOCK = "_block"
 # Chunks of a market that one task pairs.  More of them mean fewer copies of
 # right rows in the shuffle, and larger tasks.
 CHUNKS_A_BLOCK = 4
+BLOCK_KEYS = ["normalized_symbol", _BLOCK]
 
 
 def pair_schema(clock: str) -> T.StructType:
@@ -72,6 +73,11 @@ def chunk_of(config: AnalysisConfig) -> Column:
     return floor_micros(t, config.chunk_us) / F.lit(config.chunk_us)
 
 
+def block_of(chunk: Column) -> Column:
+    """The block that holds a chunk."""
+    return F.floor(chunk / CHUNKS_A_BLOCK)
+
+
 def _in_views(rows: DataFrame) -> DataFrame:
     """Put right rows into their own chunk and the next, left rows into their own."""
     chunk = F.col(_VIEW)
@@ -86,13 +92,68 @@ def _dealt_in_blocks(rows: DataFrame, tasks: int) -> DataFrame:
     Rows are dealt by market and block of chunks, so only right rows of a
     block's last chunk travel twice.
     """
-    block = lambda chunk: F.floor(chunk / CHUNKS_A_BLOCK)
-    own, following = block(F.col(_VIEW)), block(F.col(_VIEW) + 1)
+    own, following = block_of(F.col(_VIEW)), block_of(F.col(_VIEW) + 1)
     blocks = F.when(F.col(_SIDE) == 1, F.array(own)).otherwise(F.array_distinct(F.array(own, following)))
-    dealt = deal(rows.withColumn(_BLOCK, F.explode(blocks)), ["normalized_symbol", _BLOCK], tasks)
+    dealt = deal(rows.withColumn(_BLOCK, F.explode(blocks)), BLOCK_KEYS, tasks)
     return _in_views(dealt).where(own.eqNullSafe(F.col(_BLOCK)))
 
 
+def _both_sides(left: DataFrame, right: DataFrame, config: AnalysisConfig) -> tuple[DataFrame, DataFrame]:
+    """The messages of both venues in one table, and the right ones alone.
+
+    The columns are the same for both clocks, so jobs that pair on both share
+    one shuffle.
+    """
+    message = [
+        F.col("sequence").alias("_seq"),
+        *CLOCK_COLUMNS.values(),
+        F.col("value").alias("_value"),
+        chunk_of(config).cast("long").alias(_VIEW),
+    ]
+    lefts = left.select("event_time", F.col("symbol").alias("normalized_symbol"), "metric", *message, F.lit(1).alias(_SIDE))
+    rights = right.select(
+        F.lit(None).cast("timestamp").alias("event_time"),
+        strip_dashes("symbol").alias("normalized_symbol"),
+        F.lit(None).cast("string").alias("metric"),
+        *message,
+        F.lit(0).alias(_SIDE),
+    )
+    return lefts.unionByName(rights), rights
+
+
+def _as_match(own: str) -> Column:
+    return F.struct(F.col("_seq").alias("seq"), F.col(own).alias("clock"), F.col("_value").alias("value"))
+
+
+def _with_match(rows: DataFrame, partition: list[str], clock: str, slice_col: str | None, out: str) -> DataFrame:
+    """Add struct `out`: the latest right row at or before each row on one clock."""
+    own = CLOCK_COLUMNS[clock]
+    other = CLOCK_COLUMNS[EXTRACTION if clock == RECEPTION else RECEPTION]
+    order = [own, _SIDE, "_seq", other, "_value"]
+    candidate = F.when((F.col(_SIDE) == 0) & F.col(own).isNotNull(), _as_match(own))
+    carried = last_non_null(rows, partition, order, candidate, slice_col, out)
+    return carried.withColumn(out, F.when(F.col(own).isNotNull(), F.col(out)))
+
+
+def paired_on_both_clocks(left: DataFrame, right: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame | None:
+    """Every left row with its latest right row on each clock, after one shuffle.
+
+    Columns _re and _ext hold the matches (seq, clock, value).  The rows of a
+    market's block of chunks (see block_of) are in one task, under BLOCK_KEYS.
+    None when a chunk is too large for one task; the clocks must then be paired
+    one by one, as each is sliced by itself.
+    """
+    both, _ = _both_sides(left, right, config)
+    target = config.slice_target_rows
+    largest, rows = group_sizes(_in_views(both), ["normalized_symbol", _VIEW])
+    if target is not None and largest > target:
+        return None
+    dealt = _dealt_in_blocks(both, -(-rows // target) if target else 1)
+    partition = [*BLOCK_KEYS, _VIEW]
+    matched = _with_match(dealt, partition, RECEPTION, None, "_re")
+    return _with_match(matched, partition, EXTRACTION, None, "_ext").where(F.col(_SIDE) == 1)
+
+
 def asof_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -110,25 +171,9 @@ def asof_pairs(
     if ties not in ("last", "all"):
         raise ValueError("ties must be 'last' or 'all'")
     own = CLOCK_COLUMNS[clock]
-    other = CLOCK_COLUMNS[EXTRACTION if clock == RECEPTION else RECEPTION]
     name = {RECEPTION: "reception", EXTRACTION: "extraction"}[clock]
 
-    # The same columns for both clocks: jobs that pair on both share one shuffle.
-    message = [
-        F.col("sequence").alias("_seq"),
-        *CLOCK_COLUMNS.values(),
-        F.col("value").alias("_value"),
-        chunk_of(config).cast("long").alias(_VIEW),
-    ]
-    lefts = left.select("event_time", F.col("symbol").alias("normalized_symbol"), "metric", *message, F.lit(1).alias(_SIDE))
-    rights = right.select(
-        F.lit(None).cast("timestamp").alias("event_time"),
-        strip_dashes("symbol").alias("normalized_symbol"),
-        F.lit(None).cast("string").alias("metric"),
-        *message,
-        F.lit(0).alias(_SIDE),
-    )
-    both = lefts.unionByName(rights)
+    both, rights = _both_sides(left, right, config)
     group = ["normalized_symbol", _VIEW] if chunked else ["normalized_symbol"]
     partition = group
     if chunked:
@@ -138,15 +183,11 @@ def asof_pairs(
             partition = [*group, _BLOCK]
     else:
         merged, slice_col = plan_slices(both, group, own, config.slice_target_rows)
-    found = F.struct(F.col("_seq").alias("seq"), F.col(own).alias("clock"), F.col("_value").alias("value"))
-    order = [own, _SIDE, "_seq", other, "_value"]
-    candidate = F.when((F.col(_SIDE) == 0) & F.col(own).isNotNull(), found)
-    carried = last_non_null(merged, partition, order, candidate, slice_col, _MATCH)
-    paired = carried.where(F.col(_SIDE) == 1).withColumn(_MATCH, F.when(F.col(own).isNotNull(), F.col(_MATCH)))
+    paired = _with_match(merged, partition, clock, slice_col, _MATCH).where(F.col(_SIDE) == 1)
 
     if ties == "all":
         tied = (_in_views(rights) if chunked else rights).select(
-            *group, F.col(own).alias("_tie_clock"), found.alias("_tie")
+            *group, F.col(own).alias("_tie_clock"), _as_match(own).alias("_tie")
         )
         paired = (
             paired.withColumn("_tie_clock", F.col(_MATCH)["clock"])

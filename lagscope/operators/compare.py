@@ -9,8 +9,9 @@ table is broadcast, behind a row-count check.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,7 @@ from lagscope.config import DEFAULT_CONFIG, MID_PRICE, VALID, AnalysisConfig
 from lagscope.functions.columns import (
     dislocation_bps,
     floor_time,
+    label_regime,
     log10_ratio,
     mismatch_flag,
     sign_flip_product,
@@ -25,6 +27,16 @@ from lagscope.functions.columns import (
     strip_dashes,
 )
 from lagscope.functions.quantiles import DECILES
+from lagscope.operators.asof import (
+    BLOCK_KEYS,
+    EXTRACTION,
+    RECEPTION,
+    asof_pairs,
+    block_of,
+    chunk_of,
+    paired_on_both_clocks,
+    pairing_rows,
+)
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
 from lagscope.operators.joins import bounded_broadcast
 
@@ -125,6 +137,11 @@ MISMATCH_EPISODE_COLUMNS = [
     "run_sign",
 ]
 
+# Left sequences counted together when looking for those that recur much later.
+SEQUENCES_A_RANGE = 64
+# With more of those, the two pairings are joined as a whole.
+MAX_KEYS_APART = 10_000
+
 DECILE_COLUMNS = [f"d_lag_micro_d{k}" for k in range(1, 10)] + [f"d_d_micro_d{k}" for k in range(1, 10)]
 
 COMPARISON_CLUSTER = ["normalized_symbol", "regime", "metric"]
@@ -163,6 +180,90 @@ def clock_comparison(by_reception: DataFrame, by_extraction: DataFrame) -> DataF
     )
 
 
+def _keys_in_several_blocks(left: DataFrame, config: AnalysisConfig) -> DataFrame:
+    """Market, regime and sequence of left messages that recur in another block of chunks.
+
+    Ranges of SEQUENCES_A_RANGE sequences within one block are settled by a
+    small count, so only messages in the other ranges are shuffled.
+    """
+    rows = left.where(F.col("sequence").isNotNull()).select(
+        F.col("symbol").alias("left_symbol"),
+        label_regime("event_time", config).alias("regime"),
+        F.col("sequence").alias("left_sequence"),
+        F.floor(F.col("sequence") / SEQUENCES_A_RANGE).alias("_range"),
+        block_of(chunk_of(config)).alias("_at"),
+    )
+
+    def spread(df: DataFrame, *keys: str) -> DataFrame:
+        found = df.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+        return found.where("_first < _last").select(*keys)
+
+    ranges = spread(rows, "left_symbol", "regime", "_range")
+    near_edges = rows.join(bounded_broadcast(ranges), on=ranges.columns, how="left_semi")
+    return spread(near_edges, "left_symbol", "regime", "left_sequence")
+
+
+def clock_comparison_of_ticks(left: DataFrame, right: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`clock_comparison` of the pairs of two tick tables, which need not be stored.
+
+    Both pairings hold the same left messages, and those with equal keys are
+    nearly always close in time.  They are put side by side where they were
+    paired, without shuffling them again.  Only keys that recur further away
+    are joined.
+    """
+    left, right = pairing_rows(left, config), pairing_rows(right, config)
+
+    def joined(left: DataFrame, right: DataFrame, config: AnalysisConfig = config) -> DataFrame:
+        return clock_comparison(*[asof_pairs(left, right, clock, config) for clock in (RECEPTION, EXTRACTION)])
+
+    apart = _keys_in_several_blocks(left, config)
+    keys = apart.limit(MAX_KEYS_APART + 1).collect()
+    paired = paired_on_both_clocks(left, right, config) if len(keys) <= MAX_KEYS_APART else None
+    if paired is None:
+        return joined(left, right)
+
+    here = paired.where(F.col("_seq").isNotNull()).select(
+        *BLOCK_KEYS,
+        "event_time",
+        label_regime("event_time", config).alias("regime"),
+        "metric",
+        F.col("normalized_symbol").alias("left_symbol"),
+        F.col("_seq").alias("left_sequence"),
+        F.col("reception_time_micro").alias("left_reception_time_micro"),
+        F.col("_value").alias("left_value_re"),
+        F.col("_re")["clock"].alias("right_reception_time_micro"),
+        F.col("_re")["value"].alias("right_value_re"),
+        F.col("_re")["seq"].alias("right_sequence_re"),
+        F.struct(
+            F.col("extraction_time_micro").alias("left_extraction_time_micro"),
+            F.col("_value").alias("left_value_ext"),
+            F.col("_ext")["clock"].alias("right_extraction_time_micro"),
+            F.col("_ext")["value"].alias("right_value_ext"),
+            F.col("_ext")["seq"].alias("right_sequence_ext"),
+        ).alias("_by_extraction"),
+    )
+    columns = [f.name for f in COMPARISON_SCHEMA.fields]
+    apart = left.sparkSession.createDataFrame(keys, apart.schema)
+    if keys:
+        here = here.join(F.broadcast(apart), on=apart.columns, how="left_anti")
+    equal = Window.partitionBy(*BLOCK_KEYS, "regime", "metric", "left_sequence")
+    here = here.withColumn("_by_extraction", F.collect_list("_by_extraction").over(equal))
+    here = here.withColumn("_by_extraction", F.explode("_by_extraction")).select("*", "_by_extraction.*").select(*columns)
+    if not keys:
+        return here
+
+    key = [F.col("symbol").alias("left_symbol"), label_regime("event_time", config).alias("regime")]
+    far = left.select("*", *key, F.col("sequence").alias("left_sequence"))
+    far = far.join(F.broadcast(apart), on=apart.columns, how="left_semi").select(*left.columns)
+    # Right messages of the chunks that these left messages can see.
+    chunk = chunk_of(config).cast("long")
+    seen = far.select(F.col("symbol").alias("_market"), F.explode(F.array(chunk - 1, chunk)).alias("_chunk")).distinct()
+    near = right.select("*", strip_dashes("symbol").alias("_market"), chunk.alias("_chunk"))
+    near = near.join(F.broadcast(seen), on=["_market", "_chunk"], how="left_semi").select(*right.columns)
+    # No chunk is too large for one task, so these few rows are not counted again.
+    return here.unionByName(joined(far, near, replace(config, slice_target_rows=None)))
+
+
 def relative_timing(comparison: DataFrame, left_timing: DataFrame, right_timing: DataFrame) -> DataFrame:
     """Lag and lag change of each compared left message and its reception match.
 

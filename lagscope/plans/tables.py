@@ -187,11 +187,12 @@ class AnalysisTables:
 
     @stage
     def comparison(self) -> DataFrame:
-        by_clock = [
-            self.stored_or(name, lambda: pairs(self.left_ticks, self.right_ticks, clock, self.config))
-            for name, clock in (("pairs_re", RECEPTION), ("pairs_ext", EXTRACTION))
-        ]
-        df = compare.clock_comparison(*by_clock)
+        with self._guard:
+            stored = [self._built[name] for name in ("pairs_re", "pairs_ext") if name in self._built]
+        if len(stored) == 2:
+            df = compare.clock_comparison(*stored)
+        else:
+            df = compare.clock_comparison_of_ticks(self.left_ticks, self.right_ticks, self.config)
         return self.store.save(df, "clock_comparison", compare.COMPARISON_CLUSTER)
 
     @stage

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from lagscope.config import DEFAULT_CONFIG
 from lagscope.operators import compare
+from lagscope.operators.asof import EXTRACTION, RECEPTION, pairs
 from lagscope.operators.compare import RELATIVE_SCHEMA
 from lagscope.plans import cross_venue
 from lagscope.plans.tables import AnalysisTables
@@ -86,3 +88,33 @@ def test_deciles_weigh_the_differences_once(spark):
     row = found.first()
     assert [row[f"d_lag_micro_d{k}"] for k in range(1, 10)] == [10, 20, 30, 40, 40, 40, 40, 40, 40]
     assert row.d_d_micro_d5 is None
+
+
+def ticks_every_50_seconds(spark, symbol, sequence):
+    """Made-up mid prices over the pairing range, some of them extracted late."""
+    time = f"{DEFAULT_CONFIG.start_us} + id * 50000000"
+    return spark.range(66).selectExpr(
+        f"timestamp_micros({time}) AS event_time",
+        "'V' AS exchange",
+        f"'{symbol}' AS symbol",
+        "'mid_price' AS metric",
+        "CAST(id AS DOUBLE) AS value",
+        f"{sequence} AS sequence",
+        f"{time} AS reception_time_micro",
+        f"{time} + id % 3 * 40000000 AS extraction_time_micro",
+        "0L AS is_first_update_after_resume",
+    )
+
+
+@pytest.mark.parametrize("sequence, far_apart", [("id", False), ("nullif(id % 20, 7)", True)])
+def test_both_pairings_meet_after_one_shuffle(spark, capsys, sequence, far_apart):
+    left = ticks_every_50_seconds(spark, "AB", sequence)
+    left = left.unionByName(left.where("value % 5 = 0"))
+    right = ticks_every_50_seconds(spark, "A-B", "id")
+    found = compare.clock_comparison_of_ticks(left, right)
+    joined = compare.clock_comparison(*[pairs(left, right, clock) for clock in (RECEPTION, EXTRACTION)])
+    assert Counter(found.collect()) == Counter(joined.collect())
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    if not far_apart:
+        assert plan.count("Exchange") == 1 and "Join" not in plan
