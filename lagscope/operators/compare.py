@@ -430,9 +430,11 @@ def mismatch_by_episode(comparison: DataFrame, messages: DataFrame, episodes: Da
         "run_median_size_micro",
         "run_sign",
     )
+    # The runs join the narrow messages, so the wide pairs are shuffled once.
+    in_runs = em.join(runs, on=["metric", "regime", "right_symbol", "minute_bucket", "run_id"], how="inner")
     joined = comparison.join(
-        em, on=["metric", "regime", "left_symbol", "right_reception_time_micro"], how="inner"
-    ).join(runs, on=["metric", "regime", "right_symbol", "minute_bucket", "run_id"], how="inner")
+        in_runs, on=["metric", "regime", "left_symbol", "right_reception_time_micro"], how="inner"
+    )
     gap_re = log10_ratio("left_value_re", "right_value_re")
     gap_ext = log10_ratio("left_value_ext", "right_value_ext")
     return (

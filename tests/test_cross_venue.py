@@ -10,6 +10,7 @@ from lagscope.config import DEFAULT_CONFIG
 from lagscope.operators import compare
 from lagscope.operators.asof import EXTRACTION, RECEPTION, pairs
 from lagscope.operators.compare import RELATIVE_SCHEMA
+from lagscope.operators.episodes import collapse_runs
 from lagscope.plans import cross_venue
 from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
@@ -106,6 +107,15 @@ def ticks_every_50_seconds(spark, symbol, sequence):
     )
 
 
+def test_wide_pairs_are_shuffled_once_to_find_their_run(tables, capsys):
+    messages = tables.price_messages()
+    runs = collapse_runs(messages)
+    compare.mismatch_by_episode(tables.comparison, messages, runs).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    # The last join, printed first, is the one with the pairs.
+    assert "right_reception_time_micro" in joins[0] and "run_id" in joins[1]
+
+
 @pytest.mark.parametrize("sequence, far_apart", [("id", False), ("nullif(id % 20, 7)", True)])
 def test_both_pairings_meet_after_one_shuffle(spark, capsys, sequence, far_apart):
     left = ticks_every_50_seconds(spark, "AB", sequence)
