@@ -18,7 +18,7 @@ from lagscope.config import DEFAULT_CONFIG, VALID, AnalysisConfig
 from lagscope.functions.columns import run_type, sign_of, ts_literal
 from lagscope.functions.quantiles import quantile, quantiles
 from lagscope.operators.grouped_quantiles import aggregate_with_quantiles
-from lagscope.operators.sliced import number_runs, plan_slices
+from lagscope.operators.sliced import SLICE, number_runs, plan_slices
 from lagscope.operators.timing import MINUTE_US, STREAM_KEYS, TIMING_ORDER, with_minute
 
 RUN_KEYS = STREAM_KEYS + ["minute_bucket", "run_id"]
@@ -108,12 +108,19 @@ RUN_QUANTILE_CLUSTER = ["regime", "run_sign"]
 
 
 def episode_messages(timing: DataFrame, config: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each non-zero valid lag change with its direction, size and run number."""
-    valid = (
-        with_minute(timing.where(F.col("d_status") == VALID).where(F.col("d_micro").isNotNull()), config)
-        .withColumn("run_sign", sign_of("d_micro"))
-    )
-    valid, slice_col = plan_slices(valid, STREAM_KEYS + [MINUTE_US], "reception_time_micro", config.slice_target_rows)
+    """Each non-zero valid lag change with its direction, size and run number.
+
+    A timing table that kept its minute (see classify_transitions) is numbered
+    where it was timed, without counting and shuffling its rows again.
+    """
+    valid = timing.where(F.col("d_status") == VALID).where(F.col("d_micro").isNotNull())
+    valid = valid.withColumn("run_sign", sign_of("d_micro"))
+    if MINUTE_US in timing.columns:
+        slice_col = SLICE if SLICE in timing.columns else None
+    else:
+        valid, slice_col = plan_slices(
+            with_minute(valid, config), STREAM_KEYS + [MINUTE_US], "reception_time_micro", config.slice_target_rows
+        )
     numbered = number_runs(
         valid,
         STREAM_KEYS + [MINUTE_US],

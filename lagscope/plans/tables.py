@@ -101,18 +101,24 @@ class AnalysisTables:
             stored = self._built.get(name)
         return plan() if stored is None else stored
 
-    def price_timing(self, venue: str) -> DataFrame:
+    def price_timing(self, venue: str, keep_minute: bool = False) -> DataFrame:
         """Timing of at least the mid prices, which are all that is compared across venues.
 
         Every stream is timed by itself, so the others can be left out.
+        keep_minute (see classify_transitions) applies when no job has stored the timing.
         """
         ticks = self.right_ticks if venue == "right" else self.left_ticks
         prices = ticks.where(F.col("metric") == MID_PRICE)
-        return self.stored_or(f"{venue}_timing", lambda: stream_timing(prices, self.config))
+
+        def derived() -> DataFrame:
+            return stream_timing(prices, self.config, keep_minute=keep_minute)
+
+        return self.stored_or(f"{venue}_timing", derived)
 
     def price_messages(self) -> DataFrame:
         """Episode messages of at least the right venue's mid prices, stored."""
-        messages = ep.episode_messages(self.price_timing("right").where(F.col("metric") == MID_PRICE), self.config)
+        timing = self.price_timing("right", keep_minute=True).where(F.col("metric") == MID_PRICE)
+        messages = ep.episode_messages(timing, self.config)
         return self.store.keep(messages, "price_episode_messages")
 
     def messages_of(self, venue: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -10,7 +11,8 @@ from lagscope.config import DEFAULT_CONFIG
 from lagscope.operators import compare
 from lagscope.operators.asof import EXTRACTION, RECEPTION, pairs
 from lagscope.operators.compare import RELATIVE_SCHEMA
-from lagscope.operators.episodes import collapse_runs
+from lagscope.operators.episodes import collapse_runs, episode_messages
+from lagscope.operators.timing import stream_timing
 from lagscope.plans import cross_venue
 from lagscope.plans.tables import AnalysisTables
 from lagscope.sources.store import TableStore
@@ -107,6 +109,31 @@ def ticks_every_50_seconds(spark, symbol, sequence):
     )
 
 
+@pytest.mark.parametrize("slice_rows, shuffles", [(1_000_000, 1), (None, 1), (2, None)])
+def test_runs_are_numbered_where_messages_were_timed(spark, capsys, slice_rows, shuffles):
+    config = replace(DEFAULT_CONFIG, slice_target_rows=slice_rows)
+    ticks = ticks_every_50_seconds(spark, "A-B", "id")
+    # Made-up copies that bring several messages, and so runs, into each minute.
+    ticks = ticks.selectExpr("*", "explode(sequence(0, 5)) AS n").selectExpr(
+        "event_time",
+        "exchange",
+        "symbol",
+        "metric",
+        "value",
+        "sequence * 6 + n AS sequence",
+        "reception_time_micro + n AS reception_time_micro",
+        "extraction_time_micro + n * n * (3 - n) AS extraction_time_micro",
+        "is_first_update_after_resume",
+    )
+    ticks = spark.createDataFrame(ticks.collect(), ticks.schema)
+    found = episode_messages(stream_timing(ticks, config, keep_minute=True), config)
+    expected = Counter(episode_messages(stream_timing(ticks, config), config).collect())
+    assert expected and Counter(found.collect()) == expected
+    if shuffles:
+        found.explain()
+        assert capsys.readouterr().out.split("Initial Plan")[-1].count("Exchange") == shuffles
+
+
 def test_wide_pairs_are_shuffled_once_to_find_their_run(tables, capsys):
     messages = tables.price_messages()
     runs = collapse_runs(messages)
