@@ -55,7 +55,8 @@ def dislocation_derived_cadence(
 ) -> DataFrame:
     """Dislocation with freshness limits from cadence measured in the right ticks."""
     tables = AnalysisTables(spark, data_dir, config, store)
-    return compare.dislocation(tables.comparison, tables.relative, tables.measured_cadence(), config)
+    cadence = tables.price_cadence()
+    return compare.dislocation(tables.comparison, tables.relative, cadence, config)
 
 
 def cross_venue_run(

@@ -113,7 +113,9 @@ class AnalysisTables:
         def derived() -> DataFrame:
             return stream_timing(prices, self.config, keep_minute=keep_minute)
 
-        return self.stored_or(f"{venue}_timing", derived)
+        if venue == "right":
+            return self.stored_or("right_timing", lambda: self.stored_or("right_price_gaps", derived))
+        return self.stored_or("left_timing", derived)
 
     def price_messages(self) -> DataFrame:
         """Episode messages of at least the right venue's mid prices, stored."""
@@ -230,6 +232,21 @@ class AnalysisTables:
         df = df.select("event_time", "symbol", "metric", "regime", "d_status", "prev_reception_gap", "prev_extraction_gap")
         return self.store.save(df, "right_message_gaps", ["symbol", "metric", "regime"])
 
+    @stage
+    def right_price_gaps(self) -> DataFrame:
+        """Timing of the right venue's mid prices with the gaps to each message's predecessor.
+
+        Both the relative timing and the cadence of the prices are read from it.
+        """
+        df = stream_timing(self.right_ticks.where(F.col("metric") == MID_PRICE), self.config, keep_gaps=True)
+        columns = ["event_time", "symbol", "metric", "regime", "reception_time_micro", "lag_micro", "d_micro"]
+        df = df.select(*columns, "d_status", "prev_reception_gap", "prev_extraction_gap")
+        return self.store.save(df, "right_price_gaps", ["symbol", "metric", "regime"])
+
+    def price_cadence(self) -> DataFrame:
+        """`measured_cadence` of the mid-price streams alone."""
+        return compare.stream_cadence(self.right_price_gaps, exact=self.config.exact_quantiles)
+
     def measured_cadence(self) -> DataFrame:
         """Median message gaps per right-venue stream and regime, from the ticks."""
         return compare.stream_cadence(self.right_gaps, exact=self.config.exact_quantiles)

@@ -66,6 +66,7 @@ def test_cross_venue_run_is_rerunnable(spark, sf0001):
     [
         ("dislocation", {"clock_comparison", "relative_timing", "dislocation"}),
         ("mismatch_by_episode", {"clock_comparison", "price_episode_messages", "mismatch_by_episode"}),
+        ("dislocation_derived_cadence", {"clock_comparison", "relative_timing", "right_price_gaps"}),
     ],
 )
 def test_only_tables_with_several_readers_are_stored(spark, sf0001, tmp_path, job, tables):
