@@ -195,12 +195,8 @@ class AnalysisTables:
 
     @stage
     def comparison(self) -> DataFrame:
-        with self._guard:
-            stored = [self._built[name] for name in ("pairs_re", "pairs_ext") if name in self._built]
-        if len(stored) == 2:
-            df = compare.clock_comparison(*stored)
-        else:
-            df = compare.clock_comparison_of_ticks(self.left_ticks, self.right_ticks, self.config)
+        # Stored pairs would be shuffled once more for each clock, which moves more than the ticks.
+        df = compare.clock_comparison_of_ticks(self.left_ticks, self.right_ticks, self.config)
         return self.store.save(df, "clock_comparison", compare.COMPARISON_CLUSTER)
 
     @stage

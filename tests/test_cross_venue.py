@@ -81,6 +81,14 @@ def test_whole_run_stores_every_table(spark, sf0001, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} >= both_clocks | timing | {"dislocation", "mismatch_by_episode"}
 
 
+def test_stored_pairs_are_not_shuffled_again_to_compare_them(spark, sf0001, monkeypatch):
+    tables = AnalysisTables(spark, sf0001, store=TableStore.fresh(spark, "test-stored-pairs"))
+    tables.build("pairs_re", "pairs_ext")
+    expected = Counter(compare.clock_comparison(tables.pairs_re, tables.pairs_ext).collect())
+    monkeypatch.delattr(compare, "clock_comparison")
+    assert expected and Counter(tables.comparison.collect()) == expected
+
+
 def test_deciles_weigh_the_differences_once(spark):
     message = ["TIMESTAMP '2026-03-03 14:10:00' AS event_time", "'A' AS left_symbol", "'calm' AS regime"]
     message += ["'mid_price' AS metric", "id AS left_reception_time_micro", "id AS left_extraction_time_micro"]
